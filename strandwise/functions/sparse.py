@@ -1,6 +1,6 @@
 """A batch of vectors as three NumPy arrays, and the products that tasks compute on it."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Self
@@ -18,7 +18,7 @@ CELL_BYTES = 12
 
 _SEGMENT = 32
 _ROWS_AT_ONCE = 32
-_CACHED_VALUES = 1 << 16
+_CACHED_VALUES = 1 << 15
 _TABLE_CELLS = 1 << 23
 
 
@@ -50,12 +50,12 @@ class SparseRows:
     @classmethod
     def from_dense(cls, matrix: np.ndarray, columns: np.ndarray | None = None) -> Self:
         """Compress a matrix whose columns stand for the positions ``columns``, by default all."""
-        height, width = matrix.shape
+        columns = np.arange(matrix.shape[1], dtype=np.int32) if columns is None else columns
         cells = np.flatnonzero(matrix != 0)
-        offsets = np.searchsorted(cells, np.arange(height + 1) * width)
-        slots = cells - np.repeat(np.arange(height) * width, np.diff(offsets))
-        indices = slots.astype(np.int32) if columns is None else columns.take(slots)
-        return cls(offsets, indices, matrix.take(cells))
+        firsts = np.arange(len(matrix) + 1) * len(columns)
+        offsets, values = np.searchsorted(cells, firsts), matrix.take(cells)
+        cells -= np.repeat(firsts[:-1], np.diff(offsets))
+        return cls(offsets, columns.take(cells), values)
 
     @classmethod
     def stack(cls, parts: Sequence[Self]) -> Self:
@@ -66,6 +66,17 @@ class SparseRows:
             np.concatenate([part.values for part in parts]),
         )
 
+    @classmethod
+    def add(cls, parts: Sequence[Self]) -> Self:
+        """The row-by-row sum of ``parts`` that have equally many rows."""
+        sums = []
+        for row in range(len(parts[0])):
+            cells = zip(*(part.row(row) for part in parts), strict=True)
+            total = np.bincount(*map(np.concatenate, cells)).astype(float, copy=False)
+            used = np.flatnonzero(total != 0)
+            sums.append(cls(np.array([0, len(used)]), used.astype(np.int32), total.take(used)))
+        return cls.stack(sums) if sums else parts[0]
+
     def to_arrow(self, width: int) -> pa.StructArray:
         """The rows as sparse MLlib vectors."""
         offsets = pa.array(self.offsets, pa.int32())
@@ -106,10 +117,20 @@ class SparseRows:
         """The squared length of every row."""
         return self.per_row(self.values * self.values)
 
+    @cached_property
+    def norms(self) -> np.ndarray:
+        """The length of every row, but 1 for a zero row, so that it is safe to divide by."""
+        return np.sqrt(np.where(self.squares > 0, self.squares, 1))
+
     @cached_property
     def unit(self) -> Self:
         """The rows scaled to length 1; a zero row stays zero."""
-        return self.divided(np.sqrt(self.squares))
+        return self.divided(self.norms)
+
+    def row(self, number: int) -> tuple[np.ndarray, np.ndarray]:
+        """The indices and values of one row."""
+        cells = slice(*self.offsets[number : number + 2])
+        return self.indices[cells], self.values[cells]
 
     def per_cell(self, by_row: np.ndarray) -> np.ndarray:
         """Repeat one number per row for each of the row's stored values."""
@@ -134,36 +155,32 @@ class SparseRows:
         cells = np.arange(offsets[-1]) + np.repeat(self.offsets[rows] - offsets[:-1], lengths)
         return type(self)(offsets, self.indices.take(cells), self.values.take(cells))
 
-    def sum_by(self, labels: np.ndarray, count: int) -> Self:
-        """For each label from 0 to ``count - 1``, the sum of the rows that carry it."""
+    def sum_by(self, labels: np.ndarray, count: int, divisors: np.ndarray | None = None) -> Self:
+        """For each label below ``count``, the sum of its rows, each over its divisor if given."""
         columns = self._columns
         if count > 1 and count * len(columns) > _TABLE_CELLS:
-            half = count // 2
+            rows, half = self if divisors is None else self.divided(divisors), count // 2
             low, high = np.flatnonzero(labels < half), np.flatnonzero(labels >= half)
-            return self.stack(
-                [
-                    self.take(low).sum_by(labels[low], half),
-                    self.take(high).sum_by(labels[high] - half, count - half),
-                ]
-            )
-        cells = self.per_cell(labels * len(columns)) + self._slots
-        sums = np.bincount(cells, self.values, count * len(columns)).astype(float, copy=False)
-        return self.from_dense(sums.reshape(count, len(columns)), columns)
+            first = rows.take(low).sum_by(labels[low], half)
+            return self.stack([first, rows.take(high).sum_by(labels[high] - half, count - half)])
+        starts, slots, values = self._segments
+        owners = np.repeat(np.arange(len(self)), np.diff(starts))[:, None]
+        table = np.zeros(count * len(columns) + 1)
+        for piece in _pieces(len(slots), _SEGMENT):
+            cells = slots[piece] + labels[owners[piece]] * len(columns)
+            amounts = values[piece] if divisors is None else values[piece] / divisors[owners[piece]]
+            np.add.at(table, cells.ravel(), amounts.ravel())
+        return self.from_dense(table[:-1].reshape(count, len(columns)), columns)
 
     def dots(self, other: Self) -> np.ndarray:
         """The dot product of every row with every row of ``other``."""
-        spare = len(self._columns)
-        slot_of = np.full(max(self.extent, other.extent), spare)
-        slot_of[self._columns] = np.arange(spare)
         products = np.empty((len(self), len(other)))
         for first in range(0, len(other), _ROWS_AT_ONCE):
-            count = min(_ROWS_AT_ONCE, len(other) - first)
-            cells = slice(other.offsets[first], other.offsets[first + count])
-            targets = slot_of.take(other.indices[cells]) * count
-            targets += np.repeat(np.arange(count), other.lengths[first : first + count])
-            table = np.zeros((spare + 1, count))
-            table.ravel()[targets] = other.values[cells]
-            products[:, first : first + count] = self._times_table(table)
+            chosen = range(first, min(first + _ROWS_AT_ONCE, len(other)))
+            table = np.zeros((len(self._columns) + 1, len(chosen)))
+            for column, (indices, values) in zip(table.T, map(other.row, chosen), strict=True):
+                column[self._slot_of.take(indices, mode="clip")] = values
+            products[:, chosen] = self._times_table(table)
         return products
 
     def times(self, matrix: np.ndarray) -> np.ndarray:
@@ -184,32 +201,36 @@ class SparseRows:
         return np.flatnonzero(used).astype(np.int32)
 
     @cached_property
-    def _slots(self) -> np.ndarray:
-        slot_of = np.empty(self.extent, np.intp)
+    def _slot_of(self) -> np.ndarray:
+        """For each position its place among those in use; all others share one spare place."""
+        slot_of = np.full(self.extent + 1, len(self._columns), np.int32)
         slot_of[self._columns] = np.arange(len(self._columns))
-        return slot_of.take(self.indices)
+        return slot_of
 
     @cached_property
     def _segments(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The rows cut into zero-padded pieces of one length, which NumPy multiplies in bulk."""
-        starts = _offsets(np.maximum(1, -(-self.lengths // _SEGMENT)))
-        shifts = starts[:-1] * _SEGMENT - self.offsets[:-1]
-        targets = np.arange(len(self.values)) + self.per_cell(shifts)
-        slots = np.zeros(starts[-1] * _SEGMENT, np.intp)
-        values = np.zeros(len(slots))
-        slots[targets], values[targets] = self._slots, self.values
-        return starts[:-1], slots.reshape(-1, _SEGMENT), values.reshape(-1, 1, _SEGMENT)
+        """The rows cut into zero-padded pieces of one length, which NumPy handles in bulk."""
+        counts = np.maximum(1, -(-self.lengths // _SEGMENT))
+        runs = np.column_stack([self.lengths, counts * _SEGMENT - self.lengths]).ravel()
+        filled = np.repeat(np.tile([True, False], len(self)), runs).reshape(-1, _SEGMENT)
+        slots, values = np.zeros(filled.shape, np.int32), np.zeros(filled.shape)
+        slots[filled], values[filled] = self._slot_of.take(self.indices), self.values
+        return _offsets(counts), slots, values
 
     def _times_table(self, table: np.ndarray) -> np.ndarray:
         if not len(self.values):
             return np.zeros((len(self), table.shape[1]))
         starts, slots, values = self._segments
         products = np.empty((len(slots), 1, table.shape[1]))
-        step = max(1, _CACHED_VALUES // (_SEGMENT * table.shape[1]))
-        for first in range(0, len(slots), step):
-            piece = slice(first, first + step)
-            np.matmul(values[piece], table.take(slots[piece], axis=0), out=products[piece])
-        return np.add.reduceat(products[:, 0], starts)
+        for piece in _pieces(len(slots), _SEGMENT * table.shape[1]):
+            np.matmul(values[piece, None], table.take(slots[piece], axis=0), out=products[piece])
+        return np.add.reduceat(products[:, 0], starts[:-1])
+
+
+def _pieces(count: int, values_each: int) -> Iterator[slice]:
+    """Slices of ``count`` items that are short enough to stay in the processor's cache."""
+    step = max(1, _CACHED_VALUES // values_each)
+    return (slice(first, first + step) for first in range(0, count, step))
 
 
 def _offsets(lengths: np.ndarray) -> np.ndarray:

@@ -17,13 +17,13 @@ from strandwise.functions.sparse import SparseRows
 
 # Differences below this share of the numbers that were subtracted are floating-point noise.
 NOISE = 1e-14
+UNNUMBERED = -1
 
 
 def distances(vectors: SparseRows, centres: SparseRows, distance: str) -> np.ndarray:
     """The distance from every vector to every centre. A zero centre is at cosine distance 1."""
     if distance == COSINE:
-        norms = np.sqrt(centres.squares)
-        return without_noise(1 - vectors.unit.dots(centres) / np.where(norms > 0, norms, 1), 1)
+        return without_noise(1 - vectors.dots(centres) / np.outer(vectors.norms, centres.norms), 1)
     scale = vectors.squares[:, None] + centres.squares
     return without_noise(scale - 2 * vectors.dots(centres), scale)
 
@@ -114,7 +114,7 @@ class SplitTree:
 
     @cached_property
     def _cluster_of_node(self) -> np.ndarray:
-        return np.array([self.clusters.get(path, -1) for path in self.paths])
+        return np.array([self.clusters.get(path, UNNUMBERED) for path in self.paths])
 
     def _descend(self, vectors: SparseRows) -> tuple[np.ndarray, np.ndarray]:
         table = distances(vectors, self.centres, self.distance)

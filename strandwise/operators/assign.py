@@ -17,7 +17,7 @@ from strandwise.execution import Shared, attach, materialize
 from strandwise.functions.numbers import snap_to_zero
 from strandwise.functions.sparse import SparseRows
 from strandwise.functions.vectors import vector_fields, vector_width
-from strandwise.models import CentreModel, Mixture, Model, SplitTree
+from strandwise.models import UNNUMBERED, CentreModel, Mixture, Model, SplitTree
 from strandwise.operators.blocks import ONLY_SET
 from strandwise.operators.ranking import number_within
 from strandwise.sources.saved_models import ModelsBySet, load_centres, load_mixtures, load_trees
@@ -38,7 +38,8 @@ def assign_to_leaves(vectors: DataFrame, saved_trees: DataFrame) -> DataFrame:
     """One row per vector and saved bisecting model of its ``in_file``, with the leaf it reaches."""
     reached = apply_models(vectors, load_trees(saved_trees), SplitTree)
     node = F.conv(F.concat(F.lit("1"), "path"), 2, 10).cast("bigint")
-    return reached.withColumns({"node": node, "depth": F.length("path")})
+    cluster = F.nullif("cluster", F.lit(UNNUMBERED))
+    return reached.withColumns({"cluster": cluster, "node": node, "depth": F.length("path")})
 
 
 def assign_to_components(vectors: DataFrame, saved_mixtures: DataFrame) -> DataFrame:

@@ -6,9 +6,10 @@ and Spark merges the partial sums. A sweep over k therefore costs the scans of a
 
 import math
 from collections import defaultdict
-from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Hashable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, groupby
+from operator import mul
 from typing import Any, Self
 
 import numpy as np
@@ -25,6 +26,7 @@ from strandwise.execution import Shared, broadcast_budget, cores, in_batches, re
 from strandwise.functions.sparse import CELL_BYTES, SparseRows
 from strandwise.functions.vectors import vector_fields, vector_width
 from strandwise.operators.partials import (
+    FAN_IN,
     PARTIAL_SCHEMA,
     Merge,
     Partial,
@@ -37,7 +39,6 @@ from strandwise.operators.partials import (
 ONLY_SET = "features"
 MIN_TASK_CELLS = 1 << 13
 MAX_TASK_CELLS = 1 << 26
-UNMERGED_BYTES = 1 << 23
 
 _BLOCK_SCHEMA = (
     StructType()
@@ -112,11 +113,12 @@ class VectorBlocks:
             )
 
     @classmethod
-    def of(cls, vectors: DataFrame) -> Self:
+    def of(cls, vectors: DataFrame, tasks: int | None = None) -> Self:
         """Cache well-formed vectors with the columns ``in_file``, ``entry`` and ``features``.
 
-        Each set gets partitions in proportion to its size. Rows are placed by a hash of the entry
-        and then sorted, so fits don't depend on the order or partitioning of the input.
+        The sets share about ``tasks`` partitions, by default one per core, and get more if these
+        would be too large. Rows are placed by a hash of the entry and then sorted, so fits don't
+        depend on the order or partitioning of the input.
         """
         vector = vector_fields(vectors)
         width = vector_width(vector)
@@ -129,7 +131,7 @@ class VectorBlocks:
                 raise WidthError(f"{in_file} mixes widths from {narrowest} to {widest}")
             cells[in_file], widths[in_file] = stored, widest
 
-        fair_share = sum(cells.values()) / cores(vectors.sparkSession)
+        fair_share = sum(cells.values()) / (tasks or cores(vectors.sparkSession))
         per_task = min(max(fair_share, MIN_TASK_CELLS), MAX_TASK_CELLS)
         counts = [max(1, round(stored / per_task)) for stored in cells.values()]
         place = F.when(F.lit(False), 0)
@@ -171,18 +173,18 @@ class VectorBlocks:
         def add_up(blocks: Iterator[tuple]) -> Iterator[tuple]:
             totals = {}
             for in_file, payload in blocks:
-                if in_file in shared:
-                    rows = Partial.unpack(payload).rows
-                    for number, model in shared[in_file].load():
-                        new = step(rows, model)
-                        totals[number] = merge([totals[number], new]) if number in totals else new
+                rows = Partial.unpack(payload).rows
+                for number, model in shared[in_file].load():
+                    new = step(rows, model)
+                    totals[number] = merge([totals[number], new]) if number in totals else new
             part = TaskContext.get().partitionId()
             return ((str(number), part, totals.pop(number).pack()) for number in list(totals))
 
         try:
-            partials = map_payloads(self._blocks, add_up, PARTIAL_SCHEMA)
-            surplus = sum(r.size * (self.sets[r.in_file].partitions - 1) for r in requests)
-            if surplus > UNMERGED_BYTES:
+            partials = map_payloads(self._blocks_of(shared), add_up, PARTIAL_SCHEMA)
+            parts = [self.sets[request.in_file].partitions for request in requests]
+            unmerged = sum(map(mul, parts, (request.size for request in requests)))
+            if max(parts) > FAN_IN or (max(parts) > 1 and unmerged > 3 * self._budget):
                 tasks = min(self._partitions, len(requests) * math.ceil(self._partitions / 8))
                 partials = merge_by_key(partials, merge, self._partitions, tasks)
             collected = sorted(payload_rows(partials.toArrow()), key=lambda row: row[1])
@@ -205,12 +207,16 @@ class VectorBlocks:
 
         def convert(blocks: Iterator[tuple]) -> Iterator[tuple]:
             for in_file, payload in blocks:
-                if in_file in shared:
-                    rows = Partial.unpack(payload).rows
-                    for _, model in shared[in_file].load():
-                        yield from (_block(*named) for named in step(rows, model) if len(named[1]))
+                rows = Partial.unpack(payload).rows
+                for _, model in shared[in_file].load():
+                    yield from (_block(name, new) for name, new in step(rows, model) if len(new))
 
-        return VectorBlocks(map_payloads(self._blocks, convert, _BLOCK_SCHEMA), width_of)
+        return VectorBlocks(map_payloads(self._blocks_of(shared), convert, _BLOCK_SCHEMA), width_of)
+
+    def _blocks_of(self, in_files: Collection[str]) -> DataFrame:
+        if len(in_files) == len(self.sets):
+            return self._blocks
+        return self._blocks.where(F.col("in_file").isin(sorted(in_files)))
 
     def _share(self, requests: Sequence[Request]) -> dict[str, Shared]:
         """One broadcast per set, so that a task loads only the models for its own blocks."""

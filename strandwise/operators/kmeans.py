@@ -90,11 +90,14 @@ class KMeansFit:
 
 
 def member_sums(rows: SparseRows, model: CentreModel) -> Partial:
-    """Per cluster: the members' sum, with their count, squared lengths and distances as stats."""
+    """Per cluster: the members' sum, with their count, squared lengths and distances as stats.
+
+    Under cosine distance, members are scaled to unit length before they are added.
+    """
     labels, gaps = model.nearest(rows)
-    points = rows.unit if model.distance == COSINE else rows
-    stats = [np.bincount(labels, weights, model.k) for weights in (None, points.squares, gaps)]
-    return Partial(np.column_stack(stats), points.sum_by(labels, model.k))
+    stats = [np.bincount(labels, weights, model.k) for weights in (None, rows.squares, gaps)]
+    sums = rows.sum_by(labels, model.k, rows.norms if model.distance == COSINE else None)
+    return Partial(np.column_stack(stats), sums)
 
 
 def _keeping(old: SparseRows, new: SparseRows, stays: np.ndarray) -> SparseRows:

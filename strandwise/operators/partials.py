@@ -51,11 +51,7 @@ def add_partials(partials: Sequence[Partial]) -> Partial:
     if len(partials) == 1:
         return partials[0]
     stats = sum(partial.stats for partial in partials)
-    count = len(partials[0].rows)
-    if not count:
-        return Partial(stats)
-    stacked = SparseRows.stack([partial.rows for partial in partials])
-    return Partial(stats, stacked.sum_by(np.tile(np.arange(count), len(partials)), count))
+    return Partial(stats, SparseRows.add([partial.rows for partial in partials]))
 
 
 def map_payloads(

@@ -51,7 +51,7 @@ def draw_samples[K: Hashable](
 
 
 def draw_sample(rows: SparseRows, lottery: Lottery) -> Partial:
-    """The block's distinct vectors with the lowest tickets; stats are ticket and weight."""
+    """The block's distinct vectors with the lowest tickets; stats are ticket and chance."""
     chances = np.ones(len(rows))
     if lottery.distance == COSINE:
         # Unlike the length, the largest value divides all multiples of a vector to equal bits.
@@ -61,7 +61,7 @@ def draw_sample(rows: SparseRows, lottery: Lottery) -> Partial:
     cells = _scramble(_scramble(rows.indices.astype(np.uint64)) ^ rows.values.view(np.uint64))
     salt = _scramble(np.array([lottery.seed % (1 << 64)], np.uint64))
     uniform = ((_scramble(rows.per_row(cells) ^ salt) >> 12) + 0.5) / (1 << 52)
-    stats = np.column_stack([-np.log(uniform) / chances, 1 / chances])
+    stats = np.column_stack([-np.log(uniform) / chances, chances])
     return best_tickets([Partial(stats, rows)], lottery.size)
 
 
@@ -79,7 +79,9 @@ def choose_seeds(sample: Partial, k: int, lottery: Lottery) -> SparseRows:
     Each is the best of a few candidates. The seeds for a smaller k are the first of these.
     """
     random = np.random.default_rng(lottery.seed % (1 << 64))
-    weights = sample.stats[:, 1]
+    tickets, chances = sample.stats.T
+    # A vector stands for as many as its probability of getting into the sample implies.
+    weights = -1 / np.expm1(-tickets.max() * chances)
     nearest, odds, chosen = np.full(len(weights), np.inf), weights, []
     while len(chosen) < k and odds.any():
         candidates = random.choice(len(odds), CANDIDATES_PER_SEED, p=odds / odds.sum())

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strandwise.execution import run_concurrently, scratch_folder, spread
-from strandwise.functions.settings import BISECTING, KMEANS
 from strandwise.functions.text import token_count
 from strandwise.operators import cluster_reports
 from strandwise.operators.agreement import family_agreement, pairwise_agreement
@@ -69,17 +68,15 @@ def mixture_log_likelihood(spark: SparkSession, folder: str) -> DataFrame:
 def score_saved_models(spark: SparkSession, folder: str) -> DataFrame:
     """One results row for each saved k-means and bisecting model, comparable with fresh trials."""
     vectors = spread(stored_vectors(spark, folder))
-    kinds = {
-        KMEANS: (read_table(spark, folder, "saved_centres"), assign_to_centres),
-        BISECTING: (read_table(spark, folder, "saved_trees"), assign_to_leaves),
+    scorers = {
+        "saved_centres": cluster_reports.score_centres,
+        "saved_trees": cluster_reports.score_trees,
     }
 
-    def score(model: str) -> DataFrame:
-        saved, assign = kinds[model]
-        clusters = saved.where(F.isnotnull("cluster"))
-        return cluster_reports.score_assignments(assign(vectors, saved), clusters, model)
+    def score(table: str) -> DataFrame:
+        return scorers[table](vectors, read_table(spark, folder, table))
 
-    return DataFrame.union(*run_concurrently(spark, score, kinds, len(kinds)))
+    return DataFrame.union(*run_concurrently(spark, score, scorers, len(scorers)))
 
 
 def silhouette_by_family(spark: SparkSession, folder: str) -> DataFrame:

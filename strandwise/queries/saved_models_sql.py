@@ -18,9 +18,13 @@ _DESCENDED = f"""{STORED_VECTORS}, {centre_distances("saved_trees", "node")},
         UNION ALL
         SELECT nearer.*, depth + 1
         FROM walk JOIN nearer USING (model_id, id) WHERE nearer.node // 2 = walk.node),
+    leaves AS (
+        SELECT model_id, in_file, distance, node, node AS cluster, cluster AS number
+        FROM saved_trees t WHERE NOT EXISTS (
+            SELECT * FROM saved_trees WHERE model_id = t.model_id AND node = 2 * t.node)),
     assigned AS MATERIALIZED (
-        SELECT model_id, in_file, id, node, cluster, depth, {snapped("gap")} AS centre_distance
-        FROM walk JOIN saved_trees USING (model_id, in_file, node) WHERE cluster IS NOT NULL)"""
+        SELECT model_id, in_file, id, cluster, number, depth, {snapped("gap")} AS centre_distance
+        FROM walk JOIN leaves USING (model_id, in_file, node))"""
 
 _UNIT_VALUE = "value / sqrt(sum(value * value) OVER (PARTITION BY in_file, id))"
 
@@ -68,7 +72,8 @@ FROM assigned a JOIN usable u ON u.in_file = a.in_file AND entry = id
 
 ASSIGN_BY_SPLIT_TREE = f"""
 WITH RECURSIVE {_DESCENDED}
-SELECT model_id, id AS entry, node, cluster, depth, centre_distance FROM assigned
+SELECT model_id, id AS entry, cluster AS node, number AS cluster, depth, centre_distance
+FROM assigned
 """
 
 DISTANCE_COST = f"""
@@ -107,7 +112,7 @@ def _scores(assigned: str, table: str, model: str) -> str:
 SCORE_SAVED_MODELS = f"""
 ({_scores(ASSIGNED_VECTORS, "saved_centres", "KMeans")})
 UNION ALL
-({_scores(_DESCENDED, "saved_trees", "BisectingKMeans")})
+({_scores(_DESCENDED, "leaves", "BisectingKMeans")})
 """
 
 _BY_FAMILY = f"""

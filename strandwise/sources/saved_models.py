@@ -16,7 +16,7 @@ from strandwise.execution import collect_in_waves
 from strandwise.functions.settings import DISTANCES
 from strandwise.functions.sparse import CELL_BYTES, SparseRows
 from strandwise.functions.vectors import vector_fields, vector_width
-from strandwise.models import CentreModel, Mixture, Projection, SplitTree
+from strandwise.models import UNNUMBERED, CentreModel, Mixture, Projection, SplitTree
 from strandwise.plans.grids import require_known
 
 type ModelsBySet[M] = Mapping[str, Mapping[int, M]]
@@ -37,12 +37,15 @@ def load_centres(saved: DataFrame, room_to_grow: bool = False) -> Iterator[Model
 
 
 def load_trees(saved: DataFrame) -> Iterator[ModelsBySet[SplitTree]]:
-    """Bisecting models. The root is ``node`` 1, and the children of i are 2i and 2i + 1."""
+    """Bisecting models. The root is ``node`` 1, and the children of i are 2i and 2i + 1.
+
+    A node without children is a leaf, even if its ``cluster`` is missing.
+    """
 
     def build(rows: pa.Table) -> SplitTree:
         paths = tuple(format(node, "b")[1:] for node in rows["node"].to_pylist())
-        numbers = dict(zip(paths, rows["cluster"].to_pylist(), strict=True))
-        leaves = {path: cluster for path, cluster in numbers.items() if cluster is not None}
+        numbers = dict(zip(paths, rows["cluster"].fill_null(UNNUMBERED).to_pylist(), strict=True))
+        leaves = {path: cluster for path, cluster in numbers.items() if path + "0" not in numbers}
         children = {path + side for path in paths if path not in leaves for side in "01"}
         if children | {""} != set(paths):
             raise LayoutError(f"the nodes of model {rows['model_id'][0]} don't form a whole tree")
