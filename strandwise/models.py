@@ -170,7 +170,12 @@ class Mixture:
 
     def describe(self, vectors: SparseRows) -> list[np.ndarray]:
         probabilities, log_densities = self.memberships(vectors.to_dense(self.width))
-        return [probabilities.argmax(axis=0), probabilities.T, log_densities]
+        return [likeliest(probabilities), probabilities.T, log_densities]
+
+
+def likeliest(probabilities: np.ndarray) -> np.ndarray:
+    """For each column, the first row whose probability is the greatest but for noise."""
+    return (probabilities >= probabilities.max(axis=0) - 100 * NOISE).argmax(axis=0)
 
 
 @dataclass(frozen=True, eq=False)
