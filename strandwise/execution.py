@@ -70,6 +70,11 @@ def cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The configured number of partitions, for shuffles that must not be coalesced by their size."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a small file scan out over all cores; a scan with many splits is left alone."""
     wanted = cores(scan.sparkSession)

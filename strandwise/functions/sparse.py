@@ -227,6 +227,14 @@ class SparseRows:
         return np.add.reduceat(products[:, 0], starts[:-1])
 
 
+def scramble(bits: np.ndarray) -> np.ndarray:
+    """A hash of each 64-bit number, by the SplitMix64 mixing function."""
+    bits = bits + np.uint64(0x9E3779B97F4A7C15)
+    bits = (bits ^ (bits >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
+    bits = (bits ^ (bits >> 27)) * np.uint64(0x94D049BB133111EB)
+    return bits ^ (bits >> 31)
+
+
 def _pieces(count: int, values_each: int) -> Iterator[slice]:
     """Slices of ``count`` items that are short enough to stay in the processor's cache."""
     step = max(1, _CACHED_VALUES // values_each)

@@ -3,7 +3,7 @@
 A character is a Unicode code point. Case and white space are kept, and null counts as empty.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strandwise.errors import SettingError
@@ -36,3 +36,29 @@ def token_count(sequence: Column | str) -> Column:
 def shingle_count(sequence: Column | str, n: int) -> Column:
     """The number of shingles, repeats included, without cutting them."""
     return F.greatest(token_count(sequence) - (n - 1), F.lit(0))
+
+
+def explode_shingles(sequences: DataFrame, *keep: str, **lengths: int) -> DataFrame:
+    """The ``keep`` columns once per place in ``sequence``, with the shingles that start there.
+
+    ``lengths`` names the shingle columns. A shingle is null where it would run past the end, and a
+    sequence that is too short for any has one such row. In ASCII text characters are bytes, so
+    shingles are sliced out directly, at twice the speed of the pattern.
+    """
+    is_ascii = F.length("sequence") == F.octet_length("sequence")
+    prepared = sequences.select(
+        *keep,
+        F.col("sequence").cast("binary").alias("_bytes"),
+        token_count("sequence").alias("_length"),
+        *(F.when(~is_ascii, shingles("sequence", n)).alias(name) for name, n in lengths.items()),
+    )
+    place, room = F.col("_place"), F.col("_length") + 1
+    places = F.sequence(F.lit(1), F.greatest(room - min(lengths.values()), F.lit(1)))
+
+    def shingle(name: str, n: int) -> Column:
+        sliced = F.substring("_bytes", place, n).cast("string")
+        return F.when(place + n <= room, F.coalesce(F.element_at(name, place), sliced)).alias(name)
+
+    return prepared.withColumn("_place", F.explode(places)).select(
+        *keep, *(shingle(name, n) for name, n in lengths.items())
+    )

@@ -49,17 +49,33 @@ def nonzero_count(vector: Column) -> Column:
     return F.array_size(F.array_remove(vector["values"], 0.0))
 
 
+def positions(vector: Column) -> Column:
+    """The position of each stored value."""
+    in_order = F.transform(vector["values"], lambda _, position: position)
+    return F.when(vector["type"] == SPARSE, vector["indices"]).otherwise(in_order)
+
+
+def nonzero_positions(vector: Column) -> Column:
+    """The positions of the values other than zero."""
+    values, stored = vector["values"], positions(vector)
+    kept = F.zip_with(stored, values, lambda position, value: F.when(value != 0, position))
+    return F.when(F.array_contains(values, 0.0), F.array_compact(kept)).otherwise(stored)
+
+
 def value_sum(vector: Column) -> Column:
     """The sum of the values."""
     return F.aggregate(vector["values"], F.lit(0.0), lambda total, value: total + value)
 
 
+def index_sum(vector: Column) -> Column:
+    """The sum of the non-zero values' positions."""
+    start = F.lit(0).cast("bigint")
+    return F.aggregate(nonzero_positions(vector), start, lambda total, position: total + position)
+
+
 def weighted_sum(vector: Column) -> Column:
     """The sum of each value times its position: a checksum that notices misplaced values."""
-    values = vector["values"]
-    terms = F.when(
-        vector["type"] == SPARSE, F.zip_with(values, vector["indices"], lambda a, b: a * b)
-    ).otherwise(F.transform(values, lambda value, position: value * position))
+    terms = F.zip_with(vector["values"], positions(vector), lambda a, b: a * b)
     return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
 
 
@@ -83,12 +99,11 @@ def is_well_formed(vector: Column) -> Column:
     finite = ~F.array_contains(values, math.nan) & (
         empty | ((F.array_min(values) > -math.inf) & (F.array_max(values) < math.inf))
     )
-    rising = ~F.array_contains(indices, -1) & (F.sort_array(F.array_distinct(indices)) == indices)
-    last = F.try_element_at(indices, F.lit(-1))
-    in_range = empty | ((F.get(indices, 0) >= 0) & (last < vector["size"]))
+    # The last index if they rise from 0 or above, and null from the first one that doesn't.
+    last = F.aggregate(indices, F.lit(-1), lambda previous, index: F.when(index > previous, index))
     aligned = (vector["size"] > 0) & (F.array_size(indices) == F.array_size(values))
-    sound = (vector["type"] == DENSE) | ((vector["type"] == SPARSE) & aligned & in_range & rising)
-    return F.coalesce(finite & sound, F.lit(False))
+    placed = (vector["type"] == SPARSE) & aligned & (last < vector["size"])
+    return F.coalesce(finite & ((vector["type"] == DENSE) | placed), F.lit(False))
 
 
 def is_usable(vector: Column) -> Column:
@@ -120,9 +135,9 @@ def to_dense(vector: Column) -> Column:
 def format_counts(vector: Column) -> Column:
     """A sparse vector of whole numbers as text, like ``1:2 4:1``."""
     pairs = F.zip_with(
-        vector["indices"].cast("array<string>"),
-        vector["values"].cast("array<bigint>").cast("array<string>"),
-        lambda index, count: F.concat(index, F.lit(":"), count),
+        vector["indices"],
+        vector["values"],
+        lambda index, count: F.concat_ws(":", index, count.cast("bigint")),
     )
     return F.array_join(pairs, " ")
 
@@ -130,8 +145,8 @@ def format_counts(vector: Column) -> Column:
 def explode_cells(frame: DataFrame, *keep: str) -> DataFrame:
     """One row per non-zero value of ``features``: the ``keep`` columns, ``position``, ``value``."""
     vector = vector_fields(frame)
-    positions = F.when(vector["type"] == SPARSE, vector["indices"])
-    stored = frame.select(*keep, positions.alias("_indices"), vector["values"].alias("_values"))
+    indices = F.when(vector["type"] == SPARSE, vector["indices"])
+    stored = frame.select(*keep, indices.alias("_indices"), vector["values"].alias("_values"))
     cells = stored.select(*keep, "_indices", F.posexplode("_values").alias("_slot", "value"))
     position = F.coalesce(F.get("_indices", "_slot"), "_slot")
     return cells.where(F.col("value") != 0).select(*keep, position.alias("position"), "value")

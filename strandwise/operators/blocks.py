@@ -38,7 +38,7 @@ from strandwise.operators.partials import (
 
 ONLY_SET = "features"
 MIN_TASK_CELLS = 1 << 13
-MAX_TASK_CELLS = 1 << 26
+MAX_TASK_CELLS = 1 << 28
 
 _BLOCK_SCHEMA = (
     StructType()
@@ -91,7 +91,7 @@ class VectorBlocks:
     Blocks keep their lineage, so Spark rebuilds those of a lost executor.
     """
 
-    def __init__(self, blocks: DataFrame, width_of: Callable[[str], int]):
+    def __init__(self, blocks: DataFrame, widths: Mapping[str, int]):
         self.spark = blocks.sparkSession
         self._cache = blocks.persist()
         self._blocks = blocks.select("in_file", "payload")
@@ -109,7 +109,7 @@ class VectorBlocks:
         for in_file, own in groupby(lines, lambda line: line.in_file):
             _, parts, vectors, cells, squares, longest = zip(*own, strict=True)
             self.sets[in_file] = SetSummary(
-                width_of(in_file), sum(vectors), sum(cells), sum(squares), max(longest), len(parts)
+                widths[in_file], sum(vectors), sum(cells), sum(squares), max(longest), len(parts)
             )
 
     @classmethod
@@ -143,7 +143,7 @@ class VectorBlocks:
             .repartitionById(max(1, sum(counts)), place)
             .sortWithinPartitions("entry", F.hash("features"))
         )
-        return cls(placed.drop("entry").mapInArrow(_pack_batches, _BLOCK_SCHEMA), widths.get)
+        return cls(placed.drop("entry").mapInArrow(_pack_batches, _BLOCK_SCHEMA), widths)
 
     def __enter__(self) -> Self:
         return self
@@ -200,7 +200,7 @@ class VectorBlocks:
         self,
         step: Callable[[SparseRows, Any], Iterable[tuple[str, SparseRows]]],
         requests: Sequence[Request],
-        width_of: Callable[[str], int],
+        widths: Mapping[str, int],
     ) -> "VectorBlocks":
         """New sets made of the named rows that ``step(block, model)`` gives, without a shuffle."""
         shared = self._share(requests)
@@ -211,7 +211,7 @@ class VectorBlocks:
                 for _, model in shared[in_file].load():
                     yield from (_block(name, new) for name, new in step(rows, model) if len(new))
 
-        return VectorBlocks(map_payloads(self._blocks_of(shared), convert, _BLOCK_SCHEMA), width_of)
+        return VectorBlocks(map_payloads(self._blocks_of(shared), convert, _BLOCK_SCHEMA), widths)
 
     def _blocks_of(self, in_files: Collection[str]) -> DataFrame:
         if len(in_files) == len(self.sets):

@@ -28,7 +28,8 @@ def rank_all(rows: DataFrame, by: str, sort_key: Column, name: str) -> DataFrame
 
     A window would sort each group in one task. Here the sorted table is cut into even slices, rows
     are ranked within their slice, and a summary of one row per slice and group supplies the rest.
-    A run of equal keys may span slices too.
+    Equal keys are spread over slices by their row position, so ``rows`` must come in a repeatable
+    order, as from files or a checkpoint.
     """
     keyed = rows.select("*", F.struct(by).alias("_group"), sort_key.alias("_key"))
     ranged = keyed.repartitionByRange("_group", "_key", F.monotonically_increasing_id())

@@ -13,7 +13,7 @@ from functools import partial
 import numpy as np
 
 from strandwise.functions.settings import COSINE
-from strandwise.functions.sparse import CELL_BYTES, SparseRows
+from strandwise.functions.sparse import CELL_BYTES, SparseRows, scramble
 from strandwise.models import distances
 from strandwise.operators.blocks import Request, VectorBlocks
 from strandwise.operators.partials import Partial
@@ -58,9 +58,9 @@ def draw_sample(rows: SparseRows, lottery: Lottery) -> Partial:
         rows = rows.divided(rows.per_row(np.abs(rows.values), np.maximum))
     elif lottery.mean_square:
         chances += rows.squares / lottery.mean_square
-    cells = _scramble(_scramble(rows.indices.astype(np.uint64)) ^ rows.values.view(np.uint64))
-    salt = _scramble(np.array([lottery.seed % (1 << 64)], np.uint64))
-    uniform = ((_scramble(rows.per_row(cells) ^ salt) >> 12) + 0.5) / (1 << 52)
+    cells = scramble(scramble(rows.indices.astype(np.uint64)) ^ rows.values.view(np.uint64))
+    salt = scramble(np.array([lottery.seed % (1 << 64)], np.uint64))
+    uniform = ((scramble(rows.per_row(cells) ^ salt) >> 12) + 0.5) / (1 << 52)
     stats = np.column_stack([-np.log(uniform) / chances, chances])
     return best_tickets([Partial(stats, rows)], lottery.size)
 
@@ -93,11 +93,3 @@ def choose_seeds(sample: Partial, k: int, lottery: Lottery) -> SparseRows:
         nearest[chosen] = 0
         odds = weights * nearest
     return sample.rows.take(chosen)
-
-
-def _scramble(bits: np.ndarray) -> np.ndarray:
-    """The SplitMix64 mixing function."""
-    bits = bits + np.uint64(0x9E3779B97F4A7C15)
-    bits = (bits ^ (bits >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    bits = (bits ^ (bits >> 27)) * np.uint64(0x94D049BB133111EB)
-    return bits ^ (bits >> 31)

@@ -11,19 +11,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strandwise.errors import SettingError
-from strandwise.execution import materialize
+from strandwise.execution import materialize, shuffle_partitions
 from strandwise.functions.numbers import total
-from strandwise.functions.text import shingles
+from strandwise.functions.text import explode_shingles
 from strandwise.plans.grids import VOCABULARY_SIZE
 
 _RARE_COUNT = 32
 _TIERS_PER_DOUBLING = 64
 _SKETCH_BITS = 14
+_MERGE_LANES = 256
 
 
 def count_shingles(sequences: DataFrame, n: int, by: Sequence[str] = ()) -> DataFrame:
     """The occurrences of every shingle, as ``term`` and ``term_count``, within groups ``by``."""
-    terms = sequences.select(*by, F.explode(shingles("sequence", n)).alias("term"))
+    terms = explode_shingles(sequences.where(F.length("sequence") >= n), *by, term=n)
     return terms.groupBy(*by, "term").agg(F.count("*").alias("term_count"))
 
 
@@ -100,9 +101,8 @@ def estimate_distinct_shingles(sequences: DataFrame, sizes: Sequence[int], by: s
     """
     # Sketch aggregation falls back to sorting when a task meets many keys. Ranges give each task
     # few groups, and cut a large group over many tasks.
-    partitions = int(sequences.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = sequences.repartitionByRange(partitions, by, "entry")
-    runs = F.arrays_zip(*(shingles("sequence", n).alias(f"term_{n}") for n in sizes))
+    ranged = sequences.repartitionByRange(shuffle_partitions(sequences.sparkSession), by, "entry")
+    terms = explode_shingles(ranged, by, **{f"term_{n}": n for n in sizes})
     summaries = [
         F.struct(
             F.lit(n).alias("n_shingles"),
@@ -111,7 +111,7 @@ def estimate_distinct_shingles(sequences: DataFrame, sizes: Sequence[int], by: s
         )
         for n in sizes
     ]
-    groups = ranged.select(by, F.inline_outer(runs)).groupBy(by).agg(F.array(*summaries).alias("n"))
+    groups = terms.groupBy(by).agg(F.array(*summaries).alias("n"))
     sketches = materialize(groups.select(F.lit(by).alias("scope"), by, F.inline("n")))
     overall = sketches.groupBy("n_shingles").agg(
         F.lit("all").alias("scope"),
@@ -131,10 +131,19 @@ def estimate_frequent_shingles(sequences: DataFrame, n: int, one_in: int = 10_00
     """
     # The sketch errs by at most 2.625 / tracked of all occurrences.
     tracked = math.ceil(2.625 * 2 * one_in)
-    terms = sequences.select(F.explode(shingles("sequence", n)).alias("term"))
-    summary = terms.agg(
-        F.expr(f"approx_top_k(term, {2 * one_in}, {tracked})").alias("top"),
-        F.count("*").alias("total_occurrences"),
+    # Sketches are merged in two steps, so that no task takes in those of all others.
+    lanes = sequences.withColumn("lane", F.spark_partition_id() % _MERGE_LANES)
+    sketches = (
+        explode_shingles(lanes.where(F.length("sequence") >= n), "lane", term=n)
+        .groupBy("lane")
+        .agg(
+            F.expr(f"approx_top_k_accumulate(term, {tracked}) AS sketch"),
+            F.count("*").alias("seen"),
+        )
+    )
+    summary = sketches.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch), {2 * one_in}) AS top"),
+        F.sum("seen").alias("total_occurrences"),
     )
     found = summary.select(F.inline("top").alias("term", "count_estimate"), "total_occurrences")
     return found.where(F.col("count_estimate") >= F.col("total_occurrences") / one_in)

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from strandwise.execution import scratch_folder, spread
 from strandwise.functions.text import shingle_count, shingles, token_count
 from strandwise.functions.vectors import (
-    explode_cells,
     format_counts,
     nonzero_count,
     value_sum,
@@ -14,7 +13,7 @@ from strandwise.functions.vectors import (
     weighted_sum,
 )
 from strandwise.jobs.featurize import (
-    cell_totals,
+    count_totals,
     featurize_exports,
     featurize_groups,
     read_groups,
@@ -37,7 +36,7 @@ def featurize_exports_job(spark: SparkSession, folder: str) -> DataFrame:
     files, output = scratch_folder(spark, "exports"), scratch_folder(spark, "features")
     write_exports(read_table(spark, folder, "export_lines"), files)
     report = featurize_exports(spark, files, output, DEFAULT_FEATURES)
-    return with_stored_totals(report, output, DEFAULT_FEATURES).drop("attempt")
+    return with_stored_totals(report, output, DEFAULT_FEATURES).drop("attempt", "stored_rows")
 
 
 def residue_alphabet(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,19 +121,15 @@ def featurize_per_organism(spark: SparkSession, folder: str) -> DataFrame:
     sequences, output = proteins(spark, folder), scratch_folder(spark, "proteomes")
     featurize_groups(sequences, "organism", 5, output)
     terms, vectors = read_groups(spark, output)
-    leaders = terms.where(F.col("term_index") == 0)
-    figures = [
-        vectors.groupBy("organism").agg(F.count("*").alias("stored_rows")),
-        terms.groupBy("organism").agg(F.count("*").cast("int").alias("width")),
-        leaders.select("organism", F.col("term").alias("top_term")),
-        explode_cells(vectors, "organism").groupBy("organism").agg(*cell_totals()),
-    ]
+    leaders = terms.where(F.col("term_index") == 0).withColumnRenamed("term", "top_term")
     report = sequences.groupBy("organism").agg(F.count("*").alias("total_rows"))
-    for table in figures:
-        other = table.withColumnRenamed("organism", "other")
+    for figures in (leaders, count_totals(vectors, "organism")):
+        other = figures.withColumnRenamed("organism", "other")
         report = report.join(other, F.equal_null("organism", "other"), "left").drop("other")
     dropped = (F.col("total_rows") - F.col("stored_rows")).alias("dropped_rows")
-    return report.fillna(0).select("organism", "total_rows", dropped, *report.columns[3:])
+    return report.fillna(0).select(
+        "organism", "total_rows", dropped, "width", "top_term", "nonzeros", "value_sum", "index_sum"
+    )
 
 
 def featurize_text_documents(spark: SparkSession, folder: str) -> DataFrame:

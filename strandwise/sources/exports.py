@@ -119,8 +119,12 @@ def write_exports(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER
     large one is written by many tasks. The readers here report the parts under the export's name.
     """
     part = F.floor(F.greatest(F.col("line_no") - 2, F.lit(0)) / lines_per_part)
-    header = F.coalesce(F.min(F.when(F.col("line_no") == 1, F.col("line"))), F.lit(""))
-    exports = lines.groupBy("file_name").agg(header.alias("line"), F.max(part).alias("last"))
+    header = F.when(F.col("line_no") == 1, F.col("line")).otherwise("")
+    exports = (
+        lines.withColumn("line", header)
+        .groupBy("file_name")
+        .agg(F.max("line").alias("line"), F.max(part).alias("last"))
+    )
     headers = exports.select(
         "file_name",
         F.lit(1).alias("line_no"),
