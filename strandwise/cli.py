@@ -16,9 +16,9 @@ from strandwise.jobs.summary import summarize_results
 from strandwise.operators.mixtures import MAX_MIXTURE_WIDTH
 from strandwise.operators.scaling import MAX_DENSE_WIDTH
 from strandwise.plans import grids
+from strandwise.session import build_session
 from strandwise.sources.exports import read_sequences
 from strandwise.streaming.ingest import ingest_exports, ingest_report
-from strandwise.session import build_session
 
 SHOWN_ROWS = 100
 
@@ -121,7 +121,7 @@ def _parser() -> argparse.ArgumentParser:
     cluster.add_argument("--models", nargs="+", choices=MODELS, default=[KMEANS, BISECTING])
     cluster.add_argument("--seed", type=int, default=grids.SEED)
     cluster.add_argument("--max-mixture-width", type=int, default=MAX_MIXTURE_WIDTH)
-    cluster.add_argument("--results", help="folder for the results file; by default the data folder")
+    cluster.add_argument("--results", help="folder for the results; by default the data folder")
     cluster.add_argument("--progress", help="folder for finished trials, to restart from")
     ingest.add_argument("--every", help='keep watching at this interval, such as "1 minute"')
     return parser

@@ -71,7 +71,7 @@ def cores(spark: SparkSession) -> int:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The configured number of partitions, for shuffles that must not be coalesced by their size."""
+    """The configured number of partitions, for shuffles that must not be coalesced by size."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
@@ -98,9 +98,12 @@ def run_concurrently[T, R](
 
 
 def broadcast_budget(spark: SparkSession) -> int:
-    """The bytes that one broadcast may hold: 256 MiB, less on a small heap, or as configured."""
+    """The bytes that one broadcast may hold: 256 MiB, less on a small heap, or as configured.
+
+    A sweep has a dozen passes in flight, and the JVM holds several copies of what each one moves.
+    """
     heap = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
-    return int(spark.conf.get(BUDGET_SETTING, str(min(DEFAULT_BUDGET, heap // 24))))
+    return int(spark.conf.get(BUDGET_SETTING, str(min(DEFAULT_BUDGET, heap // 64))))
 
 
 class Shared[T]:

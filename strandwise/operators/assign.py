@@ -73,7 +73,7 @@ def _describe(vectors: DataFrame, models: ModelsBySet, kind: type[Model], key: C
             if (widths != model.width).any():
                 raise WidthError(f"a model of width {model.width} met vectors of another width")
         lines = [[np.full(len(rows), number), *by_id[number].describe(rows)] for number in by_id]
-        columns = [_interleave(*pair) for pair in zip(zip(*lines, strict=True), fields, strict=True)]
+        columns = list(map(_interleave, zip(*lines, strict=True), fields))
         offsets = np.arange(len(rows) + 1, dtype=np.int32) * len(by_id)
         return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(columns, fields=fields))
 
@@ -134,6 +134,6 @@ def number_by_first_entry(assigned: DataFrame, *by: str) -> DataFrame:
     """
     assigned = materialize(assigned)
     firsts = assigned.groupBy(*by, "cluster").agg(F.min("entry").alias("first"))
-    numbers = firsts.select(*by, "cluster", (number_within(by, "first", "cluster") - 1).alias("_new"))
+    numbers = firsts.withColumn("_new", number_within(by, "first", "cluster") - 1).drop("first")
     renumbered = attach(assigned, numbers, [*by, "cluster"]).withColumn("cluster", F.col("_new"))
     return renumbered.select(assigned.columns)

@@ -184,7 +184,7 @@ class VectorBlocks:
             partials = map_payloads(self._blocks_of(shared), add_up, PARTIAL_SCHEMA)
             parts = [self.sets[request.in_file].partitions for request in requests]
             unmerged = sum(map(mul, parts, (request.size for request in requests)))
-            if max(parts) > FAN_IN or (max(parts) > 1 and unmerged > 3 * self._budget):
+            if max(parts) > FAN_IN or (max(parts) > 1 and unmerged > 2 * self._budget):
                 tasks = min(self._partitions, len(requests) * math.ceil(self._partitions / 8))
                 partials = merge_by_key(partials, merge, self._partitions, tasks)
             collected = sorted(payload_rows(partials.toArrow()), key=lambda row: row[1])

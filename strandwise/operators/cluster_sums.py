@@ -14,6 +14,8 @@ from strandwise.functions.sparse import SparseRows
 from strandwise.functions.vectors import VECTOR_STRUCT, vector_fields, vector_width
 from strandwise.operators.partials import PARTIAL_SCHEMA, Partial, add_partials, merge_by_key
 
+_SUMS_SCHEMA = f"key string, size bigint, squares double, sum {VECTOR_STRUCT}"
+
 
 def cluster_sums(vectors: DataFrame, by: Sequence[str], unit: bool = False) -> DataFrame:
     """Per group ``by``: its ``size``, its members' sum as ``features``, and their ``squares``.
@@ -49,7 +51,7 @@ def cluster_sums(vectors: DataFrame, by: Sequence[str], unit: bool = False) -> D
 
     keyed = vectors.select(F.to_json(group).alias("key"), vector.alias("features"))
     merged = merge_by_key(keyed.mapInArrow(add_up, PARTIAL_SCHEMA), add_partials, tasks, tasks)
-    sums = merged.mapInArrow(unpack, f"key string, size bigint, squares double, sum {VECTOR_STRUCT}")
+    sums = merged.mapInArrow(unpack, _SUMS_SCHEMA)
     decoded = sums.withColumn("key", F.from_json("key", group_type))
     features = F.col("sum").withField("size", F.col("key._width")).alias("features")
     return decoded.select(*(f"key.{name}" for name in by), "size", "squares", features)

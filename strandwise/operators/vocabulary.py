@@ -78,7 +78,7 @@ def rank_terms_by_group(counts: DataFrame, by: str, max_size: int | None) -> Dat
 
 
 def compare_vocabularies(saved: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Every term of either vocabulary, and whether it is ``new``, ``gone``, ``same`` or ``moved``."""
+    """Every term of either vocabulary, marked ``new``, ``gone``, ``same`` or ``moved``."""
 
     def side(vocabulary: DataFrame, name: str) -> DataFrame:
         terms = vocabulary.select("term", "term_index", "term_count")

@@ -13,7 +13,7 @@ from strandwise.operators import mixtures, refit
 from strandwise.operators.assign import assign_clusters, assign_to_centres, number_by_first_entry
 from strandwise.operators.bisecting import bisecting_kmeans, peel_tiny_clusters
 from strandwise.operators.cluster_reports import CLUSTER, cluster_costs
-from strandwise.operators.groups import featurize_by_group, kmeans_by_group
+from strandwise.operators.groups import kmeans_by_group, vectorize_by_group, vocabularies_by_group
 from strandwise.operators.kmeans import kmeans
 from strandwise.operators.scaling import minmax_scale
 from strandwise.operators.vectorize import drop_zero_vectors, featurize
@@ -111,7 +111,8 @@ def gaussian_mixture_fit(spark: SparkSession, folder: str) -> DataFrame:
     """
     setting = FeatureSetting(1, dense=True)
     vectors = minmax_scale(stored_vectors(spark, folder, setting), mixtures.MAX_MIXTURE_WIDTH)
-    components = models_table(spark, {setting.name: {0: mixtures.gaussian_mixture(vectors, 4).model}})
+    fit = mixtures.gaussian_mixture(vectors, 4)
+    components = models_table(spark, {setting.name: {0: fit.model}})
     cells = components.select("*", F.posexplode("covariance").alias("cell", "value")).withColumns(
         {"i": F.expr("int(cell div size(mean))"), "j": F.col("cell") % F.size("mean")}
     )
@@ -132,7 +133,9 @@ def mixture_from_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 def kmeans_per_organism(spark: SparkSession, folder: str) -> DataFrame:
     """Four cosine clusters within every organism, by the counts of all its 3-shingles."""
-    _, vectors = featurize_by_group(proteins(spark, folder), "organism", 3, max_size=None)
+    sequences = read_table(spark, folder, "proteins").select("entry", "organism", "sequence")
+    vocabularies = vocabularies_by_group(sequences, "organism", 3, max_size=None)
+    vectors = vectorize_by_group(sequences, vocabularies, "organism", 3)
     return kmeans_by_group(drop_zero_vectors(vectors), "organism", 4, COSINE)
 
 

@@ -16,7 +16,6 @@ from strandwise.jobs.featurize import (
     count_totals,
     featurize_exports,
     featurize_groups,
-    read_groups,
     with_stored_totals,
 )
 from strandwise.operators import vocabulary
@@ -118,9 +117,9 @@ def dropped_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 def featurize_per_organism(spark: SparkSession, folder: str) -> DataFrame:
     """Store 5-shingle vectors for every organism under its own vocabulary, and describe them."""
-    sequences, output = proteins(spark, folder), scratch_folder(spark, "proteomes")
-    featurize_groups(sequences, "organism", 5, output)
-    terms, vectors = read_groups(spark, output)
+    sequences, output = read_table(spark, folder, "proteins"), scratch_folder(spark, "proteomes")
+    sequences = sequences.select("entry", "entry_name", "organism", "sequence")
+    terms, vectors = featurize_groups(sequences, "organism", 5, output)
     leaders = terms.where(F.col("term_index") == 0).withColumnRenamed("term", "top_term")
     report = sequences.groupBy("organism").agg(F.count("*").alias("total_rows"))
     for figures in (leaders, count_totals(vectors, "organism")):

@@ -13,6 +13,7 @@ def snapped(value: str) -> str:
 
 def shingle_counts(texts: str, *sizes: int) -> str:
     """``occurrences`` (id, n, term, amount) and ``ranked`` terms, for a query of id and text."""
+    following = ", ".join(f"lead(letter, {i}) OVER w" for i in range(max(sizes)))
     return f"""
     texts (id, text) AS MATERIALIZED ({texts}),
     sizes (n) AS (SELECT unnest({list(sizes)})),
@@ -20,7 +21,7 @@ def shingle_counts(texts: str, *sizes: int) -> str:
         SELECT id, unnest(parts) AS letter, generate_subscripts(parts, 1) AS place
         FROM (SELECT id, regexp_extract_all(text, '(?s).') AS parts FROM texts)),
     runs AS (
-        SELECT id, concat({", ".join(f"lead(letter, {i}) OVER w" for i in range(max(sizes)))}) AS run
+        SELECT id, concat({following}) AS run
         FROM letters WINDOW w AS (PARTITION BY id ORDER BY place)),
     occurrences AS MATERIALIZED (
         SELECT id, n, left(run, n) AS term, count(*) AS amount
@@ -34,7 +35,7 @@ def shingle_counts(texts: str, *sizes: int) -> str:
 
 
 def shingle_vectors(texts: str, vocabulary: str, *sizes: int) -> str:
-    """As :func:`shingle_counts`, with the ``hits`` in ``vocabulary`` and the non-zero ``vectors``."""
+    """As :func:`shingle_counts`, with the ``hits`` in ``vocabulary`` and non-zero ``vectors``."""
     return f"""{shingle_counts(texts, *sizes)},
     hits AS MATERIALIZED (
         SELECT id, occurrences.n, term_index, amount
@@ -92,7 +93,7 @@ EXPORT_LINES = r"""
 
 def cells_of(vector: str) -> str:
     """Select-list items that unnest a vector into ``position`` and ``value``."""
-    positions = f"CASE {vector}.type WHEN 0 THEN {vector}.indices ELSE range(len({vector}.values)) END"
+    positions = f"if({vector}.type = 0, {vector}.indices, range(len({vector}.values)))"
     return f"unnest({positions})::INT AS position, unnest({vector}.values) AS value"
 
 
@@ -133,7 +134,8 @@ def centre_distances(table: str, number: str) -> str:
         SELECT model_id, in_file, id, {number},
             CASE distance WHEN 'cosine' THEN 1 - coalesce(dot, 0) / sqrt(square * centre_square)
                 ELSE square + centre_square - 2 * coalesce(dot, 0) END AS gap
-        FROM norms JOIN centre_norms USING (in_file) LEFT JOIN dots USING (model_id, {number}, id))"""
+        FROM norms JOIN centre_norms USING (in_file)
+            LEFT JOIN dots USING (model_id, {number}, id))"""
 
 
 _NEAREST = f"""{centre_distances("saved_centres", "cluster")},
@@ -148,7 +150,8 @@ def assigned_sequences(texts: str) -> str:
     """Texts ``assigned`` to their nearest saved centres, under the saved vocabulary."""
     return f"""{shingle_vectors(texts, "saved_vocabulary", 3)},
     cells AS (
-        SELECT {COUNTS_3} AS in_file, id, term_index AS position, amount::DOUBLE AS value FROM hits),
+        SELECT {COUNTS_3} AS in_file, id, term_index AS position, amount::DOUBLE AS value
+        FROM hits),
     {_NEAREST}"""
 
 

@@ -7,7 +7,7 @@ from strandwise.execution import run_concurrently, scratch_folder, spread
 from strandwise.functions.text import token_count
 from strandwise.operators import cluster_reports
 from strandwise.operators.agreement import family_agreement, pairwise_agreement
-from strandwise.operators.assign import assign_to_centres, assign_to_components, assign_to_leaves
+from strandwise.operators.assign import assign_to_components, assign_to_leaves
 from strandwise.operators.classify import classify_sequences
 from strandwise.operators.families import suggest_families
 from strandwise.operators.silhouette import (

@@ -22,7 +22,9 @@ from strandwise.plans.grids import require_known
 type ModelsBySet[M] = Mapping[str, Mapping[int, M]]
 
 
-def load_centres(saved: DataFrame, room_to_grow: bool = False) -> Iterator[ModelsBySet[CentreModel]]:
+def load_centres(
+    saved: DataFrame, room_to_grow: bool = False
+) -> Iterator[ModelsBySet[CentreModel]]:
     """K-means models from ``model_id``, ``in_file``, ``distance``, ``cluster`` and ``centre``.
 
     With ``room_to_grow``, waves are small enough for the centres to become dense in a refit.

@@ -14,6 +14,7 @@ from strandwise.sources.exports import (
     rejected_lines,
     with_read_order,
 )
+from strandwise.sources.filesystem import exists
 from strandwise.streaming.sinks import start
 
 SEQUENCES, QUARANTINE, FILES = "sequences", "quarantine", "files"
@@ -45,10 +46,10 @@ def ingest_exports(
 
 def ingest_report(spark: SparkSession, output_folder: str) -> DataFrame:
     """For each loaded file, what the tables hold of it."""
-    sequences, quarantine, files = (
-        spark.read.parquet(f"{output_folder}/{name}") for name in (SEQUENCES, QUARANTINE, FILES)
-    )
-    stored = files.unionByName(sequences, True).unionByName(quarantine, True)
+    schema = "file_name string, entry string, sequence string, reason string"
+    paths = [f"{output_folder}/{name}" for name in (SEQUENCES, QUARANTINE, FILES)]
+    reader = spark.read.schema(schema).option("recursiveFileLookup", True)
+    stored = reader.parquet(*(path for path in paths if exists(spark, path)))
     return stored.groupBy("file_name").agg(
         F.count("entry").alias("records"),
         F.count("reason").alias("rejected_lines"),

@@ -109,8 +109,8 @@ def write_awkward_tables(folder: Path) -> None:
             term_index=pa.int32(),
         ),
         "family_labels": _rows(
-            {"entry": f"e{i:02d}", "family_id": [7, 7, None, 2**40, -1, 7, 2**40][i % 7] if i else 5}
-            for i in range(22)
+            {"entry": f"e{i:02d}", "family_id": family}
+            for i, family in enumerate([5] + [7, None, 2**40, -1, 7, 2**40, 7] * 3)
         ),
         "feature_vectors": _rows(_feature_vectors(), features=VECTOR),
         "saved_centres": _rows(_centres(), centre=VECTOR, cluster=pa.int32()),

@@ -179,5 +179,6 @@ def estimated_mixture(points: np.ndarray, shares: np.ndarray, ridge: float, earl
 
 
 def saved_mixture(model: list[dict]):
-    weights, centres, flat = (np.array([r[f] for r in model]) for f in ("weight", "mean", "covariance"))
+    fields = "weight", "mean", "covariance"
+    weights, centres, flat = (np.array([row[field] for row in model]) for field in fields)
     return weights, centres, flat.reshape(*centres.shape, -1)

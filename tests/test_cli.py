@@ -11,9 +11,10 @@ def export(tmp_path) -> str:
     random = np.random.default_rng(0)
     alphabets = [list("ACDE"), list("KLMN"), list("STVW")] * 15
     lines = [f"P{i}\tNAME\t{''.join(random.choice(a, 120))}" for i, a in enumerate(alphabets)]
-    (tmp_path / "inbox").mkdir()
-    (tmp_path / "inbox" / "export.tab").write_text("\n".join(["Entry\tEntry name\tSequence", *lines]))
-    return f"{tmp_path}/inbox"
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    (inbox / "export.tab").write_text("\n".join(["Entry\tEntry name\tSequence", *lines]))
+    return str(inbox)
 
 
 def test_three_stages_find_the_three_kinds_of_sequence(spark, export, tmp_path, capsys):

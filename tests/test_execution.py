@@ -57,7 +57,7 @@ def test_a_lookup_over_the_budget_is_joined_with_its_hot_key_spread(spark, confi
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     large = execution.attach(rows, lookup, ["key"], "left")
     assert "Broadcast" not in plan_of(large) and rows_of(large) == rows_of(small)
-    assert max(row["count"] for row in large.groupBy(F.spark_partition_id()).count().collect()) < 250
+    assert max(count for _, count in large.groupBy(F.spark_partition_id()).count().collect()) < 250
 
 
 def test_vectorizing_shuffles_nothing(spark, tables):

@@ -20,7 +20,8 @@ def small_splits(configure):
 
 def test_each_file_is_read_under_its_own_header(spark, tmp_path):
     (tmp_path / "a b+c.tab").write_text(f'{HEADER}\nP1\t"ONE\tAC\rD\nP2\t\t', newline="")
-    (tmp_path / "z.gz").write_bytes(gzip.compress(b"Sequence\tEntry name\tEntry\r\nWW\tTWO\tQ1\r\n"))
+    reordered = b"Sequence\tEntry name\tEntry\r\nWW\tTWO\tQ1\r\n"
+    (tmp_path / "z.gz").write_bytes(gzip.compress(reordered))
     assert rows_of(read_sequences(spark, str(tmp_path))) == [
         ("a b+c.tab", "P1", '"ONE', "AC\rD"),
         ("a b+c.tab", "P2", None, None),

@@ -16,7 +16,7 @@ from strandwise.functions.text import shingles
 from strandwise.jobs import featurize as job
 from strandwise.jobs.end_to_end import cosine_trial
 from strandwise.operators import vectorize
-from strandwise.operators.groups import featurize_by_group
+from strandwise.operators.groups import vectorize_by_group, vocabularies_by_group
 from strandwise.operators.scaling import minmax_scale, minmax_scale_cells
 from strandwise.operators.vectorize import TermLookup, Vectorizer, featurize
 from strandwise.operators.vocabulary import fit_vocabulary
@@ -110,7 +110,7 @@ def test_job_refuses_dense_sets_that_are_too_wide_before_writing_any(spark, tmp_
     assert not list(tmp_path.glob("*vectors.parquet"))
 
 
-def test_resuming_keeps_finished_sets_and_replaces_those_of_older_runs(spark, tmp_path, monkeypatch):
+def test_resuming_keeps_finished_sets_but_not_those_of_older_runs(spark, tmp_path, monkeypatch):
     folder, grid = str(tmp_path), feature_grid([2, 3], [False])
     job.featurize_sequences(sequences_of(spark, ["OLDER"]), folder, grid)
     sequences, write = sequences_of(spark, TINY), job.write_features
@@ -154,7 +154,8 @@ def grouped_sequences(spark):
 
 def test_groups_get_their_own_capped_vocabulary_however_they_are_sharded(spark):
     rows, sequences = grouped_sequences(spark)
-    vocabularies, vectors = featurize_by_group(sequences, "kind", 3, max_size=30, shard_size=500)
+    vocabularies = vocabularies_by_group(sequences, "kind", 3, max_size=30, shard_size=500)
+    vectors = vectorize_by_group(sequences, vocabularies, "kind", 3, shard_size=500)
     stored, features = vocabularies.orderBy("term_index").collect(), features_of(vectors)
 
     for entry, group, text in rows:
@@ -167,7 +168,8 @@ def test_one_group_is_read_from_its_own_folder(spark, tmp_path):
     job.featurize_groups(grouped_sequences(spark)[1], "kind", 3, str(tmp_path))
     assert len(list(tmp_path.glob("vectors/group=*"))) == 4
     for group, entries in ((None, ["s40", "s41"]), ("", ["s42"]), ("empty", [])):
-        terms, vectors = job.read_groups(spark, str(tmp_path), group)
+        terms = job.read_groups(spark, f"{tmp_path}/vocabularies", group)
+        vectors = job.read_groups(spark, f"{tmp_path}/vectors", group)
         assert sorted(features_of(vectors)) == entries
         assert {row.kind for row in terms.collect()} <= {group}
 

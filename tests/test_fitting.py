@@ -61,9 +61,9 @@ def test_bisecting_recovers_a_planted_hierarchy(spark, distance):
 
 
 def test_iterations_equal_those_of_mllib_from_the_same_start(spark):
-    rows = spark.sparkContext.parallelize(CLOUD, 2)
-    theirs = KMeans.train(rows, 5, 20, epsilon=0.0, initialModel=KMeansModel(list(CLOUD[:5] + 0.01)))
-    ours = improved(spark, CLOUD, CLOUD[:5] + 0.01, Schedule(tolerance=0))
+    rows, start = spark.sparkContext.parallelize(CLOUD, 2), CLOUD[:5] + 0.01
+    theirs = KMeans.train(rows, 5, 20, epsilon=0.0, initialModel=KMeansModel(list(start)))
+    ours = improved(spark, CLOUD, start, Schedule(tolerance=0))
     assert ours.moved.to_dense(15) == approx(np.array(theirs.clusterCenters))
 
 

@@ -205,14 +205,14 @@ def test_fitted_mixture_has_the_moments_of_its_data(spark, folder):
     covariances = rows.covariance.to_numpy().reshape(shape)
     overall = np.tensordot(weights, covariances, 1) + np.cov(means.T, aweights=weights, bias=True)
     single = brute.estimated_mixture(points, np.ones((len(points), 1)), 1e-6)
-    padded = covariances + 1e-6 * np.eye(shape[1])
+    mixture = weights, means, covariances + 1e-6 * np.eye(shape[1])
 
     assert weights.sum() == approx(1) and list(weights) == sorted(weights, reverse=True)
     assert np.array_equal(covariances, covariances.mT)
     assert np.linalg.eigvalsh(covariances).min() > -1e-12
     assert weights @ means == approx(points.mean(axis=0), abs=1e-9)
     assert overall == approx(np.cov(points.T, bias=True), abs=1e-9)
-    assert brute.log_likelihood(points, weights, means, padded) > brute.log_likelihood(points, *single)
+    assert brute.log_likelihood(points, *mixture) > brute.log_likelihood(points, *single)
 
 
 def test_soft_memberships_are_those_of_a_fitted_mixture(spark, folder):
@@ -251,7 +251,7 @@ def assert_lawful_trials(rows: pd.DataFrame, folder: str) -> None:
     for (in_file, distance), trials in rows.groupby(["in_file", "distance"]):
         points = brute.stored_points(folder, in_file)[1]
         assert (trials.mean_cluster_size * trials.k).to_numpy() == approx(len(points))
-        assert trials.mean_cluster_size.between(trials.min_cluster_size, trials.max_cluster_size).all()
+        assert trials.eval("min_cluster_size <= mean_cluster_size <= max_cluster_size").all()
         assert trials.silhouette_cost.between(-1, 1).all()
         if distance != "N/A":
             assert trials.distance_cost.between(0, one_cluster_cost(points, distance)).all()
@@ -337,14 +337,16 @@ def test_estimated_radii_and_silhouettes(spark, folder):
         labels = brute.nearest(points, centres, distance)
         exact = np.nan
         if len(set(labels)) > 1:
-            exact = brute.silhouettes(np.sqrt(brute.gaps(points, points, "euclidean")), labels).mean()
+            pairs = np.sqrt(brute.gaps(points, points, "euclidean"))
+            exact = brute.silhouettes(pairs, labels).mean()
         assert vectors == len(points) and estimate == approx(exact, abs=0.03, nan_ok=True)
         for row in radii[radii.model_id == model_id].itertuples():
             members = points[labels == row.cluster]
             ordered = np.sort(brute.gaps(members, centres, distance)[:, row.cluster])
             assert row.size == len(ordered)
             for share, radius in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
-                ranks = np.floor((share - 0.005) * row.size), np.ceil((share + 0.005) * row.size) + 1
+                below, above = (share - 0.005) * row.size, (share + 0.005) * row.size
+                ranks = np.floor(below), np.ceil(above) + 1
                 low, high = ordered[np.clip(ranks, 1, row.size).astype(int) - 1]
                 assert low - 1e-6 <= radius <= high + 1e-6
 

@@ -1,5 +1,7 @@
 """Every query whose result SQL can state gives that result."""
 
+from inspect import getmembers, getmodule, isfunction
+
 import pytest
 
 from strandwise.queries import (
@@ -27,10 +29,10 @@ MODULES = {
     streams: streams_sql,
 }
 SQL_OF = {
-    getattr(queries, name.lower()): sql
+    query: getattr(statements, name.upper())
     for queries, statements in MODULES.items()
-    for name, sql in vars(statements).items()
-    if name.isupper() and getattr(getattr(queries, name.lower(), 0), "__module__", 0) == queries.__name__
+    for name, query in getmembers(queries, isfunction)
+    if getmodule(query) is queries and hasattr(statements, name.upper())
 }
 
 

@@ -72,8 +72,8 @@ def test_sampled_silhouette_stays_close_despite_outliers_and_copies(spark):
     points[:1000] = points[0]
     points[[1200, 2000, 2001]] *= 2000
     exact = brute.silhouettes(np.sqrt(brute.gaps(points, points, "euclidean")), labels)
-    estimates = column(estimate_euclidean_silhouettes(labelled(spark, points, labels)), "silhouette")
-    assert estimates.mean() == approx(exact.mean(), abs=0.01)
+    estimated = estimate_euclidean_silhouettes(labelled(spark, points, labels))
+    assert column(estimated, "silhouette").mean() == approx(exact.mean(), abs=0.01)
 
 
 def test_cluster_sums_add_up_across_batches_and_null_keys(spark, configure):
