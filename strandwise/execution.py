@@ -1,6 +1,7 @@
 """Habits that keep jobs safe on a large cluster: shared scratch space and checked broadcasts."""
 
 import atexit
+import operator
 import pickle
 import shutil
 import tempfile
@@ -8,6 +9,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
@@ -92,9 +94,9 @@ def run_concurrently[T, R](
 ) -> list[R]:
     """Submit the Spark jobs of up to ``parallelism`` items at a time; results keep their order."""
     shared_folder(spark)
+    calls = [partial(inheritable_thread_target(spark)(work), item) for item in items]
     with ThreadPoolExecutor(parallelism) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-        return [future.result() for future in futures]
+        return list(pool.map(operator.call, calls))
 
 
 def broadcast_budget(spark: SparkSession) -> int:

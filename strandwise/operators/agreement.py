@@ -1,10 +1,13 @@
 """Compare groupings of the same entries, through counts of their label combinations."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from strandwise.functions.numbers import snap_to_zero
 
+# The levels of a contingency table of labels a and b, as ``grouping_id`` numbers them.
+_CELLS, _BY_A, _BY_B, _WHOLE = range(4)
+
 
 def pairwise_agreement(assigned: DataFrame, model: str = "model_id") -> DataFrame:
     """The Rand index, plain and adjusted, of every two models that share at least two entries.
@@ -20,54 +23,51 @@ def pairwise_agreement(assigned: DataFrame, model: str = "model_id") -> DataFram
         .groupBy("model_a", "model_b", "a", "b")
         .agg(F.sum("count").alias("count"))
     )
-    both, a, b, everything = map(_pairs_within, ("count", "in_a", "in_b", "entries"))
-    agreeing = (everything - a - b + both + both).cast("double")
-    expected = a.cast("double") * b.cast("double") / everything.cast("double")
-    undefined = (a == b) & ((a == 0) | (a == everything))
-    adjusted = (both.cast("double") - expected) / ((a + b).cast("double") / 2 - expected)
-    return (
-        _with_margins(cells, "model_a", "model_b")
-        .where(F.col("entries") >= 2)
-        .groupBy("model_a", "model_b", "entries")
-        .agg(
-            snap_to_zero(agreeing / everything.cast("double")).alias("rand_index"),
-            snap_to_zero(F.when(undefined, 1.0).otherwise(adjusted)).alias("adjusted_rand_index"),
-        )
+    size = F.col("size").cast("decimal(18, 0)")
+    both, a, b, pairs = (_at(level, size * (size - 1)) for level in (_CELLS, _BY_A, _BY_B, _WHOLE))
+    plain = F.try_divide((pairs - a - b + both + both).cast("double"), pairs)
+    expected = a.cast("double") * b / pairs
+    undefined = (a == b) & ((a == 0) | (a == pairs))
+    adjusted = (both - expected) / ((a + b).cast("double") / 2 - expected)
+    indices = _with_margins(cells, "model_a", "model_b").agg(
+        F.max("size").alias("entries"),
+        snap_to_zero(plain).alias("rand_index"),
+        snap_to_zero(F.when(undefined, 1.0).otherwise(adjusted)).alias("adjusted_rand_index"),
     )
-
-
-def _pairs_within(group_size: str) -> Column:
-    """Twice the pairs of entries that share a group, given the size of each cell's group."""
-    exact = "decimal(18, 0)"
-    return F.sum(F.col("count").cast(exact) * (F.col(group_size) - 1).cast(exact))
+    return indices.where(F.col("entries") >= 2)
 
 
 def family_agreement(assigned: DataFrame, labels: DataFrame) -> DataFrame:
     """Each model's ``purity`` and normalized mutual information against the known ``family_id``."""
     labelled = assigned.join(labels.where(F.isnotnull("family_id")), "entry")
     cells = labelled.groupBy("model_id", "cluster", "family_id").count()
-    count, in_a, in_b, entries = map(F.col, ("count", "in_a", "in_b", "entries"))
-    share = count / entries
-    place = F.row_number().over(Window.partitionBy("model_id", "a").orderBy(count.desc()))
-    models = (
-        _with_margins(cells.toDF("model_id", "a", "b", "count"), "model_id")
-        .withColumn("majority", F.when(place == 1, count))
-        .groupBy("model_id", "entries")
-        .agg(
-            F.count("majority").alias("clusters"),
-            F.count_distinct("b").alias("families"),
-            (F.sum("majority") / entries).alias("purity"),
-            F.sum(share * F.log(count / in_a * (entries / in_b))).alias("information"),
-            F.sum(share * (F.log(entries / in_a) + F.log(entries / in_b)) / 2).alias("entropy"),
-        )
+    entries = F.max("size")
+    clusters, families = (F.count_if(F.col("level") == level) for level in (_BY_A, _BY_B))
+    joint, of_clusters, of_families = (
+        F.log(entries) - _at(level, F.col("size") * F.log("size")) / entries
+        for level in (_CELLS, _BY_A, _BY_B)
+    )
+    information = of_clusters + of_families - joint
+    nmi = F.when(clusters * families > 1, 2 * information / (of_clusters + of_families))
+    return _with_margins(cells.toDF("model_id", "a", "b", "count"), "model_id").agg(
+        entries.alias("entries"),
+        clusters.alias("clusters"),
+        families.alias("families"),
+        (_at(_BY_A, F.col("largest_cell")) / entries).alias("purity"),
+        snap_to_zero(nmi.otherwise(1.0)).alias("nmi"),
     )
-    nmi = F.coalesce(F.try_divide("information", "entropy"), F.lit(1.0))
-    return models.withColumn("nmi", snap_to_zero(nmi)).drop("information", "entropy")
 
 
-def _with_margins(cells: DataFrame, *table: str) -> DataFrame:
-    """Add to each cell (``a``, ``b``) of a contingency table its row, column and table totals."""
-    totals = {"entries": (), "in_a": ("a",), "in_b": ("b",)}
-    return cells.repartition(*table).withColumns(
-        {name: F.sum("count").over(Window.partitionBy(*table, *by)) for name, by in totals.items()}
+def _with_margins(cells: DataFrame, *table: str) -> GroupedData:
+    """Per contingency ``table``, the ``size`` of each cell, row and column, and of the whole."""
+    levels = [[*table, *labels] for labels in (["a", "b"], ["a"], ["b"], [])]
+    margins = cells.groupingSets(levels, *table, "a", "b").agg(
+        F.grouping_id().alias("level"),
+        F.sum("count").alias("size"),
+        F.max("count").alias("largest_cell"),
     )
+    return margins.groupBy(*table)
+
+
+def _at(level: int, value: Column) -> Column:
+    return F.sum(F.when(F.col("level") == level, value))

@@ -9,6 +9,8 @@ from strandwise.operators import trial_analysis
 from strandwise.plans.experiments import expand_plans, unfinished_trials
 from strandwise.sources.tables import read_table, table_path
 
+PREFERRED_MODEL = {"model": KMEANS, "distance": COSINE, "binary_vectors": False}
+
 
 def _results(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "trial_results")
@@ -50,11 +52,16 @@ def compare_models(spark: SparkSession, folder: str) -> DataFrame:
     return trial_analysis.models_side_by_side(_results(spark, folder), COSINE)
 
 
+def filter_results(spark: SparkSession, folder: str) -> DataFrame:
+    """The trials of the preferred model, cosine k-means on counts, with their decoded settings."""
+    decoded = trial_analysis.decode_settings(_results(spark, folder))
+    return trial_analysis.filter_results(decoded, **PREFERRED_MODEL)
+
+
 def elbow_curves(spark: SparkSession, folder: str) -> DataFrame:
     """Cost over k for cosine k-means on count vectors, for each run and shingle length."""
-    final_choice = {"model": KMEANS, "distance": COSINE, "binary_vectors": False}
     curves = trial_analysis.cost_series(_results(spark, folder))
-    return trial_analysis.filter_results(curves, **final_choice).drop(*final_choice)
+    return trial_analysis.filter_results(curves, **PREFERRED_MODEL).drop(*PREFERRED_MODEL)
 
 
 def choose_k_by_silhouette(spark: SparkSession, folder: str) -> DataFrame:

@@ -105,6 +105,11 @@ SELECT run_id, n_shingles, binary_vectors, k,
 FROM flat FULL JOIN tree USING (run_id, n_shingles, binary_vectors, k)
 """
 
+FILTER_RESULTS = f"""
+SELECT *, {_DECODED}, contains({_NAME}, 'sparse') AS sparse
+FROM trial_results WHERE model = 'KMeans' AND distance = 'cosine' AND NOT binary_vectors
+"""
+
 ELBOW_CURVES = f"""
 WITH {_COST_POINTS}
 SELECT run_id, n_shingles, k, point_no, cost, slope

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strandwise.execution import scratch_folder, spread
-from strandwise.functions.text import shingle_count, shingles, token_count
+from strandwise.functions.text import STANDARD_RESIDUES, shingle_count, shingles, token_count
 from strandwise.functions.vectors import (
     format_counts,
     nonzero_count,
@@ -16,15 +16,17 @@ from strandwise.jobs.featurize import (
     count_totals,
     featurize_exports,
     featurize_groups,
+    featurize_sequences,
     with_stored_totals,
 )
 from strandwise.operators import vocabulary
 from strandwise.operators.coverage import cap_coverage, lost_sequences, with_sequence_counts
 from strandwise.operators.sequences import alphabet, select_sequences
 from strandwise.operators.vectorize import Vectorizer, featurize, hash_shingles
-from strandwise.plans.grids import DEFAULT_FEATURES, SHINGLE_SIZES, VOCABULARY_SIZE
+from strandwise.plans.grids import DEFAULT_FEATURES, SHINGLE_SIZES, VOCABULARY_SIZE, FeatureSetting
 from strandwise.queries.inputs import for_each_shingle_size, proteins, saved_vectorizer
 from strandwise.sources.exports import write_exports
+from strandwise.sources.feature_sets import read_features
 from strandwise.sources.tables import read_table
 
 CAPS = (64, 1024, 16384, VOCABULARY_SIZE)
@@ -81,6 +83,18 @@ def _as_text(vectors: DataFrame) -> DataFrame:
     return vectors.select("entry", "entry_name", *shown)
 
 
+def featurize_dense_residues(spark: SparkSession, folder: str) -> DataFrame:
+    """Store dense counts of the twenty commonest residues, the narrow set that mixtures can take.
+
+    The result lists every stored value, zeros too.
+    """
+    setting, output = FeatureSetting(1, dense=True), scratch_folder(spark, "features")
+    featurize_sequences(proteins(spark, folder), output, [setting], max_size=len(STANDARD_RESIDUES))
+    stored = read_features(spark, setting.path(output))
+    values = F.posexplode(vector_fields(stored)["values"]).alias("position", "value")
+    return stored.select("entry", "entry_name", values)
+
+
 def vectorize_with_saved_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     """Every protein's vector under the saved vocabulary, and how many shingles that knows."""
     vectorizer = saved_vectorizer(spark, folder)

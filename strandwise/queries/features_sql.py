@@ -64,6 +64,15 @@ SELECT entry, entry_name, (SELECT count(*) FROM fitted_vocabulary)::INT AS width
 FROM proteins JOIN hits ON id = entry GROUP BY entry, entry_name
 """
 
+FEATURIZE_DENSE_RESIDUES = f"""
+WITH {shingle_vectors(PROTEINS, "(SELECT * FROM ranked WHERE term_index < 20)", 1)},
+    grid AS (
+        SELECT id, unnest(range((SELECT max(term_index) + 1 FROM hits)))::INT AS term_index
+        FROM vectors)
+SELECT entry, entry_name, term_index AS position, coalesce(amount, 0)::DOUBLE AS value
+FROM grid LEFT JOIN hits USING (id, term_index) JOIN proteins ON entry = id
+"""
+
 VECTORIZE_WITH_SAVED_VOCABULARY = f"""
 WITH {shingle_vectors(PROTEINS, "saved_vocabulary", 3)},
     totals AS (SELECT id, sum(amount) AS total FROM occurrences GROUP BY id)

@@ -91,6 +91,21 @@ def test_many_blocks_merged_in_a_tree_give_the_same_fit(spark, configure, monkey
     assert kmeans(vectors, 5, schedule=schedule).means.to_dense(15) == approx(expected)
 
 
+def test_a_fit_survives_losing_its_cached_blocks_before_every_pass(spark, monkeypatch):
+    vectors, schedule = vectors_of(spark, CLOUD), Schedule(max_iterations=2)
+    expected = bisecting_kmeans(vectors, 4, schedule=schedule).means.to_dense(15)
+    aggregate = VectorBlocks.aggregate
+
+    def after_losing_all_caches(blocks, *arguments):
+        for cache in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cache.unpersist(True)
+        return aggregate(blocks, *arguments)
+
+    monkeypatch.setattr(VectorBlocks, "aggregate", after_losing_all_caches)
+    rebuilt = bisecting_kmeans(vectors, 4, schedule=schedule)
+    assert np.array_equal(rebuilt.means.to_dense(15), expected)
+
+
 def test_an_emptied_cluster_is_refilled_or_keeps_its_centre(spark):
     points = np.array([[3.9], [3.9], [4.1], [9.9], [10.1], [10.1]])
     centres = np.array([[1.0], [7.0], [13.0]])
