@@ -49,6 +49,12 @@ def nonzero_count(vector: Column) -> Column:
     return F.array_size(F.array_remove(vector["values"], 0.0))
 
 
+def is_zero(vector: Column) -> Column:
+    """Whether no value differs from zero."""
+    values = vector["values"]
+    return (F.array_size(values) == 0) | ((F.array_max(values) == 0) & (F.array_min(values) == 0))
+
+
 def positions(vector: Column) -> Column:
     """The position of each stored value."""
     in_order = F.transform(vector["values"], lambda _, position: position)
@@ -108,7 +114,7 @@ def is_well_formed(vector: Column) -> Column:
 
 def is_usable(vector: Column) -> Column:
     """Whether a vector is well formed and not all zero, so that every distance is defined."""
-    return is_well_formed(vector) & (nonzero_count(vector) > 0)
+    return is_well_formed(vector) & ~is_zero(vector)
 
 
 def dense_values(vector: Column) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from strandwise.execution import cached, small_frame
 from strandwise.functions.numbers import finite_or_null
-from strandwise.functions.vectors import nonzero_count, vector_fields
+from strandwise.functions.vectors import is_zero, vector_fields
 from strandwise.operators.changes import CHANGE_ORDER, latest_per_key, newer_rows
 from strandwise.operators.vectorize import Vectorizer, drop_zero_vectors
 from strandwise.operators.vocabulary import count_shingles, rank_terms
@@ -64,7 +64,7 @@ class LiveFeatureSet(KeyedTable):
         """Featurize the changed entries only. A withdrawal or a zero vector removes the entry."""
         stored = self.read_with_deleted().select("entry", *CHANGE_ORDER)
         vectors = self.vectorizer.transform(newer_rows(changes, stored, ENTRY, CHANGE_ORDER))
-        gone = F.col("withdrawn") | (nonzero_count(vector_fields(vectors)) == 0)
+        gone = F.col("withdrawn") | is_zero(vector_fields(vectors))
         self.upsert_any(vectors.select(*FEATURE_COLUMNS, *CHANGE_ORDER, gone.alias(DELETED)))
 
 

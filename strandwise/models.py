@@ -156,10 +156,10 @@ class Mixture:
         volumes = np.log(np.diagonal(factors, axis1=1, axis2=2)).sum(axis=1)
         with np.errstate(divide="ignore"):
             peaks = np.log(self.weights) - volumes - self.width / 2 * math.log(2 * math.pi)
-        terms = np.empty((self.k, len(points)))
+        terms, columns = np.empty((self.k, len(points))), np.ascontiguousarray(points.T)
         for component, whitener in enumerate(np.linalg.inv(factors)):
-            whitened = (points - self.means[component]) @ whitener.T
-            terms[component] = peaks[component] - np.einsum("ij,ij->i", whitened, whitened) / 2
+            whitened = whitener @ (columns - self.means[component, :, None])
+            terms[component] = peaks[component] - np.einsum("ij,ij->j", whitened, whitened) / 2
         greatest = terms.max(axis=0)
         shares = np.exp(terms - greatest)
         totals = shares.sum(axis=0)

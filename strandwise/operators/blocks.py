@@ -46,24 +46,18 @@ _BLOCK_SCHEMA = (
     .add("vectors", LongType())
     .add("cells", LongType())
     .add("squares", DoubleType())
-    .add("longest", LongType())
     .add("payload", BinaryType())
 )
 
 
 @dataclass(frozen=True)
 class SetSummary:
-    """The size of one feature set.
-
-    It has ``cells`` non-zero values, at most ``longest`` per vector, with ``squares`` as the sum
-    of their squares.
-    """
+    """The size of one feature set: its non-zero ``cells`` and its vectors' mean squared length."""
 
     width: int
     vectors: int
     cells: int
-    squares: float
-    longest: int
+    mean_square: float
     partitions: int
 
     def bytes_of_sums(self, clusters: int) -> int:
@@ -96,8 +90,8 @@ class VectorBlocks:
         self._cache = blocks.persist()
         self._blocks = blocks.select("in_file", "payload")
         self._budget = broadcast_budget(self.spark)
-        per_task = blocks.groupBy("in_file", F.spark_partition_id().alias("part")).agg(
-            F.sum("vectors"), F.sum("cells"), F.sum("squares"), F.max("longest")
+        per_task = blocks.groupBy("in_file", F.spark_partition_id().alias("part")).sum(
+            "vectors", "cells", "squares"
         )
         try:
             lines = sorted(per_task.collect())
@@ -107,10 +101,10 @@ class VectorBlocks:
         self._partitions = 1 + max((line.part for line in lines), default=0)
         self.sets: dict[str, SetSummary] = {}
         for in_file, own in groupby(lines, lambda line: line.in_file):
-            _, parts, vectors, cells, squares, longest = zip(*own, strict=True)
-            self.sets[in_file] = SetSummary(
-                widths[in_file], sum(vectors), sum(cells), sum(squares), max(longest), len(parts)
-            )
+            _, parts, *figures = zip(*own, strict=True)
+            count, cells, squares = map(sum, figures)
+            summary = SetSummary(widths[in_file], count, cells, squares / count, len(parts))
+            self.sets[in_file] = summary
 
     @classmethod
     def of(cls, vectors: DataFrame, tasks: int | None = None) -> Self:
@@ -156,45 +150,58 @@ class VectorBlocks:
         step: Callable[[SparseRows, Any], Partial],
         requests: Mapping[K, Request],
         merge: Merge = add_partials,
+        finish: Callable[[Partial, Any], Partial] | None = None,
     ) -> dict[K, Partial]:
         """For each request, merge ``step(block, model)`` over all blocks of its set.
 
-        This is one pass if the requests fit the broadcast budget together, and several if not.
+        ``finish(merged, model)`` then runs on the executors too. This is one pass if the requests
+        fit the broadcast budget together, and several if not.
         """
         results = {}
         for keys in in_batches(requests, lambda key: requests[key].size, self._budget):
-            merged = self._pass(step, [requests[key] for key in keys], merge)
+            merged = self._pass(step, [requests[key] for key in keys], merge, finish)
             results.update(zip(keys, merged, strict=True))
         return results
 
-    def _pass(self, step: Callable, requests: Sequence[Request], merge: Merge) -> list[Partial]:
-        shared = self._share(requests)
+    def _pass(
+        self, step: Callable, requests: Sequence[Request], merge: Merge, finish: Callable | None
+    ) -> list[Partial]:
+        shared, in_files = self._share(requests), [request.in_file for request in requests]
 
         def add_up(blocks: Iterator[tuple]) -> Iterator[tuple]:
             totals = {}
             for in_file, payload in blocks:
                 rows = Partial.unpack(payload).rows
-                for number, model in shared[in_file].load():
+                for key, model in shared[in_file].load().items():
                     new = step(rows, model)
-                    totals[number] = merge([totals[number], new]) if number in totals else new
+                    totals[key] = merge([totals[key], new]) if key in totals else new
             part = TaskContext.get().partitionId()
-            return ((str(number), part, totals.pop(number).pack()) for number in list(totals))
+            return ((key, part, totals.pop(key).pack()) for key in list(totals))
+
+        def conclude(totals: Iterator[tuple]) -> Iterator[tuple]:
+            for key, part, payload in totals:
+                model = shared[in_files[int(key)]].load()[key]
+                yield key, part, finish(Partial.unpack(payload), model).pack()
 
+        # A few small partials are fetched as they are, which saves a shuffle per iteration.
+        parts = [self.sets[in_file].partitions for in_file in in_files]
+        unmerged = sum(map(mul, parts, (request.size for request in requests)))
+        few_and_small = max(parts) <= FAN_IN and unmerged <= 2 * self._budget
         try:
             partials = map_payloads(self._blocks_of(shared), add_up, PARTIAL_SCHEMA)
-            parts = [self.sets[request.in_file].partitions for request in requests]
-            unmerged = sum(map(mul, parts, (request.size for request in requests)))
-            if max(parts) > FAN_IN or (max(parts) > 1 and unmerged > 2 * self._budget):
-                tasks = min(self._partitions, len(requests) * math.ceil(self._partitions / 8))
+            if max(parts) > 1 and (finish or not few_and_small):
+                tasks = min(self._partitions, 2 * len(requests) * math.ceil(max(parts) / FAN_IN))
                 partials = merge_by_key(partials, merge, self._partitions, tasks)
-            collected = sorted(payload_rows(partials.toArrow()), key=lambda row: row[1])
+            if finish:
+                partials = map_payloads(partials, conclude, PARTIAL_SCHEMA)
+            fetched = sorted(payload_rows(partials.toArrow()), key=lambda row: row[1])
         finally:
             for models in shared.values():
                 models.release()
         found = [[] for _ in requests]
-        for number, _, payload in collected:
-            found[int(number)].append(Partial.unpack(payload))
-        return [merge(parts) for parts in found]
+        for key, _, payload in fetched:
+            found[int(key)].append(Partial.unpack(payload))
+        return [merge(pieces) if len(pieces) > 1 else pieces[0] for pieces in found]
 
     def derive(
         self,
@@ -208,7 +215,7 @@ class VectorBlocks:
         def convert(blocks: Iterator[tuple]) -> Iterator[tuple]:
             for in_file, payload in blocks:
                 rows = Partial.unpack(payload).rows
-                for _, model in shared[in_file].load():
+                for model in shared[in_file].load().values():
                     yield from (_block(name, new) for name, new in step(rows, model) if len(new))
 
         return VectorBlocks(map_payloads(self._blocks_of(shared), convert, _BLOCK_SCHEMA), widths)
@@ -220,16 +227,16 @@ class VectorBlocks:
 
     def _share(self, requests: Sequence[Request]) -> dict[str, Shared]:
         """One broadcast per set, so that a task loads only the models for its own blocks."""
-        models = defaultdict(list)
+        models = defaultdict(dict)
         for number, request in enumerate(requests):
             require_model_fits(request.size)
-            models[request.in_file].append((number, request.model))
+            models[request.in_file][str(number)] = request.model
         return {in_file: Shared(self.spark, numbered) for in_file, numbered in models.items()}
 
 
 def _block(in_file: str, rows: SparseRows) -> tuple:
     payload = Partial(np.empty(0), rows).pack()
-    return in_file, len(rows), len(rows.values), rows.squares.sum(), rows.lengths.max(), payload
+    return in_file, len(rows), len(rows.values), rows.squares.sum(), payload
 
 
 def _pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandwise.errors import WidthError
-from strandwise.functions.vectors import nonzero_count, vector_fields, vector_width
+from strandwise.functions.vectors import is_zero, vector_fields, vector_width
 from strandwise.operators.assign import assign_to_centres
 from strandwise.operators.blocks import as_one_set
 from strandwise.operators.vectorize import Vectorizer
@@ -23,6 +23,6 @@ def classify_sequences(
             f"model {misfit.model_id} has width {misfit.width}, the vocabulary {vectorizer.width}"
         )
     assigned = assign_to_centres(as_one_set(vectorizer.transform(sequences)), as_one_set(centres))
-    known = nonzero_count(vector_fields(assigned)) > 0
+    known = ~is_zero(vector_fields(assigned))
     placed = (F.when(known, F.col(name)).alias(name) for name in ("cluster", "centre_distance"))
     return assigned.select(*sequences.columns, "model_id", *placed)

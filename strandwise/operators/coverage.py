@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from strandwise.execution import cached, materialize
 from strandwise.functions.numbers import total
 from strandwise.functions.text import token_count
-from strandwise.functions.vectors import nonzero_count, vector_fields
+from strandwise.functions.vectors import is_zero, vector_fields
 from strandwise.operators.vectorize import Vectorizer
 from strandwise.operators.vocabulary import count_shingles, rank_terms
 
@@ -22,7 +22,7 @@ def lost_sequences(sequences: DataFrame, vectorizer: Vectorizer) -> DataFrame:
         .when(tokens < vectorizer.n, "too_short")
         .otherwise("outside_vocabulary")
     )
-    lost = vectors.where(nonzero_count(vector_fields(vectors)) == 0)
+    lost = vectors.where(is_zero(vector_fields(vectors)))
     return lost.select("entry", tokens.alias("tokens"), reason.alias("reason"))
 
 

@@ -18,7 +18,7 @@ from strandwise.functions.sparse import CELL_BYTES, SparseRows
 from strandwise.models import CentreModel, without_noise
 from strandwise.operators.blocks import ONLY_SET, Request, VectorBlocks, as_one_set
 from strandwise.operators.partials import Partial
-from strandwise.operators.seeding import Lottery, choose_seeds, draw_samples, sample_size
+from strandwise.operators.seeding import Lottery, sample_size, starting_centres
 from strandwise.plans.grids import SEED, Trial
 
 
@@ -137,21 +137,14 @@ def fit_kmeans(
     blocks: VectorBlocks, trials: Iterable[Trial], schedule: Schedule = DEFAULT_SCHEDULE
 ) -> dict[Trial, KMeansFit]:
     """Fit every trial. A fit has fewer than k clusters only for want of distinct vectors."""
-    lottery_of, most = {}, {}
-    for trial in trials:
-        summary = blocks.sets[trial.in_file]
-        mean_square = summary.squares / summary.vectors
-        draw = trial.in_file, Lottery(trial.distance, trial.seed, sample_size(trial.k), mean_square)
-        lottery_of[trial] = draw
-        most[draw] = max(trial.k, most.get(draw, 0))
-    samples = draw_samples(blocks, {draw: draw for draw in most})
-    seeds = {draw: choose_seeds(samples[draw], k, draw[1]) for draw, k in most.items()}
-
-    starts = {}
-    for trial, draw in lottery_of.items():
-        centres = seeds[draw].take(range(min(trial.k, len(seeds[draw]))))
-        width = blocks.sets[trial.in_file].width
-        starts[trial] = trial.in_file, CentreModel(trial.distance, width, centres)
+    lotteries = {
+        t: Lottery(t.distance, t.seed, sample_size(t.k), blocks.sets[t.in_file].mean_square)
+        for t in trials
+    }
+    starts = {
+        t: (t.in_file, CentreModel(t.distance, blocks.sets[t.in_file].width, centres))
+        for t, centres in starting_centres(blocks, lotteries).items()
+    }
     return improve_centres(blocks, starts, schedule)
 
 

@@ -16,7 +16,7 @@ from strandwise.errors import EmptyVocabularyError, LayoutError, WidthError
 from strandwise.execution import Shared, broadcast_budget, materialize
 from strandwise.functions.sparse import SparseRows
 from strandwise.functions.text import shingles
-from strandwise.functions.vectors import nonzero_count, sparse_vector, vector_fields
+from strandwise.functions.vectors import is_zero, sparse_vector, vector_fields
 from strandwise.operators.vocabulary import fit_vocabulary
 from strandwise.plans.grids import VOCABULARY_SIZE
 
@@ -142,7 +142,7 @@ def hash_shingles(sequences: DataFrame, n: int, width: int = VOCABULARY_SIZE) ->
 
 def drop_zero_vectors(vectors: DataFrame) -> DataFrame:
     """The rows with at least one non-zero feature; the cosine is undefined for the others."""
-    return vectors.where(nonzero_count(vector_fields(vectors)) > 0)
+    return vectors.where(~is_zero(vector_fields(vectors)))
 
 
 def featurize(
