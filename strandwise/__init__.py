@@ -4,7 +4,46 @@ import sys
 
 from pyspark import cloudpickle
 
+from strandwise.jobs.end_to_end import choose_cluster_count
+from strandwise.jobs.experiment import run_experiment
+from strandwise.jobs.featurize import featurize_exports, featurize_sequences
+from strandwise.jobs.summary import summarize_results
+from strandwise.operators.assign import assign_clusters
+from strandwise.operators.bisecting import bisecting_kmeans
+from strandwise.operators.kmeans import kmeans
+from strandwise.operators.mixtures import gaussian_mixture
+from strandwise.operators.sequences import select_sequences
+from strandwise.operators.silhouette import mean_silhouette
+from strandwise.operators.trial_analysis import choose_k
+from strandwise.operators.vectorize import Vectorizer, featurize
+from strandwise.plans.grids import FeatureSetting, TrialGrid, feature_grid
+from strandwise.session import build_session
+from strandwise.sources.exports import read_sequences
+from strandwise.sources.saved_models import models_table
+
 __version__ = "0.1.0"
+__all__ = [
+    "FeatureSetting",
+    "TrialGrid",
+    "Vectorizer",
+    "assign_clusters",
+    "bisecting_kmeans",
+    "build_session",
+    "choose_cluster_count",
+    "choose_k",
+    "feature_grid",
+    "featurize",
+    "featurize_exports",
+    "featurize_sequences",
+    "gaussian_mixture",
+    "kmeans",
+    "mean_silhouette",
+    "models_table",
+    "read_sequences",
+    "run_experiment",
+    "select_sequences",
+    "summarize_results",
+]
 
 # Task code travels with each job, so executors need NumPy and Arrow but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -127,7 +127,8 @@ class VectorBlocks:
 
         fair_share = sum(cells.values()) / (tasks or cores(vectors.sparkSession))
         per_task = min(max(fair_share, MIN_TASK_CELLS), MAX_TASK_CELLS)
-        counts = [max(1, round(stored / per_task)) for stored in cells.values()]
+        # A task spreads out centres of the full width, which fewer values would not repay.
+        counts = [max(1, round(cells[name] / max(per_task, widths[name]))) for name in cells]
         place = F.when(F.lit(False), 0)
         for in_file, count, end in zip(cells, counts, accumulate(counts), strict=True):
             within = F.pmod(F.hash("entry"), F.lit(count))

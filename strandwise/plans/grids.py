@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import product
 
-from strandwise.errors import SettingError
+from strandwise.errors import SettingError, require_known
 from strandwise.functions.settings import (
     BISECTING,
     DISTANCES,
@@ -100,9 +100,3 @@ class TrialGrid:
             for distance, k, model in product(self.distances, self.ks, self.models)
         )
         return list(dict.fromkeys(trials))
-
-
-def require_known(what: str, name: str, known: Sequence[str]) -> None:
-    """Reject a ``name`` that is not exactly one of ``known``."""
-    if name not in known:
-        raise SettingError(f"unknown {what} {name!r}; choose from {', '.join(known)}")

@@ -9,9 +9,10 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Fits run many short Python tasks, and each would wait on a delayed TCP acknowledgement.
-    "spark.python.unix.domain.socket.enabled": "true",
 }
+# Fits run many short Python tasks, and each would wait on a delayed TCP acknowledgement. A cluster
+# gains from this too, but its container folders may be too long for a socket's path.
+LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": "true"}
 
 
 def build_session(
@@ -21,5 +22,7 @@ def build_session(
 
     The library works in any session; this one is a convenience.
     """
-    builder = SparkSession.builder.appName(name).config(map=DEFAULT_SETTINGS | dict(settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName(name).config(map=DEFAULT_SETTINGS)
+    if master:
+        builder.master(master).config(map=LOCAL_SETTINGS if master.startswith("local") else {})
+    return builder.config(map=dict(settings or {})).getOrCreate()

@@ -47,7 +47,7 @@ _CSV_OPTIONS = {
 
 def write_results(results: DataFrame, folder: str, finished_at: datetime) -> str:
     """Store a run's results under its finishing time and return the path. Never overwrites."""
-    path = f"{folder}/{finished_at.strftime(RESULTS_FILE)}"
+    path = f"{folder.rstrip('/')}/{finished_at.strftime(RESULTS_FILE)}"
     results.select(RESULT_COLUMNS).hint("rebalance").write.mode("errorifexists").parquet(path)
     return path
 
@@ -102,9 +102,9 @@ def finishing_time(file_name: Column) -> Column:
 
 
 def export_results_csv(ranked: DataFrame, folder: str) -> None:
-    """Write ranked results as headed CSV parts that list each run in rank order."""
+    """Write ranked results to a new ``folder``, as headed CSV with each run in rank order."""
     ordered = ranked.orderBy("run_id", "trial_rank", F.monotonically_increasing_id())
-    ordered.write.mode("overwrite").options(**_CSV_OPTIONS).csv(folder)
+    ordered.write.options(**_CSV_OPTIONS).csv(folder)
 
 
 def read_results_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:

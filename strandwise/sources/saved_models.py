@@ -11,13 +11,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strandwise.errors import LayoutError
+from strandwise.errors import LayoutError, require_known
 from strandwise.execution import collect_in_waves
 from strandwise.functions.settings import DISTANCES
 from strandwise.functions.sparse import CELL_BYTES, SparseRows
 from strandwise.functions.vectors import vector_fields, vector_width
 from strandwise.models import UNNUMBERED, CentreModel, Mixture, Projection, SplitTree
-from strandwise.plans.grids import require_known
 
 type ModelsBySet[M] = Mapping[str, Mapping[int, M]]
 

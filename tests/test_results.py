@@ -68,16 +68,18 @@ def test_union_matches_columns_by_name_and_refuses_unknown_layouts(curve):
 
 
 def test_export_is_in_rank_order_and_reads_back_the_same(spark, awkward_tables, tmp_path):
-    ranked = summarize_results(spark, table_path(awkward_tables, "legacy_results"), str(tmp_path))
-    lines = []
-    for part in sorted(tmp_path.glob("*.csv")):
+    results, export, lines = table_path(awkward_tables, "legacy_results"), f"{tmp_path}/csv", []
+    ranked = summarize_results(spark, results, export)
+    for part in sorted(tmp_path.glob("csv/*.csv")):
         with part.open(newline="", encoding="utf-8") as text:
             lines += csv.DictReader(text)
     places = [(int(line["run_id"]), int(line["trial_rank"])) for line in lines]
 
     assert list(lines[0]) == ranked.columns and places == sorted(places)
-    again = read_results_csv(spark, str(tmp_path), ranked.schema)
+    again = read_results_csv(spark, export, ranked.schema)
     assert_same_rows(again.toArrow(), ranked.toArrow())
+    with pytest.raises(AnalysisException, match="already exists"):
+        summarize_results(spark, results, export)
 
 
 @pytest.mark.parametrize("slices", [1, 3, 23])
