@@ -140,8 +140,8 @@ def in_batches[T](items: Iterable[T], size: Callable[[T], int], budget: int) ->
 def collect_in_waves(frame: DataFrame, unit: Sequence[str], size: Column) -> Iterator[pa.Table]:
     """Fetch a table of model parameters in pieces that each fit the broadcast budget.
 
-    ``size`` gives a row's bytes, and rows equal in ``unit`` stay together. Every piece is measured
-    before it is fetched. A single unit may exceed the budget, up to ``MAX_MODEL_BYTES``.
+    ``size`` gives a row's bytes. Every piece is measured before it is fetched, and comes sorted by
+    ``unit``. Rows of one unit stay together, and may exceed the budget up to ``MAX_MODEL_BYTES``.
     """
     budget = broadcast_budget(frame.sparkSession)
     code = F.xxhash64(*unit)
@@ -156,7 +156,7 @@ def collect_in_waves(frame: DataFrame, unit: Sequence[str], size: Column) -> Ite
             pending += [piece.where(code > middle), piece.where(code <= middle)]
         else:
             require_model_fits(total)
-            yield piece.toArrow()
+            yield piece.toArrow().sort_by([(name, "ascending") for name in unit])
 
 
 def require_model_fits(size: int) -> None:

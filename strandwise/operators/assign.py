@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import reduce
 from itertools import chain, islice
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from strandwise.errors import WidthError
 from strandwise.execution import Shared, attach, materialize
@@ -22,6 +23,8 @@ from strandwise.operators.blocks import ONLY_SET
 from strandwise.operators.ranking import number_within
 from strandwise.sources.saved_models import ModelsBySet, load_centres, load_mixtures, load_trees
 
+_CANDIDATES_AT_ONCE = 256
+
 
 def assign_clusters(model: Model, vectors: DataFrame) -> DataFrame:
     """Add ``cluster`` and the model's other ``COLUMNS`` to every row of well-formed vectors."""
@@ -66,19 +69,15 @@ def apply_models(vectors: DataFrame, waves: Iterable[ModelsBySet], kind: type[Mo
 
 def _describe(vectors: DataFrame, models: ModelsBySet, kind: type[Model], key: Column) -> DataFrame:
     line = StructType.fromDDL(f"model_id bigint, {kind.COLUMNS}")
-    fields = list(to_arrow_type(line))
 
-    def describe(rows: SparseRows, by_id: Mapping[int, Model], widths: np.ndarray) -> pa.Array:
-        for model in by_id.values():
+    def describe(rows: SparseRows, by_id: Mapping[int, Model], widths: np.ndarray) -> Iterator:
+        for model_id, model in by_id.items():
             if (widths != model.width).any():
                 raise WidthError(f"a model of width {model.width} met vectors of another width")
-        lines = [[np.full(len(rows), number), *by_id[number].describe(rows)] for number in by_id]
-        columns = list(map(_interleave, zip(*lines, strict=True), fields))
-        offsets = np.arange(len(rows) + 1, dtype=np.int32) * len(by_id)
-        return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(columns, fields=fields))
+            yield [np.full(len(rows), model_id), *model.describe(rows)]
 
     width = vector_width(vector_fields(vectors))
-    lines = model_column(vectors, key, models, describe, ArrayType(line), width)
+    lines = _lines_column(vectors, key, models, describe, line, width)
     wanted = vectors.where(key.isin(list(models))).drop(*line.names)
     described = wanted.withColumn("_lines", lines).select(*wanted.columns, F.inline("_lines"))
     if "centre_distance" in line.names:
@@ -86,47 +85,75 @@ def _describe(vectors: DataFrame, models: ModelsBySet, kind: type[Model], key: C
     return described
 
 
-def _interleave(per_model: tuple[np.ndarray, ...], field: pa.Field) -> pa.Array:
-    """One column with each vector's values for all models side by side."""
-    if per_model[0].ndim == 1:
-        return pa.array(np.stack(per_model, axis=1).ravel(), field.type)
-    lengths = np.tile([values.shape[1] for values in per_model], len(per_model[0]))
-    offsets = np.concatenate([[0], lengths.cumsum()]).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, np.hstack(per_model).ravel(), field.type)
+def search_in_waves(
+    vectors: DataFrame,
+    key: str,
+    waves: Iterable[pa.Table],
+    examine: Callable[..., list[np.ndarray]],
+    layout: str,
+    *extra: Column,
+) -> DataFrame:
+    """Compare each vector with all candidates, such as centres, that have the same ``key``.
+
+    ``examine(rows, candidates, *extra)`` meets a few hundred candidates at a time, and reduces them
+    to the columns of ``layout``. The new column ``findings`` lists these results.
+    """
+
+    def in_turns(rows: SparseRows, candidates: pa.Table, *more: np.ndarray) -> Iterator:
+        for first in range(0, len(candidates), _CANDIDATES_AT_ONCE):
+            yield examine(rows, candidates.slice(first, _CANDIDATES_AT_ONCE), *more)
 
+    line = StructType.fromDDL(layout)
+    searched = vectors.withColumn("findings", F.array().cast(ArrayType(line)))
+    for number, wave in enumerate(waves):
+        by_key = {name.as_py(): wave.filter(pc.field(key) == name) for name in wave[key].unique()}
+        searched = materialize(searched) if number else searched
+        found = _lines_column(searched, F.col(key), by_key, in_turns, line, *extra)
+        searched = searched.withColumn("findings", F.concat("findings", F.ifnull(found, F.array())))
+    return searched
 
-def model_column[M](
+
+def _lines_column(
     vectors: DataFrame,
     key: Column,
-    models: Mapping[str, M],
-    apply: Callable[..., pa.Array],
-    result: DataType,
+    models: Mapping[str, Any],
+    apply: Callable[..., Iterable[list[np.ndarray]]],
+    line: StructType,
     *extra: Column,
 ) -> Column:
-    """The column ``apply(rows, models[key], *extra)`` over ``features``; null without a model."""
-    shared = Shared(vectors.sparkSession, dict(models))
-    result_type = to_arrow_type(result)
+    """Per vector, an array with a ``line`` per item of ``apply(rows, models[key], *extra)``."""
+    shared, line_type = Shared(vectors.sparkSession, dict(models)), to_arrow_type(line)
 
-    @F.arrow_udf(result)
+    @F.arrow_udf(ArrayType(line))
     def apply_model(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         by_key = shared.load()
         for keys, features, *others in batches:
-            pieces, source = [pa.nulls(1, result_type)], np.zeros(len(keys), np.intp)
-            filled = 1
-            for name in keys.unique().to_pylist():
-                if name in by_key:
-                    chosen = pc.indices_nonzero(pc.equal(keys, name)).to_numpy()
-                    rows = SparseRows.from_arrow(features.take(chosen))
-                    more = (other.take(chosen).to_numpy(zero_copy_only=False) for other in others)
-                    pieces.append(apply(rows, by_key[name], *more).cast(result_type))
-                    source[chosen] = filled + np.arange(len(chosen))
-                    filled += len(chosen)
+            pieces, source = [pa.nulls(1, pa.list_(line_type))], np.zeros(len(keys), np.intp)
+            for name in by_key.keys() & keys.unique().to_pylist():
+                chosen = pc.indices_nonzero(pc.equal(keys, name)).to_numpy()
+                rows = SparseRows.from_arrow(features.take(chosen))
+                more = (other.take(chosen).to_numpy(zero_copy_only=False) for other in others)
+                source[chosen] = sum(map(len, pieces)) + np.arange(len(chosen))
+                pieces.append(_as_lists(list(apply(rows, by_key[name], *more)), line_type))
             yield pa.concat_arrays(pieces).take(source)
 
     # Marked so that a filter on the result is not pushed down into a second evaluation.
     return apply_model.asNondeterministic()(key, vector_fields(vectors), *extra)
 
 
+def _as_lists(items: list[list[np.ndarray]], line_type: pa.StructType) -> pa.ListArray:
+    """Turn items of columns, each with a value per vector, into a list of lines per vector."""
+
+    def to_arrow(values: np.ndarray, field: pa.Field) -> pa.Array:
+        return pa.array(values if values.ndim == 1 else list(values), field.type)
+
+    fields, vectors = list(line_type), len(items[0][0])
+    lines = [pa.StructArray.from_arrays(map(to_arrow, i, fields), fields=fields) for i in items]
+    by_vector = np.arange(len(items) * vectors).reshape(len(items), vectors).T.ravel()
+    offsets = np.arange(vectors + 1, dtype=np.int32) * len(items)
+    return pa.ListArray.from_arrays(offsets, pa.concat_arrays(lines).take(by_vector))
+
+
 def number_by_first_entry(assigned: DataFrame, *by: str) -> DataFrame:
     """Renumber ``cluster`` from 0 in the order of each cluster's smallest entry, within ``by``.
 

@@ -4,16 +4,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from strandwise.execution import collect_in_waves, materialize
 from strandwise.functions.sparse import CELL_BYTES, SparseRows
-from strandwise.operators.assign import model_column
-from strandwise.operators.blocks import ONLY_SET
+from strandwise.operators.assign import search_in_waves
+from strandwise.operators.blocks import as_one_set
 from strandwise.operators.cluster_sums import cluster_sums
 
 COSINE_DECIMALS = 9
-_FAMILIES_AT_ONCE = 256
+_FINDING = "shortfall double, family_id bigint, similarity double"
 
 
 def suggest_families(vectors: DataFrame, labels: DataFrame) -> DataFrame:
@@ -22,30 +21,19 @@ def suggest_families(vectors: DataFrame, labels: DataFrame) -> DataFrame:
     A family's centre is the mean of its members at unit length. Cosines are compared at nine
     decimals, and ties go to the lower family. Without a positive cosine there is no suggestion.
     """
-    marked = vectors.select("entry", "features").join(labels, "entry", "left")
-    known = marked.where(F.isnotnull("family_id"))
-    centres = materialize(cluster_sums(known, ["family_id"], unit=True))
-    layout = StructType.fromDDL("shortfall double, family_id bigint, similarity double")
-
-    unknown = marked.where(F.isnull("family_id")).withColumn("best", F.lit(None).cast(layout))
+    marked = as_one_set(vectors.select("entry", "features")).join(labels, "entry", "left")
+    known, unknown = marked.where(F.isnotnull("family_id")), marked.where(F.isnull("family_id"))
+    centres = materialize(cluster_sums(known, ["in_file", "family_id"], unit=True))
     waves = collect_in_waves(centres, ["family_id"], F.size("features.values") * CELL_BYTES)
-    for number, wave in enumerate(waves):
-        unknown = materialize(unknown) if number else unknown
-        families = {ONLY_SET: wave.sort_by("family_id")}
-        nearest = model_column(unknown, F.lit(ONLY_SET), families, _most_similar, layout)
-        unknown = unknown.withColumn("best", F.least("best", nearest))
-    suggestion = F.when(F.col("best.similarity") > 0, F.col("best"))
-    return unknown.select("entry", *(suggestion[name].alias(name) for name in layout.names[1:]))
-
-
-def _most_similar(rows: SparseRows, families: pa.Table) -> pa.Array:
-    best, family = np.full(len(rows), -np.inf), np.zeros(len(rows), np.int64)
-    for first in range(0, len(families), _FAMILIES_AT_ONCE):
-        some = families.slice(first, _FAMILIES_AT_ONCE)
-        cosines = rows.unit.dots(SparseRows.from_arrow(some["features"]).unit)
-        choice = cosines.round(COSINE_DECIMALS).argmax(axis=1)
-        top = cosines[np.arange(len(rows)), choice]
-        better = top.round(COSINE_DECIMALS) > best.round(COSINE_DECIMALS)
-        best[better], family[better] = top[better], some["family_id"].to_numpy()[choice[better]]
-    columns = [1 - best.round(COSINE_DECIMALS), family, best]
-    return pa.StructArray.from_arrays(columns, ["shortfall", "family_id", "similarity"])
+    best = F.array_min("findings")
+    suggestion = F.when(best["similarity"] > 0, best)
+    return search_in_waves(unknown, "in_file", waves, _most_similar, _FINDING).select(
+        "entry", *(suggestion[name].alias(name) for name in ("family_id", "similarity"))
+    )
+
+
+def _most_similar(rows: SparseRows, families: pa.Table) -> list[np.ndarray]:
+    cosines = rows.unit.dots(SparseRows.from_arrow(families["features"]).unit)
+    shortfalls = 1 - cosines.round(COSINE_DECIMALS)
+    best = np.arange(len(rows)), shortfalls.argmin(axis=1)
+    return [shortfalls[best], families["family_id"].to_numpy()[best[1]], cosines[best]]

@@ -6,7 +6,7 @@ from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.sql import functions as F
 from pytest import approx
 
-from strandwise.operators import silhouette
+from strandwise.operators import assign, silhouette
 from strandwise.operators.agreement import family_agreement, pairwise_agreement
 from strandwise.operators.cluster_sums import cluster_sums
 from strandwise.operators.families import suggest_families
@@ -57,7 +57,7 @@ def test_mean_silhouette_equals_that_of_mllib(spark, measure):
 def test_each_silhouette_equals_its_definition(spark, request, monkeypatch, in_waves):
     if in_waves:
         request.getfixturevalue("no_room_to_broadcast")
-    monkeypatch.setattr(silhouette, "_COLUMNS_AT_ONCE", 3)
+    monkeypatch.setattr(assign, "_CANDIDATES_AT_ONCE", 3)
     points, labels = blobs([20, 15, 1, 10], spread=4)
     pairs = brute.gaps(points, points, "euclidean")
     to_others = pairs @ np.eye(4)[labels] / np.bincount(labels) + 1e9 * np.eye(4)[labels]
