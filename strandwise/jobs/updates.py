@@ -97,7 +97,7 @@ class ShingleCounts:
 
     def vocabulary(self, max_size: int = VOCABULARY_SIZE) -> DataFrame:
         """The vocabulary that a fit on the current collection would give."""
-        return rank_terms(self.read(), max_size).select("term", "term_index", "term_count")
+        return rank_terms(self.read(), max_size)
 
     def update(self, changes: DataFrame) -> None:
         """Add the shingles of each entry's new sequence, and take off those of its old one."""

@@ -1,11 +1,11 @@
 """Feature sets cached as blocks of vectors, for fits that read them many times.
 
-One pass over the blocks serves any number of models: every task adds up its blocks for each model,
-and Spark merges the partial sums. A sweep over k therefore costs the scans of a single fit.
+One pass over the blocks serves as many models as fit the broadcast budget: every task adds up its
+blocks for each model, and Spark merges the partial sums.
 """
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Collection, Hashable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, groupby
@@ -18,7 +18,6 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, DoubleType, LongType, StringType, StructType
 
 from strandwise.errors import WidthError
@@ -33,10 +32,12 @@ from strandwise.operators.partials import (
     add_partials,
     map_payloads,
     merge_by_key,
+    payload_batches,
     payload_rows,
 )
 
 ONLY_SET = "features"
+BLOCK_CELLS = 1 << 22
 MIN_TASK_CELLS = 1 << 13
 MAX_TASK_CELLS = 1 << 28
 
@@ -138,7 +139,11 @@ class VectorBlocks:
             .repartitionById(max(1, sum(counts)), place)
             .sortWithinPartitions("entry", F.hash("features"))
         )
-        return cls(placed.drop("entry").mapInArrow(_pack_batches, _BLOCK_SCHEMA), widths)
+
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return payload_batches(_in_blocks(_split_by_set(batches), widths), _BLOCK_SCHEMA)
+
+        return cls(placed.drop("entry").mapInArrow(pack, _BLOCK_SCHEMA), widths)
 
     def __enter__(self) -> Self:
         return self
@@ -213,13 +218,16 @@ class VectorBlocks:
         """New sets made of the named rows that ``step(block, model)`` gives, without a shuffle."""
         shared = self._share(requests)
 
-        def convert(blocks: Iterator[tuple]) -> Iterator[tuple]:
+        def convert(blocks: Iterator[tuple]) -> Iterator[tuple[str, SparseRows]]:
             for in_file, payload in blocks:
                 rows = Partial.unpack(payload).rows
                 for model in shared[in_file].load().values():
-                    yield from (_block(name, new) for name, new in step(rows, model) if len(new))
+                    yield from ((name, new) for name, new in step(rows, model) if len(new))
 
-        return VectorBlocks(map_payloads(self._blocks_of(shared), convert, _BLOCK_SCHEMA), widths)
+        derived = map_payloads(
+            self._blocks_of(shared), lambda old: _in_blocks(convert(old), widths), _BLOCK_SCHEMA
+        )
+        return VectorBlocks(derived, widths)
 
     def _blocks_of(self, in_files: Collection[str]) -> DataFrame:
         if len(in_files) == len(self.sets):
@@ -235,15 +243,29 @@ class VectorBlocks:
         return {in_file: Shared(self.spark, numbered) for in_file, numbered in models.items()}
 
 
-def _block(in_file: str, rows: SparseRows) -> tuple:
-    payload = Partial(np.empty(0), rows).pack()
-    return in_file, len(rows), len(rows.values), rows.squares.sum(), payload
-
-
-def _pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    layout = to_arrow_schema(_BLOCK_SCHEMA)
+def _split_by_set(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, SparseRows]]:
     for batch in batches:
         for in_file in batch["in_file"].unique():
             vectors = batch["features"].filter(pc.equal(batch["in_file"], in_file))
-            block = _block(in_file.as_py(), SparseRows.from_arrow(vectors))
-            yield pa.record_batch([[value] for value in block], layout)
+            yield in_file.as_py(), SparseRows.from_arrow(vectors)
+
+
+def _in_blocks(
+    pieces: Iterable[tuple[str, SparseRows]], widths: Mapping[str, int]
+) -> Iterator[tuple]:
+    """Join the pieces of each set into blocks that are large compared with the set's width."""
+    waiting, cells = defaultdict(list), Counter()
+
+    def block_of(in_file: str) -> tuple:
+        rows = SparseRows.stack(waiting.pop(in_file))
+        payload = Partial(np.empty(0), rows).pack()
+        return in_file, len(rows), cells.pop(in_file), rows.squares.sum(), payload
+
+    for in_file, rows in pieces:
+        waiting[in_file].append(rows)
+        cells[in_file] += len(rows.values)
+        if cells[in_file] >= min(16 * widths[in_file], BLOCK_CELLS):
+            yield block_of(in_file)
+        elif cells.total() >= 4 * BLOCK_CELLS:
+            yield block_of(max(cells, key=cells.get))
+    yield from map(block_of, list(waiting))

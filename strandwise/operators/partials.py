@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, IntegerType, StringType, StructType
 
+from strandwise.execution import in_batches
 from strandwise.functions.sparse import NO_ROWS, SparseRows
 
 PARTIAL_SCHEMA = (
@@ -57,29 +58,22 @@ def add_partials(partials: Sequence[Partial]) -> Partial:
 def map_payloads(
     frame: DataFrame, transform: Callable[[Iterator[tuple]], Iterable[tuple]], schema: StructType
 ) -> DataFrame:
-    """Map each partition of a table whose rows are few and large, as a stream of tuples.
-
-    The last column of the output is the binary payload; its size decides where batches end.
-    """
-    layout = to_arrow_schema(schema)
-
-    def to_batch(rows: list[tuple]) -> pa.RecordBatch:
-        return pa.record_batch([list(column) for column in zip(*rows, strict=True)], layout)
+    """Map each partition of a table whose rows are few and large, as a stream of tuples."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ready, size = [], 0
-        for row in transform(row for batch in batches for row in payload_rows(batch)):
-            ready.append(row)
-            size += len(row[-1])
-            if size > _BYTES_AT_ONCE:
-                yield to_batch(ready)
-                ready, size = [], 0
-        if ready:
-            yield to_batch(ready)
+        rows = (row for batch in batches for row in payload_rows(batch))
+        return payload_batches(transform(rows), schema)
 
     return frame.mapInArrow(run, schema)
 
 
+def payload_batches(rows: Iterable[tuple], schema: StructType) -> Iterator[pa.RecordBatch]:
+    """Arrow batches of a moderate size, from rows whose last value is a binary payload."""
+    layout = to_arrow_schema(schema)
+    for batch in in_batches(rows, lambda row: len(row[-1]), _BYTES_AT_ONCE):
+        yield pa.record_batch([list(column) for column in zip(*batch, strict=True)], layout)
+
+
 def payload_rows(table: pa.Table | pa.RecordBatch) -> Iterator[tuple]:
     """The rows of an Arrow table, with binary values as views instead of copies."""
     columns = [

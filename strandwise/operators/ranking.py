@@ -5,7 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strandwise.execution import materialize
+from strandwise.execution import materialize, shuffle_partitions
+
+MERGED_LISTS = 16
+_ROW_BITS = (1 << 33) - 1
 
 
 def number_within(by: Sequence[str], *order: Column | str) -> Column:
@@ -23,6 +26,21 @@ def first_rows(
     return rows.withColumn(name, number_within(by, *order)).where(F.col(name) <= count)
 
 
+def top_rows(rows: DataFrame, order: Sequence[Column], count: int) -> DataFrame:
+    """The first ``count`` rows of a shuffled table, for a ``count`` that may be large.
+
+    A plain limit sends the best rows of every partition to one task, which can be all rows. Here
+    the partitions' lists are first merged in a tree, ``MERGED_LISTS`` at a time.
+    """
+    partitions = shuffle_partitions(rows.sparkSession)
+    place_in_partition = F.monotonically_increasing_id().bitwiseAND(_ROW_BITS)
+    while partitions > MERGED_LISTS:
+        partitions = max(MERGED_LISTS, partitions // MERGED_LISTS)
+        placed = rows.sortWithinPartitions(*order).withColumn("_place", place_in_partition)
+        rows = placed.where(F.col("_place") < count).drop("_place").repartition(partitions)
+    return rows.orderBy(*order).limit(count)
+
+
 def rank_all(rows: DataFrame, by: str, sort_key: Column, name: str) -> DataFrame:
     """Add ``name``: 1 plus the rows of the same group with a smaller ``sort_key``.
 

@@ -14,8 +14,10 @@ from strandwise.errors import SettingError
 from strandwise.execution import materialize, shuffle_partitions
 from strandwise.functions.numbers import total
 from strandwise.functions.text import explode_shingles
+from strandwise.operators.ranking import number_within, top_rows
 from strandwise.plans.grids import VOCABULARY_SIZE
 
+_CODE_POINTS = 1 << 21
 _RARE_COUNT = 32
 _TIERS_PER_DOUBLING = 64
 _SKETCH_BITS = 14
@@ -29,21 +31,17 @@ def count_shingles(sequences: DataFrame, n: int, by: Sequence[str] = ()) -> Data
 
 
 def rank_terms(counts: DataFrame, max_size: int = VOCABULARY_SIZE) -> DataFrame:
-    """The ``max_size`` most frequent terms, numbered from 0 in ``term_index``.
-
-    Every task keeps its own best terms, and only the overall best are numbered.
-    """
+    """The ``max_size`` most frequent terms, numbered from 0 in ``term_index``."""
     if max_size < 1:
         raise SettingError(f"a vocabulary holds at least one term, not {max_size}")
     order = [F.desc("term_count"), F.asc("term")]
-    best = counts.orderBy(*order).limit(max_size)
-    return best.withColumn("term_index", F.row_number().over(Window.orderBy(*order)) - 1)
+    index = (number_within([], *order) - 1).alias("term_index")
+    return top_rows(counts, order, max_size).select("term", index, "term_count")
 
 
 def fit_vocabulary(sequences: DataFrame, n: int, max_size: int = VOCABULARY_SIZE) -> DataFrame:
     """The vocabulary of ``sequences``: ``term``, ``term_index`` and ``term_count``."""
-    ranked = rank_terms(count_shingles(sequences, n), max_size)
-    return ranked.select("term", "term_index", "term_count")
+    return rank_terms(count_shingles(sequences, n), max_size)
 
 
 def rank_terms_by_group(counts: DataFrame, by: str, max_size: int | None) -> DataFrame:
@@ -56,7 +54,7 @@ def rank_terms_by_group(counts: DataFrame, by: str, max_size: int | None) -> Dat
     count = F.col("term_count")
     band = F.floor(F.log2(count) * _TIERS_PER_DOUBLING)
     initial = F.when(count < _RARE_COUNT, F.ascii("term")).otherwise(0)
-    tiered = counts.withColumn("tier", initial - band * (1 << 21))
+    tiered = counts.withColumn("tier", initial - band * _CODE_POINTS)
     group = Window.partitionBy(by)
     cap = F.lit(max_size).cast("bigint")
     tiers = (
@@ -70,7 +68,7 @@ def rank_terms_by_group(counts: DataFrame, by: str, max_size: int | None) -> Dat
         )
         .where(F.col("ahead") < F.col("width"))
     )
-    place = F.row_number().over(Window.partitionBy(by, "tier").orderBy(count.desc(), "term"))
+    place = number_within([by, "tier"], count.desc(), "term")
     ranked = tiered.join(tiers, [by, "tier"]).withColumn("index", F.col("ahead") + place - 1)
     return ranked.where(F.col("index") < F.col("width")).select(
         *counts.columns, F.col("index").cast("int").alias("term_index"), "width"

@@ -14,7 +14,7 @@ from strandwise.functions.settings import base_name
 
 # The header names of the id, the name and the sequence in an export, by their names in our tables.
 EXPORT_COLUMNS = {"entry": "Entry", "entry_name": "Entry name", "sequence": "Sequence"}
-LINES_PER_PART = 250_000
+LINES_PER_PART = 100_000
 
 
 def read_sequences(

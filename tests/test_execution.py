@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from strandwise import execution
 from strandwise.errors import SettingError, WidthError
+from strandwise.operators.vocabulary import count_shingles
 from strandwise.queries import experiments, features, saved_models
 from strandwise.queries.inputs import saved_vectorizer
 from strandwise.sources.tables import read_table
@@ -72,9 +73,9 @@ def test_python_runs_once_per_row_and_in_batches(spark, tiny_tables, query):
 
 
 def test_counting_stays_in_the_jvm_and_reads_one_column(spark, tiny_tables):
-    plan = plan_of(features.vocabulary_drift(spark, tiny_tables))
+    plan = plan_of(count_shingles(read_table(spark, tiny_tables, "proteins"), 5))
     assert "Python" not in plan and "ReadSchema: struct<sequence:string>" in plan
-    assert "partial_count" in plan and "TakeOrderedAndProject" in plan
+    assert plan.count("Exchange") == 1 and "partial_count" in plan
 
 
 @pytest.mark.parametrize(

@@ -60,6 +60,19 @@ def test_a_large_export_is_written_as_headed_parts_in_order(spark, tmp_path):
     assert rows_of(names) == [("big.tab.gz", len(LONG) - 1 - 9)]
 
 
+def test_a_running_watcher_picks_up_files_as_they_appear(spark, tmp_path):
+    inbox, output = tmp_path / "inbox", f"{tmp_path}/output"
+    inbox.mkdir()
+    watcher = ingest_exports(spark, str(inbox), output, every="100 milliseconds")
+    try:
+        (tmp_path / "download").write_text(f"{HEADER}\nP1\tONE\tACD\n")
+        (tmp_path / "download").rename(inbox / "new.tab")
+        watcher.processAllAvailable()
+    finally:
+        watcher.stop()
+    assert rows_of(ingest_report(spark, output)) == [("new.tab", 1, 0, 0, 3)]
+
+
 def test_files_are_loaded_once_even_if_a_batch_is_replayed(spark, tmp_path):
     inbox, output = tmp_path / "inbox", tmp_path / "output"
     inbox.mkdir()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from strandwise.errors import LayoutError, SettingError
 from strandwise.execution import small_frame
 from strandwise.jobs.summary import summarize_results
-from strandwise.operators.ranking import rank_all
+from strandwise.operators.ranking import rank_all, top_rows
 from strandwise.operators.trial_analysis import choose_k, filter_results
 from strandwise.sources.results import (
     OLD_NAMES,
@@ -82,6 +82,15 @@ def test_export_is_in_rank_order_and_reads_back_the_same(spark, awkward_tables,
         summarize_results(spark, results, export)
 
 
+def test_top_rows_are_exact_when_lists_are_merged_in_a_tree(spark, configure, monkeypatch):
+    configure("spark.sql.shuffle.partitions", 12)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    monkeypatch.setattr("strandwise.operators.ranking.MERGED_LISTS", 2)
+    counts = spark.range(5000).groupBy((F.col("id") * F.col("id") % 997).alias("key")).count()
+    order = [F.desc("count"), F.asc("key")]
+    assert top_rows(counts, order, 15).collect() == counts.orderBy(order).collect()[:15]
+
+
 @pytest.mark.parametrize("slices", [1, 3, 23])
 def test_ranks_are_exact_when_groups_and_ties_span_slices(spark, configure, slices):
     configure("spark.sql.shuffle.partitions", slices)
