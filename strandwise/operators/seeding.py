@@ -59,15 +59,15 @@ def starting_centres(
     for (in_file, lottery), ks in ks_of.items():
         summary = blocks.sets[in_file]
         size = sum(map(summary.bytes_of_sums, ks))
-        requests[in_file, lottery] = Request(in_file, (lottery, set(ks)), size)
+        requests[in_file, lottery] = Request(in_file, (lottery, sorted(set(ks))), size)
 
-    def draw(rows: SparseRows, wanted: tuple[Lottery, set[int]]) -> Partial:
+    def draw(rows: SparseRows, wanted: tuple[Lottery, list[int]]) -> Partial:
         return draw_sample(rows, wanted[0])
 
-    def seed(sample: Partial, wanted: tuple[Lottery, set[int]]) -> Partial:
+    def seed(sample: Partial, wanted: tuple[Lottery, list[int]]) -> Partial:
         lottery, ks = wanted
         starts = list(map(Seeder(best_tickets([sample], lottery.size), lottery).centres, ks))
-        return Partial(np.repeat(list(ks), list(map(len, starts))), SparseRows.stack(starts))
+        return Partial(np.repeat(ks, list(map(len, starts))), SparseRows.stack(starts))
 
     largest = max((lottery.size for lottery in lotteries.values()), default=0)
     seeded = blocks.aggregate(draw, requests, partial(best_tickets, size=largest), seed)

@@ -13,7 +13,8 @@ from strandwise.operators import mixtures, refit
 from strandwise.operators.assign import assign_clusters, assign_to_centres, number_by_first_entry
 from strandwise.operators.bisecting import bisecting_kmeans, peel_tiny_clusters
 from strandwise.operators.cluster_reports import CLUSTER, cluster_costs
-from strandwise.operators.groups import kmeans_by_group, vectorize_by_group, vocabularies_by_group
+from strandwise.operators.group_kmeans import kmeans_by_group
+from strandwise.operators.groups import vectorize_by_group, vocabularies_by_group
 from strandwise.operators.kmeans import kmeans
 from strandwise.operators.scaling import minmax_scale
 from strandwise.operators.vectorize import drop_zero_vectors, featurize

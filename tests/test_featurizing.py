@@ -10,13 +10,14 @@ from hypothesis import strategies as st
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.linalg import DenseVector, SparseVector
+from pyspark.sql import functions as F
 
 from strandwise.errors import EmptyVocabularyError, LayoutError, WidthError
 from strandwise.functions.text import shingles
 from strandwise.jobs import featurize as job
 from strandwise.jobs.end_to_end import cosine_trial
 from strandwise.operators import vectorize
-from strandwise.operators.groups import vectorize_by_group, vocabularies_by_group
+from strandwise.operators.groups import shard_groups, vectorize_by_group, vocabularies_by_group
 from strandwise.operators.scaling import minmax_scale, minmax_scale_cells
 from strandwise.operators.vectorize import TermLookup, Vectorizer, featurize
 from strandwise.operators.vocabulary import fit_vocabulary
@@ -152,7 +153,8 @@ def grouped_sequences(spark):
     return rows, table(spark, "entry string, kind string, sequence string", rows)
 
 
-def test_groups_get_their_own_capped_vocabulary_however_they_are_sharded(spark):
+def test_groups_get_their_own_capped_vocabulary_however_they_are_sharded(spark, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
     rows, sequences = grouped_sequences(spark)
     vocabularies = vocabularies_by_group(sequences, "kind", 3, max_size=30, shard_size=500)
     vectors = vectorize_by_group(sequences, vocabularies, "kind", 3, shard_size=500)
@@ -164,6 +166,13 @@ def test_groups_get_their_own_capped_vocabulary_however_they_are_sharded(spark):
         assert list(features[entry].toArray()) == [brute.shingle_counts(text, 3)[t] for t in terms]
 
 
+def test_lanes_do_not_multiply_with_the_shards(spark):
+    sharded, groups = shard_groups(grouped_sequences(spark)[1], "kind", F.lit(10**6), 100)
+    large = groups.where("kind = 'large'").first()
+    assert large._shards > 400_000 and 1 < large._lanes <= 16
+    assert sharded.where("kind = 'large'").select("_lane").distinct().count() > 8
+
+
 def test_one_group_is_read_from_its_own_folder(spark, tmp_path):
     job.featurize_groups(grouped_sequences(spark)[1], "kind", 3, str(tmp_path))
     assert len(list(tmp_path.glob("vectors/group=*"))) == 4

@@ -21,7 +21,7 @@ from strandwise.operators.assign import (
 )
 from strandwise.operators.bisecting import bisecting_kmeans, peel_tiny_clusters
 from strandwise.operators.blocks import VectorBlocks
-from strandwise.operators.groups import kmeans_by_group
+from strandwise.operators.group_kmeans import kmeans_by_group
 from strandwise.operators.kmeans import Schedule, improve_centres, kmeans
 from strandwise.operators.mixtures import gaussian_mixture
 from strandwise.operators.projection import principal_components, project
@@ -154,7 +154,8 @@ def test_peeling_stops_when_the_rest_is_equal_or_passes_run_out(spark):
     assert set(column(peel_tiny_clusters(vectors, max_passes=1), "cluster")) == {0, 1}
 
 
-def test_groups_get_the_same_clusters_alone_together_and_in_shards(spark):
+def test_groups_get_the_same_clusters_alone_together_and_in_shards(spark, monkeypatch):
+    monkeypatch.setattr("strandwise.operators.groups.LANES_PER_PARTITION", 1)
     group = F.when(F.col("entry") < "e0200", "large").when(F.col("entry") < "e0202", "pair")
     vectors, short = vectors_of(spark, CLOUD).withColumn("kind", group), Schedule(max_iterations=4)
     together = kmeans_by_group(vectors, "kind", 3, schedule=short)
