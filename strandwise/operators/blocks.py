@@ -37,7 +37,7 @@ from strandwise.operators.partials import (
 )
 
 ONLY_SET = "features"
-BLOCK_CELLS = 1 << 22
+BLOCK_CELLS = 1 << 21
 MIN_TASK_CELLS = 1 << 13
 MAX_TASK_CELLS = 1 << 28
 

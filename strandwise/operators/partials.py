@@ -36,12 +36,23 @@ class Partial:
     rows: SparseRows = NO_ROWS
 
     def pack(self) -> bytes:
-        return pickle.dumps((self.stats, *self.rows.arrays), protocol=5)
+        """The exact content as bytes. Counts and positions mostly need only one or two each."""
+        return pickle.dumps((self.stats, *map(_narrowed, self.rows.arrays)), protocol=5)
 
     @classmethod
     def unpack(cls, payload: bytes | pa.Buffer) -> Self:
         stats, *arrays = pickle.loads(payload)
-        return cls(stats, SparseRows(*arrays))
+        return cls(stats, SparseRows(*map(np.asarray, arrays, (np.int64, np.int32, np.float64))))
+
+
+def _narrowed(numbers: np.ndarray) -> np.ndarray:
+    """The same numbers in one or two bytes each, if they are whole and small enough."""
+    if not len(numbers) or numbers[0] % 1 or numbers.min() < 0:
+        return numbers
+    if not (largest := numbers.max()) < 1 << 16:
+        return numbers
+    narrow = numbers.astype(np.min_scalar_type(int(largest)))
+    return narrow if np.array_equal(narrow, numbers) else numbers
 
 
 Merge = Callable[[Sequence[Partial]], Partial]

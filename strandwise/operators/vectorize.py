@@ -20,7 +20,7 @@ from strandwise.functions.vectors import is_zero, sparse_vector, vector_fields
 from strandwise.operators.vocabulary import fit_vocabulary
 from strandwise.plans.grids import VOCABULARY_SIZE
 
-_BYTES_AT_ONCE = 1 << 21
+_BYTES_AT_ONCE = 1 << 20
 
 
 class Vectorizer:

@@ -119,7 +119,9 @@ def write_exports(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER
     large one is written by many tasks. The readers here report the parts under the export's name.
     """
     part = F.floor(F.greatest(F.col("line_no") - 2, F.lit(0)) / lines_per_part)
-    header = F.when(F.col("line_no") == 1, F.col("line")).otherwise("")
+    # Readers skip one byte order mark at the start of a file, so one that is content is doubled.
+    marked = F.regexp_replace("line", "^\ufeff", "$0$0")
+    header = F.when(F.col("line_no") == 1, marked).otherwise("")
     exports = (
         lines.withColumn("line", header)
         .groupBy("file_name")

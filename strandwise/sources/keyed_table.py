@@ -77,7 +77,10 @@ class KeyedTable:
             self._write(self.read_with_deleted(version - 1), version - 1, "snapshot")
         if DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
-        self._write(rows, version, "load" if earlier else "snapshot")
+        if earlier:
+            self._write(rows.hint("rebalance"), version, "load")
+        else:
+            self._write(rows, version, "snapshot")
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         path = f"{self.folder}/{version:012d}-{kind}"

@@ -63,6 +63,7 @@ EXPORTS = {
     "downloads/_résumé*.bz2": ["Entry name\tEntry\tSequence", "X\tR1\tCDECDE", ""],
     "twice.tab": ["Entry\tEntry\tEntry name\tSequence", "A\tB\tC\tD"],
     "lower.tab.gz": ["entry\tEntry name\tSequence", "A\tB\tC", ""],
+    "marked.tab": ["\ufeffEntry\tEntry name\tSequence", "A\tB\tC"],
     "bare.tab": ["Entry\tEntry name\tSequence"],
     "blank header.tab": ["", "Entry\tEntry name\tSequence", "A\tB\tC"],
 }

@@ -16,6 +16,7 @@ from strandwise.functions import sparse as sparse_module
 from strandwise.functions import vectors
 from strandwise.functions.sparse import SparseRows
 from strandwise.functions.text import char_tokens, shingle_count, shingles
+from strandwise.operators.partials import Partial
 from strandwise.plans.grids import FeatureSetting
 from tests.awkward_tables import MALFORMED, SEQUENCES, VECTOR, ZERO
 from tests.building import VECTOR_SCHEMA, compressed, dense, sequences_of, sparse, table
@@ -130,6 +131,15 @@ def test_rows_are_read_from_any_slice_of_mixed_storage(pair):
     assert rows.values.all() and np.array_equal(again.to_dense(points.shape[1]), points[1:])
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.sampled_from([1, 255, 256, 65535, 65536, -1, 0.5, 1e300]), max_size=5))
+def test_packing_is_exact(values):
+    rows = SparseRows.from_dense(np.array([values], float), np.int32([0, 9, 300, 65536, 70000]))
+    again = Partial.unpack(Partial(np.ones(1), rows).pack()).rows
+    for before, after in zip(rows.arrays, again.arrays, strict=True):
+        assert before.dtype == after.dtype and np.array_equal(before, after)
+
+
 def test_many_labels_are_summed_in_pieces(monkeypatch):
     monkeypatch.setattr(sparse_module, "_TABLE_CELLS", 16)
     points = np.random.default_rng(0).integers(0, 3, (30, 9)).astype(float)
