@@ -117,10 +117,12 @@ class Shared[T]:
         self._broadcast = spark.sparkContext.broadcast((outline, arrays))
 
     def load(self) -> T:
+        """The value, inside a task. Its arrays are views of the broadcast, not copies."""
         outline, arrays = self._broadcast.value
         return pickle.loads(outline, buffers=arrays)
 
     def release(self) -> None:
+        """Free the value everywhere, once no job can need it again."""
         self._broadcast.destroy()
 
 

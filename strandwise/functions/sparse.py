@@ -89,6 +89,7 @@ class SparseRows:
         return pa.StructArray.from_arrays(fields, fields=list(ARROW_VECTOR))
 
     def to_dense(self, width: int) -> np.ndarray:
+        """The rows as a matrix, zeros included."""
         matrix = np.zeros((len(self), width))
         matrix[self.per_cell(np.arange(len(self))), self.indices] = self.values
         return matrix
@@ -149,6 +150,7 @@ class SparseRows:
         return type(self)(self.offsets, self.indices, self.values / self.per_cell(divisors))
 
     def take(self, rows: Sequence[int] | np.ndarray) -> Self:
+        """The rows with these numbers, in this order."""
         rows = np.asarray(rows, np.intp)
         lengths = self.lengths[rows]
         offsets = _offsets(lengths)

@@ -24,6 +24,7 @@ from strandwise.plans.grids import Trial
 TRIES = 4
 SPARE_DIRECTIONS = 16
 SAMPLE_ITERATIONS = 15
+_NOISY_BITS = 24
 _TINY = 1e-300
 
 
@@ -83,7 +84,9 @@ def draw_sample(rows: SparseRows, lottery: Lottery) -> Partial:
         rows = rows.divided(rows.per_row(np.abs(rows.values), np.maximum))
     elif lottery.mean_square:
         chances += rows.squares / lottery.mean_square
-    cells = scramble(scramble(rows.indices.astype(np.uint64)) ^ rows.values.view(np.uint64))
+    # The last bits of computed values vary with the order of summation, so they are rounded off.
+    bits = (rows.values.view(np.uint64) + (1 << (_NOISY_BITS - 1))) >> _NOISY_BITS
+    cells = scramble(scramble(rows.indices.astype(np.uint64)) ^ bits)
     salt = scramble(np.array([lottery.entropy], np.uint64))
     uniform = ((scramble(rows.per_row(cells) ^ salt) >> 12) + 0.5) / (1 << 52)
     stats = np.column_stack([-np.log(uniform) / chances, chances])
@@ -148,7 +151,8 @@ def _cluster(
     labels = None
     for _ in range(SAMPLE_ITERATIONS):
         gaps = gaps_to(_unit(centres) if distance == COSINE else centres)
-        previous, labels = labels, gaps.argmin(axis=1)
+        # Counts give exact ties, which single precision keeps from being decided by noise.
+        previous, labels = labels, gaps.astype(np.float32).argmin(axis=1)
         if np.array_equal(previous, labels):
             break
         members = (labels == np.unique(labels)[:, None]) * weights

@@ -41,6 +41,7 @@ class FeatureSetting:
         return FEATURE_SET_NAME % (self.n, storage, "binary" if self.binary else "count")
 
     def path(self, folder: str) -> str:
+        """Where the set lies in ``folder``."""
         return f"{folder.rstrip('/')}/{self.name}"
 
 

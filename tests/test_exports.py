@@ -63,6 +63,7 @@ def test_a_large_export_is_written_as_headed_parts_in_order(spark, tmp_path):
 def test_a_running_watcher_picks_up_files_as_they_appear(spark, tmp_path):
     inbox, output = tmp_path / "inbox", f"{tmp_path}/output"
     inbox.mkdir()
+    assert ingest_report(spark, output).isEmpty()
     watcher = ingest_exports(spark, str(inbox), output, every="100 milliseconds")
     try:
         (tmp_path / "download").write_text(f"{HEADER}\nP1\tONE\tACD\n")

@@ -17,11 +17,13 @@ from strandwise.functions.text import shingles
 from strandwise.jobs import featurize as job
 from strandwise.jobs.end_to_end import cosine_trial
 from strandwise.operators import vectorize
+from strandwise.operators.classify import classify_sequences
 from strandwise.operators.groups import shard_groups, vectorize_by_group, vocabularies_by_group
 from strandwise.operators.scaling import minmax_scale, minmax_scale_cells
 from strandwise.operators.vectorize import TermLookup, Vectorizer, featurize
 from strandwise.operators.vocabulary import fit_vocabulary
 from strandwise.plans.grids import FeatureSetting, feature_grid
+from strandwise.queries.inputs import vocabulary_centres
 from strandwise.sources.feature_sets import read_features
 from tests import brute_force as brute
 from tests.awkward_tables import SEQUENCES
@@ -111,6 +113,18 @@ def test_job_refuses_dense_sets_that_are_too_wide_before_writing_any(spark, tmp_
     assert not list(tmp_path.glob("*vectors.parquet"))
 
 
+def test_a_stored_set_is_not_made_dense_beyond_the_limit(spark, tmp_path):
+    with pytest.raises(WidthError, match="not 5"):
+        job.store_dense(vectors_of(spark, np.eye(5)), f"{tmp_path}/dense", max_width=4)
+    assert not list(tmp_path.iterdir())
+
+
+def test_classifying_needs_models_as_wide_as_the_vocabulary(spark, awkward_tables):
+    sequences, centres = sequences_of(spark, TINY), vocabulary_centres(spark, awkward_tables)
+    with pytest.raises(WidthError, match="width 8, the vocabulary 7"):
+        classify_sequences(sequences, Vectorizer.fit(sequences, 3), centres)
+
+
 def test_resuming_keeps_finished_sets_but_not_those_of_older_runs(spark, tmp_path, monkeypatch):
     folder, grid = str(tmp_path), feature_grid([2, 3], [False])
     job.featurize_sequences(sequences_of(spark, ["OLDER"]), folder, grid)

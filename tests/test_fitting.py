@@ -81,6 +81,11 @@ def test_a_fit_is_the_same_for_any_order_and_partitioning(spark):
     assert not np.array_equal(first, kmeans(vectors, 5, "cosine", seed=1).means.to_dense(15))
 
 
+def test_noise_in_the_last_bits_does_not_change_a_fit(spark):
+    clean, noisy = (vectors_of(spark, CLOUD * factor) for factor in (1, 1 - 1e-15))
+    assert labels_of(kmeans(clean, 5), clean) == labels_of(kmeans(noisy, 5), noisy)
+
+
 def test_many_blocks_merged_in_a_tree_give_the_same_fit(spark, configure, monkeypatch):
     vectors, schedule = vectors_of(spark, CLOUD), Schedule(max_iterations=3)
     expected = kmeans(vectors, 5, schedule=schedule).means.to_dense(15)
