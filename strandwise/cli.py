@@ -11,13 +11,12 @@ from strandwise.errors import StrandwiseError
 from strandwise.functions.settings import BISECTING, DISTANCES, KMEANS, MODELS
 from strandwise.jobs.end_to_end import choose_cluster_count
 from strandwise.jobs.experiment import run_experiment
-from strandwise.jobs.featurize import featurize_exports
+from strandwise.jobs.featurize import evenly_read_exports, featurize_exports
 from strandwise.jobs.summary import summarize_results
 from strandwise.operators.mixtures import MAX_MIXTURE_WIDTH
 from strandwise.operators.scaling import MAX_DENSE_WIDTH
 from strandwise.plans import grids
 from strandwise.session import build_session
-from strandwise.sources.exports import read_sequences
 from strandwise.streaming.ingest import ingest_exports, ingest_report
 
 SHOWN_ROWS = 100
@@ -71,7 +70,7 @@ def _summarize(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _choose_k(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run all three stages with cosine k-means on count vectors, and mark the k to choose."""
-    sequences = read_sequences(spark, options.exports)
+    sequences = evenly_read_exports(spark, options.exports)
     scores = choose_cluster_count(sequences, options.output, options.shingles, options.ks)
     return scores.orderBy("n_shingles", "k")
 

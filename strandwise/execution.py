@@ -12,7 +12,7 @@ from contextlib import contextmanager
 from functools import partial
 
 import pyarrow as pa
-from pyspark import cloudpickle, inheritable_thread_target
+from pyspark import StorageLevel, cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -59,12 +59,13 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``frame`` cached for the length of a ``with`` block."""
-    frame.persist()
+    """Keep ``frame`` cached for the length of a ``with`` block. A caller's own cache stays."""
+    is_ours = frame.storageLevel == StorageLevel.NONE
     try:
-        yield frame
+        yield frame.persist() if is_ours else frame
     finally:
-        frame.unpersist()
+        if is_ours:
+            frame.unpersist()
 
 
 def cores(spark: SparkSession) -> int:

@@ -31,6 +31,15 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         execution.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_cache_is_released_unless_it_was_there_before(spark):
+    rows = spark.range(5)
+    with execution.cached(rows):
+        with execution.cached(rows):
+            pass
+        assert rows.storageLevel.useMemory
+    assert not rows.storageLevel.useMemory
+
+
 def test_waves_stay_within_the_budget_and_keep_units_whole(spark, configure, monkeypatch):
     configure(execution.BUDGET_SETTING, 100)
     rows = spark.range(24).withColumn("unit", F.col("id") % 8)

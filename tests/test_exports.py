@@ -4,6 +4,7 @@ import gzip
 
 import pytest
 
+from strandwise.jobs.featurize import evenly_read_exports
 from strandwise.sources.exports import read_sequences, write_exports
 from strandwise.streaming.ingest import ingest_exports, ingest_report
 from tests.building import rows_of, table
@@ -47,6 +48,18 @@ def test_a_file_that_is_cut_into_splits_keeps_its_header_and_line_numbers(spark,
     assert sorted(row.line_no for row in rejected) == list(range(97, 900, 97))
 
 
+@pytest.mark.usefixtures("small_splits")
+def test_exports_are_shuffled_only_if_they_do_not_split(spark, tmp_path):
+    def is_shuffled() -> bool:
+        plan = evenly_read_exports(spark, str(tmp_path))._jdf.queryExecution().optimizedPlan()
+        return "Repartition" in plan.toString()
+
+    (tmp_path / "long.tab").write_text("\n".join(LONG))
+    assert not is_shuffled()
+    (tmp_path / "long.tab.gz").write_bytes(gzip.compress("\n".join(LONG).encode()))
+    assert is_shuffled()
+
+
 def test_a_large_export_is_written_as_headed_parts_in_order(spark, tmp_path):
     rows = [("big.tab.gz", number, line) for number, line in enumerate(LONG, 1)]
     lines = table(spark, "file_name string, line_no bigint, line string", rows).repartition(5)

@@ -189,7 +189,7 @@ def test_lanes_do_not_multiply_with_the_shards(spark):
 
 def test_one_group_is_read_from_its_own_folder(spark, tmp_path):
     job.featurize_groups(grouped_sequences(spark)[1], "kind", 3, str(tmp_path))
-    assert len(list(tmp_path.glob("vectors/group=*"))) == 4
+    assert len(list(tmp_path.glob("vectors/group_digest=*"))) == 4
     for group, entries in ((None, ["s40", "s41"]), ("", ["s42"]), ("empty", [])):
         terms = job.read_groups(spark, f"{tmp_path}/vocabularies", group)
         vectors = job.read_groups(spark, f"{tmp_path}/vectors", group)
