@@ -25,6 +25,7 @@ TRIES = 4
 SPARE_DIRECTIONS = 16
 SAMPLE_ITERATIONS = 15
 _NOISY_BITS = 24
+_SHORTEST_DIRECTION = 1e-4
 _TINY = 1e-300
 
 
@@ -180,4 +181,5 @@ def _far_apart(
 
 
 def _unit(points: np.ndarray) -> np.ndarray:
-    return points / np.linalg.norm(points, axis=1, keepdims=True).clip(_TINY)
+    """Directions of unit vectors' coordinates. Those that are mere noise stay at the origin."""
+    return points / np.linalg.norm(points, axis=1, keepdims=True).clip(_SHORTEST_DIRECTION)

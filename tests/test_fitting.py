@@ -25,6 +25,7 @@ from strandwise.operators.group_kmeans import kmeans_by_group
 from strandwise.operators.kmeans import Schedule, improve_centres, kmeans
 from strandwise.operators.mixtures import gaussian_mixture
 from strandwise.operators.projection import principal_components, project
+from strandwise.operators.seeding import Lottery, Seeder, draw_sample
 from strandwise.operators.wide_mixtures import wide_mixture_trials
 from strandwise.sources.saved_models import load_projections, models_table
 from tests import brute_force as brute
@@ -86,6 +87,19 @@ def test_noise_in_the_last_bits_does_not_change_a_fit(spark):
     assert labels_of(kmeans(clean, 5), clean) == labels_of(kmeans(noisy, 5), noisy)
 
 
+@pytest.mark.filterwarnings("error")
+def test_vectors_unlike_all_others_get_the_same_start_despite_noise():
+    points = np.eye(200)
+    points[:160] += 3 * np.kron(np.eye(40, 50), np.ones((4, 4)))
+    points[:160] *= np.random.default_rng(0).uniform(1, 2, (160, 200))
+    lottery = Lottery("cosine", 42, 256)
+    clean, noisy = (
+        Seeder(draw_sample(SparseRows.from_dense(rows), lottery), lottery).centres(3).to_dense(200)
+        for rows in (points, points * np.random.default_rng(1).normal(1, 1e-15, points.shape))
+    )
+    assert clean == approx(noisy)
+
+
 def test_many_blocks_merged_in_a_tree_give_the_same_fit(spark, configure, monkeypatch):
     vectors, schedule = vectors_of(spark, CLOUD), Schedule(max_iterations=3)
     expected = kmeans(vectors, 5, schedule=schedule).means.to_dense(15)
