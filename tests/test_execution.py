@@ -1,6 +1,7 @@
 """Plans and safeguards that matter on a large cluster."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -31,6 +32,16 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         execution.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_local_session_without_a_shared_folder_gets_one_of_its_own():
+    chosen = [None]
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
+    )
+    session = SimpleNamespace(sparkContext=context, conf={})
+    assert execution.shared_folder(session) == execution.shared_folder(session)
+    assert Path(chosen[-1]).is_dir()
+
+
 def test_a_cache_is_released_unless_it_was_there_before(spark):
     rows = spark.range(5)
     with execution.cached(rows):
