@@ -41,7 +41,7 @@ def exact_duplicates(
     contents = documents.select("doc_id", text.cast("binary").alias("content"))
     runs = stored(_sorted_runs(_in_ranges(contents), ordinal))
 
-    choice = F.struct(ordinal.isNull(), ordinal, F.col("range").alias("home"), "doc_id")
+    choice = F.struct(ordinal.isNull(), ordinal.alias("ordinal"), "range", "doc_id")
     leaders = runs.where(F.col("on_edge") & F.col("leads"))
     group = Window.partitionBy("content")
     united = leaders.select(
@@ -55,7 +55,7 @@ def exact_duplicates(
         "doc_id",
         F.col("best.doc_id").alias("keep_id"),
         F.col("total").alias("group_size"),
-        (F.col("leads") & (F.col("range") == F.col("best.home"))).alias("kept"),
+        (F.col("leads") & (F.col("range") == F.col("best.range"))).alias("kept"),
         "text_sha256",
     )
     inside = runs.where(~F.col("on_edge")).withColumnRenamed("leads", "kept")
