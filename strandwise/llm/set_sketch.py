@@ -73,7 +73,8 @@ class JointEstimate:
         return sum(count * np.log(np.maximum(chance, 1e-300)) for count, chance in outcomes)
 
     def may_reach(self, threshold: float, miss_rate: float) -> np.ndarray:
-        """False where a likelihood ratio of under ``miss_rate`` rules out ``threshold``."""
+        """False where the sizes, or a likelihood ratio under ``miss_rate``, rule that out."""
         best = self.likeliest()
         ratio = self.log_likelihood(np.maximum(best, threshold)) - self.log_likelihood(best)
-        return ratio >= np.log(miss_rate)
+        possible = np.minimum(self.u / self.v, self.v / self.u) > threshold - 1e-9
+        return possible & (ratio >= np.log(miss_rate))
