@@ -39,12 +39,17 @@ def with_fingerprints(
     return documents.withColumn(output_col, sign(text_or_empty(text_col)))
 
 
-def likeness(first: str, second: str) -> Column:
+def likeness(first: Column | str, second: Column | str) -> Column:
     """The share of samples in which two fingerprint columns agree."""
-    places = F.sequence(F.lit(1), F.length(first), F.lit(SAMPLE_BYTES))
-    size = F.lit(SAMPLE_BYTES)
-    equal = F.filter(places, lambda at: F.substr(first, at, size) == F.substr(second, at, size))
-    return F.size(equal) * SAMPLE_BYTES / F.length(first)
+
+    def agreement(a: Column, b: Column) -> Column:
+        size = F.lit(SAMPLE_BYTES)
+        places = F.sequence(F.lit(1), F.length(a), size)
+        equal = F.filter(places, lambda at: F.substr(a, at, size) == F.substr(b, at, size))
+        return F.size(equal) * size / F.length(a)
+
+    # Inside a lambda, a column's name would mean an alias of that name in the same select.
+    return F.zip_with(F.array(first), F.array(second), agreement)[0]
 
 
 @dataclass

@@ -31,7 +31,7 @@ def test_likeness_follows_word_counts(spark):
     ]
     frame = spark.createDataFrame([tuple(map(" ".join, pair)) for pair in pairs], ["a", "b"])
     frame = with_fingerprints(with_fingerprints(frame, "a", "x", 1024), "b", "y", 1024)
-    for a, b, found in frame.select("a", "b", likeness("x", "y")).collect():
+    for a, b, found in frame.select(F.col("a").alias("x"), "b", likeness("x", "y")).collect():
         a, b = Counter(a.split()), Counter(b.split())
         assert found == pytest.approx((a & b).total() / (a | b).total(), abs=0.05)
 
