@@ -1,6 +1,6 @@
 """Errors that say what is wrong with the input or the settings of a job."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 
 class StrandwiseError(ValueError):
@@ -31,3 +31,13 @@ def require_known(what: str, name: str, known: Sequence[str]) -> None:
     """Reject a ``name`` that is not exactly one of ``known``."""
     if name not in known:
         raise SettingError(f"unknown {what} {name!r}; choose from {', '.join(known)}")
+
+
+def require_same(earlier: Mapping, now: Mapping, folder: str) -> None:
+    """Refuse to continue the run in ``folder`` under other settings than it began with."""
+    for name, value in now.items():
+        if earlier.get(name) != value:
+            raise SettingError(
+                f"the run in {folder} began with {name} {earlier.get(name)}, not {value}; "
+                "start a new run instead"
+            )

@@ -5,8 +5,9 @@ import operator
 import pickle
 import shutil
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import partial
@@ -18,11 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from strandwise.errors import SettingError, WidthError
+from strandwise.errors import SettingError
 
 BUDGET_SETTING = "spark.strandwise.broadcastBytes"
 DEFAULT_BUDGET = 256 << 20
-MAX_MODEL_BYTES = 900 << 20
+BUDGETS_IN_FLIGHT = 8
 JOIN_SALTS = 32
 
 
@@ -39,7 +40,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def _single_machine_folder(master: str) -> str:
-    if not master.startswith("local"):
+    if master.partition("[")[0] != "local":
         raise SettingError("set spark.checkpoint.dir to a folder that all executors share")
     folder = tempfile.mkdtemp(prefix="strandwise-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
@@ -68,6 +69,19 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
             frame.unpersist()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a ``with`` block, give those settings that the user has not set."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def cores(spark: SparkSession) -> int:
     """The number of tasks that the cluster runs at a time."""
     return spark.sparkContext.defaultParallelism
@@ -103,12 +117,37 @@ def run_concurrently[T, R](
 def broadcast_budget(spark: SparkSession) -> int:
     """The bytes that one broadcast may hold: 256 MiB, less on a small heap, or as configured.
 
-    A sweep has a dozen passes in flight, and the JVM holds several copies of what each one moves.
+    Several passes may be in flight, and the JVM holds several copies of what each one moves.
     """
     heap = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
     return int(spark.conf.get(BUDGET_SETTING, str(min(DEFAULT_BUDGET, heap // 64))))
 
 
+class Traffic:
+    """The bytes that all threads together are sending to tasks or fetching from them."""
+
+    def __init__(self):
+        self.in_flight = 0
+        self._turn, self._room = threading.Lock(), threading.Condition()
+
+    @contextmanager
+    def moving(self, spark: SparkSession, size: int) -> Iterator[None]:
+        """Wait until ``size`` more bytes fit in ``BUDGETS_IN_FLIGHT`` budgets, or go alone."""
+        limit = BUDGETS_IN_FLIGHT * broadcast_budget(spark)
+        with self._turn, self._room:
+            self._room.wait_for(lambda: not self.in_flight or self.in_flight + size <= limit)
+            self.in_flight += size
+        try:
+            yield
+        finally:
+            with self._room:
+                self.in_flight -= size
+                self._room.notify()
+
+
+TRAFFIC = Traffic()
+
+
 class Shared[T]:
     """A broadcast of objects of this package, which a plain broadcast could not unpickle."""
 
@@ -144,7 +183,7 @@ def collect_in_waves(frame: DataFrame, unit: Sequence[str], size: Column) -> Ite
     """Fetch a table of model parameters in pieces that each fit the broadcast budget.
 
     ``size`` gives a row's bytes. Every piece is measured before it is fetched, and comes sorted by
-    ``unit``. Rows of one unit stay together, and may exceed the budget up to ``MAX_MODEL_BYTES``.
+    ``unit``. Rows of one unit stay together, so a unit over the budget comes alone.
     """
     budget = broadcast_budget(frame.sparkSession)
     code = F.xxhash64(*unit)
@@ -158,18 +197,9 @@ def collect_in_waves(frame: DataFrame, unit: Sequence[str], size: Column) -> Ite
             middle = (low + high) // 2
             pending += [piece.where(code > middle), piece.where(code <= middle)]
         else:
-            require_model_fits(total)
             yield piece.toArrow().sort_by([(name, "ascending") for name in unit])
 
 
-def require_model_fits(size: int) -> None:
-    """Refuse a single model of ``size`` bytes if it is too large to send to every task."""
-    if size > MAX_MODEL_BYTES:
-        raise WidthError(
-            f"one model would take {size >> 20} MiB; use fewer clusters or a smaller vocabulary"
-        )
-
-
 def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a table with one row per key, where one key may hold most of ``rows``.
 

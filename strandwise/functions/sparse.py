@@ -1,7 +1,7 @@
 """A batch of vectors as three NumPy arrays, and the products that tasks compute on it."""
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import Self
 
@@ -24,14 +24,18 @@ _TABLE_CELLS = 1 << 23
 
 @dataclass(frozen=True, eq=False)
 class SparseRows:
-    """Row ``r`` has ``values[a:b]`` at ``indices[a:b]``, where ``a, b = offsets[r : r + 2]``."""
+    """Row ``r`` has ``values[a:b]`` at ``indices[a:b]``, where ``a, b = offsets[r : r + 2]``.
+
+    Rows that stand for entries have ``keys``, hashes of those entries, to tell equal ones apart.
+    """
 
     offsets: np.ndarray
     indices: np.ndarray
     values: np.ndarray
+    keys: np.ndarray | None = None
 
     @classmethod
-    def from_arrow(cls, vectors: pa.Array | pa.ChunkedArray) -> Self:
+    def from_arrow(cls, vectors: pa.Array | pa.ChunkedArray, keys: pa.Array | None = None) -> Self:
         """Read well-formed vectors, sparse or dense, leaving out stored zeros."""
         if isinstance(vectors, pa.ChunkedArray):
             vectors = vectors.combine_chunks()
@@ -45,7 +49,8 @@ class SparseRows:
             positions[np.repeat(sparse.to_numpy(zero_copy_only=False), lengths)] = indices
             indices = positions.astype(np.int32)
         kept = np.flatnonzero(values != 0)
-        return cls(np.searchsorted(kept, offsets), indices[kept], values[kept])
+        keys = None if keys is None else keys.to_numpy()
+        return cls(np.searchsorted(kept, offsets), indices[kept], values[kept], keys)
 
     @classmethod
     def from_dense(cls, matrix: np.ndarray, columns: np.ndarray | None = None) -> Self:
@@ -60,10 +65,12 @@ class SparseRows:
     @classmethod
     def stack(cls, parts: Sequence[Self]) -> Self:
         """The rows of all ``parts``, one after another."""
+        keyed = all(part.keys is not None for part in parts)
         return cls(
             _offsets(np.concatenate([part.lengths for part in parts])),
             np.concatenate([part.indices for part in parts]),
             np.concatenate([part.values for part in parts]),
+            np.concatenate([part.keys for part in parts]) if keyed else None,
         )
 
     @classmethod
@@ -98,7 +105,7 @@ class SparseRows:
         return len(self.offsets) - 1
 
     def __reduce__(self):
-        return type(self), self.arrays
+        return type(self), (*self.arrays, self.keys)
 
     @property
     def arrays(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -147,7 +154,7 @@ class SparseRows:
     def divided(self, divisors: np.ndarray) -> Self:
         """Every row divided by its own number, or unchanged where that is 0."""
         divisors = np.where(divisors == 0, 1.0, divisors)
-        return type(self)(self.offsets, self.indices, self.values / self.per_cell(divisors))
+        return replace(self, values=self.values / self.per_cell(divisors))
 
     def take(self, rows: Sequence[int] | np.ndarray) -> Self:
         """The rows with these numbers, in this order."""
@@ -155,7 +162,8 @@ class SparseRows:
         lengths = self.lengths[rows]
         offsets = _offsets(lengths)
         cells = np.arange(offsets[-1]) + np.repeat(self.offsets[rows] - offsets[:-1], lengths)
-        return type(self)(offsets, self.indices.take(cells), self.values.take(cells))
+        keys = None if self.keys is None else self.keys[rows]
+        return type(self)(offsets, self.indices.take(cells), self.values.take(cells), keys)
 
     def sum_by(self, labels: np.ndarray, count: int, divisors: np.ndarray | None = None) -> Self:
         """For each label below ``count``, the sum of its rows, each over its divisor if given."""

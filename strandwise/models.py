@@ -62,7 +62,10 @@ class CentreModel:
 
     def nearest(self, vectors: SparseRows) -> tuple[np.ndarray, np.ndarray]:
         """The number of each vector's nearest centre, and the distance to it."""
-        table = distances(vectors, self.centres, self.distance)
+        return self.nearest_in(distances(vectors, self.centres, self.distance), vectors)
+
+    def nearest_in(self, table: np.ndarray, vectors: SparseRows) -> tuple[np.ndarray, np.ndarray]:
+        """As :meth:`nearest`, given the vectors' distances to all centres."""
         least = table.min(axis=1)
         tied = table <= (least + _tie_slack(vectors, least, self.distance))[:, None]
         return tied.argmax(axis=1), least

@@ -1,7 +1,8 @@
 """Feature sets cached as blocks of vectors, for fits that read them many times.
 
 One pass over the blocks serves as many models as fit the broadcast budget: every task adds up its
-blocks for each model, and Spark merges the partial sums.
+blocks for each model, and Spark merges the partial sums. The sums of a large model travel and are
+merged in slices of its clusters.
 """
 
 import math
@@ -9,7 +10,6 @@ from collections import Counter, defaultdict
 from collections.abc import Callable, Collection, Hashable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, groupby
-from operator import mul
 from typing import Any, Self
 
 import numpy as np
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DoubleType, LongType, StringType, StructType
 
 from strandwise.errors import WidthError
-from strandwise.execution import Shared, broadcast_budget, cores, in_batches, require_model_fits
+from strandwise.execution import TRAFFIC, Shared, broadcast_budget, cores, in_batches
 from strandwise.functions.sparse import CELL_BYTES, SparseRows
 from strandwise.functions.vectors import vector_fields, vector_width
 from strandwise.operators.partials import (
@@ -39,7 +39,8 @@ from strandwise.operators.partials import (
 ONLY_SET = "features"
 BLOCK_CELLS = 1 << 21
 MIN_TASK_CELLS = 1 << 13
-MAX_TASK_CELLS = 1 << 28
+MAX_TASK_CELLS = 1 << 24
+SLICE_BYTES = 32 << 20
 
 _BLOCK_SCHEMA = (
     StructType()
@@ -86,8 +87,9 @@ class VectorBlocks:
     Blocks keep their lineage, so Spark rebuilds those of a lost executor.
     """
 
-    def __init__(self, blocks: DataFrame, widths: Mapping[str, int]):
+    def __init__(self, blocks: DataFrame, widths: Mapping[str, int], needs: Iterable[Shared] = ()):
         self.spark = blocks.sparkSession
+        self._needs = list(needs)
         self._cache = blocks.persist()
         self._blocks = blocks.select("in_file", "payload")
         self._budget = broadcast_budget(self.spark)
@@ -111,9 +113,9 @@ class VectorBlocks:
     def of(cls, vectors: DataFrame, tasks: int | None = None) -> Self:
         """Cache well-formed vectors with the columns ``in_file``, ``entry`` and ``features``.
 
-        The sets share about ``tasks`` partitions, by default one per core, and get more if these
-        would be too large. Rows are placed by a hash of the entry and then sorted, so fits don't
-        depend on the order or partitioning of the input.
+        There is a partition for every ``MAX_TASK_CELLS`` values, and small sets are spread over
+        about ``tasks``, by default one per core. Rows are placed by a hash of the entry and then
+        sorted, so fits don't depend on the order or partitioning of the input.
         """
         vector = vector_fields(vectors)
         width = vector_width(vector)
@@ -143,13 +145,16 @@ class VectorBlocks:
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return payload_batches(_in_blocks(_split_by_set(batches), widths), _BLOCK_SCHEMA)
 
-        return cls(placed.drop("entry").mapInArrow(pack, _BLOCK_SCHEMA), widths)
+        keyed = placed.withColumn("entry", F.xxhash64("entry"))
+        return cls(keyed.mapInArrow(pack, _BLOCK_SCHEMA), widths)
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_) -> None:
         self._cache.unpersist()
+        for models in self._needs:
+            models.release()
 
     def aggregate[K: Hashable](
         self,
@@ -165,38 +170,45 @@ class VectorBlocks:
         """
         results = {}
         for keys in in_batches(requests, lambda key: requests[key].size, self._budget):
-            merged = self._pass(step, [requests[key] for key in keys], merge, finish)
-            results.update(zip(keys, merged, strict=True))
+            batch = [requests[key] for key in keys]
+            with TRAFFIC.moving(self.spark, self._unmerged_bytes(batch) or _bytes_of(batch)):
+                results.update(zip(keys, self._pass(step, batch, merge, finish), strict=True))
         return results
 
+    def _unmerged_bytes(self, requests: Sequence[Request]) -> int | None:
+        """The size of all tasks' partials, if they are so few and small as to need no shuffle."""
+        parts = [self.sets[request.in_file].partitions for request in requests]
+        size = sum(count * request.size for count, request in zip(parts, requests, strict=True))
+        return size if max(parts) <= FAN_IN and size <= min(self._budget, SLICE_BYTES) else None
+
     def _pass(
         self, step: Callable, requests: Sequence[Request], merge: Merge, finish: Callable | None
     ) -> list[Partial]:
         shared, in_files = self._share(requests), [request.in_file for request in requests]
+        slices = [1 if finish else request.size // SLICE_BYTES + 1 for request in requests]
 
         def add_up(blocks: Iterator[tuple]) -> Iterator[tuple]:
             totals = {}
             for in_file, payload in blocks:
                 rows = Partial.unpack(payload).rows
-                for key, model in shared[in_file].load().items():
+                for number, model in shared[in_file].load().items():
                     new = step(rows, model)
-                    totals[key] = merge([totals[key], new]) if key in totals else new
-            part = TaskContext.get().partitionId()
-            return ((key, part, totals.pop(key).pack()) for key in list(totals))
+                    totals[number] = merge([totals[number], new]) if number in totals else new
+            for number in list(totals):
+                for place, piece in enumerate(totals.pop(number).in_slices(slices[number])):
+                    yield f"{number}/{place}", TaskContext.get().partitionId(), piece.pack()
 
         def conclude(totals: Iterator[tuple]) -> Iterator[tuple]:
             for key, part, payload in totals:
-                model = shared[in_files[int(key)]].load()[key]
+                number = int(key.partition("/")[0])
+                model = shared[in_files[number]].load()[number]
                 yield key, part, finish(Partial.unpack(payload), model).pack()
 
-        # A few small partials are fetched as they are, which saves a shuffle per iteration.
-        parts = [self.sets[in_file].partitions for in_file in in_files]
-        unmerged = sum(map(mul, parts, (request.size for request in requests)))
-        few_and_small = max(parts) <= FAN_IN and unmerged <= 2 * self._budget
+        parts = max(self.sets[in_file].partitions for in_file in in_files)
         try:
             partials = map_payloads(self._blocks_of(shared), add_up, PARTIAL_SCHEMA)
-            if max(parts) > 1 and (finish or not few_and_small):
-                tasks = min(self._partitions, 2 * len(requests) * math.ceil(max(parts) / FAN_IN))
+            if parts > 1 and (finish or self._unmerged_bytes(requests) is None):
+                tasks = min(self._partitions, 2 * sum(slices) * math.ceil(parts / FAN_IN))
                 partials = merge_by_key(partials, merge, self._partitions, tasks)
             if finish:
                 partials = map_payloads(partials, conclude, PARTIAL_SCHEMA)
@@ -204,10 +216,15 @@ class VectorBlocks:
         finally:
             for models in shared.values():
                 models.release()
-        found = [[] for _ in requests]
+        found = [defaultdict(list) for _ in requests]
         for key, _, payload in fetched:
-            found[int(key)].append(Partial.unpack(payload))
-        return [merge(pieces) if len(pieces) > 1 else pieces[0] for pieces in found]
+            number, place = map(int, key.split("/"))
+            found[number][place].append(Partial.unpack(payload))
+
+        def whole(pieces: list[Partial]) -> Partial:
+            return merge(pieces) if len(pieces) > 1 else pieces[0]
+
+        return [Partial.from_slices([whole(own[place]) for place in sorted(own)]) for own in found]
 
     def derive(
         self,
@@ -216,7 +233,6 @@ class VectorBlocks:
         widths: Mapping[str, int],
     ) -> "VectorBlocks":
         """New sets made of the named rows that ``step(block, model)`` gives, without a shuffle."""
-        shared = self._share(requests)
 
         def convert(blocks: Iterator[tuple]) -> Iterator[tuple[str, SparseRows]]:
             for in_file, payload in blocks:
@@ -224,10 +240,13 @@ class VectorBlocks:
                 for model in shared[in_file].load().values():
                     yield from ((name, new) for name, new in step(rows, model) if len(new))
 
-        derived = map_payloads(
-            self._blocks_of(shared), lambda old: _in_blocks(convert(old), widths), _BLOCK_SCHEMA
-        )
-        return VectorBlocks(derived, widths)
+        def pack(blocks: Iterator[tuple]) -> Iterator[tuple]:
+            return _in_blocks(convert(blocks), widths)
+
+        with TRAFFIC.moving(self.spark, _bytes_of(requests)):
+            shared = self._share(requests)
+            derived = map_payloads(self._blocks_of(shared), pack, _BLOCK_SCHEMA)
+            return VectorBlocks(derived, widths, shared.values())
 
     def _blocks_of(self, in_files: Collection[str]) -> DataFrame:
         if len(in_files) == len(self.sets):
@@ -238,16 +257,19 @@ class VectorBlocks:
         """One broadcast per set, so that a task loads only the models for its own blocks."""
         models = defaultdict(dict)
         for number, request in enumerate(requests):
-            require_model_fits(request.size)
-            models[request.in_file][str(number)] = request.model
+            models[request.in_file][number] = request.model
         return {in_file: Shared(self.spark, numbered) for in_file, numbered in models.items()}
 
 
+def _bytes_of(requests: Iterable[Request]) -> int:
+    return sum(request.size for request in requests)
+
+
 def _split_by_set(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, SparseRows]]:
     for batch in batches:
         for in_file in batch["in_file"].unique():
-            vectors = batch["features"].filter(pc.equal(batch["in_file"], in_file))
-            yield in_file.as_py(), SparseRows.from_arrow(vectors)
+            own = batch.filter(pc.equal(batch["in_file"], in_file))
+            yield in_file.as_py(), SparseRows.from_arrow(own["features"], own["entry"])
 
 
 def _in_blocks(

@@ -1,5 +1,6 @@
 """The sum of the vectors of every cluster, for any number of clusters."""
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -7,39 +8,50 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
-from strandwise.execution import cores
+from strandwise.execution import cores, materialize
 from strandwise.functions.sparse import SparseRows
 from strandwise.functions.vectors import VECTOR_STRUCT, vector_fields, vector_width
-from strandwise.operators.partials import PARTIAL_SCHEMA, Partial, add_partials, merge_by_key
+from strandwise.operators.partials import (
+    PARTIAL_SCHEMA,
+    Partial,
+    add_partials,
+    merge_by_key,
+    payload_batches,
+)
 
+_BATCHES_AT_ONCE = 16
+_PARTS_PER_TASK = 16
 _SUMS_SCHEMA = f"key string, size bigint, squares double, sum {VECTOR_STRUCT}"
 
 
 def cluster_sums(vectors: DataFrame, by: Sequence[str], unit: bool = False) -> DataFrame:
     """Per group ``by``: its ``size``, its members' sum as ``features``, and their ``squares``.
 
-    With ``unit``, members are first scaled to length 1. Each batch is added up before the shuffle
-    and the batches are merged in a tree, so a cluster may hold any share of the rows.
+    With ``unit``, members are first scaled to length 1. Each task adds up all its rows before the
+    shuffle, and the tasks' sums are merged in a tree that deepens with their number. So a cluster
+    may hold any share of the rows.
     """
     vector = vector_fields(vectors)
     group = F.struct(*by, vector_width(vector).alias("_width"))
     group_type = vectors.select(group).schema[0].dataType
-    tasks = cores(vectors.sparkSession)
-    layout = to_arrow_schema(PARTIAL_SCHEMA)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part = TaskContext.get().partitionId() % tasks
+        held = defaultdict(list)
         for batch in batches:
             groups = batch["key"].dictionary_encode()
             keys, labels = groups.dictionary.to_pylist(), groups.indices.to_numpy().astype(np.intp)
             rows = SparseRows.from_arrow(batch["features"])
             rows = rows.unit if unit else rows
             stats = np.column_stack([np.bincount(labels), np.bincount(labels, rows.squares)])
-            sums = rows.sum_by(labels, len(keys))
-            payloads = [Partial(stats[[at]], sums.take([at])).pack() for at in range(len(keys))]
-            yield pa.record_batch([keys, [part] * len(keys), payloads], layout)
+            sums = Partial(stats, rows.sum_by(labels, len(keys)))
+            for key, piece in zip(keys, sums.in_slices(len(keys)), strict=True):
+                held[key].append(piece)
+                if len(held[key]) == _BATCHES_AT_ONCE:
+                    held[key] = [add_partials(held[key])]
+        part = TaskContext.get().partitionId()
+        totals = ((key, part, add_partials(pieces).pack()) for key, pieces in held.items())
+        return payload_batches(totals, PARTIAL_SCHEMA)
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -50,7 +62,10 @@ def cluster_sums(vectors: DataFrame, by: Sequence[str], unit: bool = False) -> D
             yield pa.record_batch(columns, ["key", "size", "squares", "sum"])
 
     keyed = vectors.select(F.to_json(group).alias("key"), vector.alias("features"))
-    merged = merge_by_key(keyed.mapInArrow(add_up, PARTIAL_SCHEMA), add_partials, tasks, tasks)
+    partials = materialize(keyed.mapInArrow(add_up, PARTIAL_SCHEMA))
+    parts = partials.rdd.getNumPartitions()
+    tasks = max(cores(vectors.sparkSession), parts // _PARTS_PER_TASK)
+    merged = merge_by_key(partials, add_partials, parts, tasks)
     sums = merged.mapInArrow(unpack, _SUMS_SCHEMA)
     decoded = sums.withColumn("key", F.from_json("key", group_type))
     features = F.col("sum").withField("size", F.col("key._width")).alias("features")

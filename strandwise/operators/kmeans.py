@@ -18,7 +18,7 @@ from strandwise.functions.sparse import CELL_BYTES, SparseRows
 from strandwise.models import CentreModel, without_noise
 from strandwise.operators.blocks import ONLY_SET, Request, VectorBlocks, as_one_set
 from strandwise.operators.partials import Partial
-from strandwise.operators.seeding import Lottery, sample_size, starting_centres
+from strandwise.operators.seeding import starting_centres
 from strandwise.plans.grids import SEED, Trial
 
 
@@ -89,12 +89,13 @@ class KMeansFit:
         return type(self)(replace(tried, means=means), moved, sizes, costs, iterations, finished)
 
 
-def member_sums(rows: SparseRows, model: CentreModel) -> Partial:
+def member_sums(rows: SparseRows, model: CentreModel, nearest: tuple | None = None) -> Partial:
     """Per cluster: the members' sum, with their count, squared lengths and distances as stats.
 
-    Under cosine distance, members are scaled to unit length before they are added.
+    Under cosine distance, members are scaled to unit length before they are added. ``nearest`` is
+    what the model's method of that name gives, if it is known already.
     """
-    labels, gaps = model.nearest(rows)
+    labels, gaps = nearest or model.nearest(rows)
     stats = [np.bincount(labels, weights, model.k) for weights in (None, rows.squares, gaps)]
     sums = rows.sum_by(labels, model.k, rows.norms if model.distance == COSINE else None)
     return Partial(np.column_stack(stats), sums)
@@ -137,13 +138,9 @@ def fit_kmeans(
     blocks: VectorBlocks, trials: Iterable[Trial], schedule: Schedule = DEFAULT_SCHEDULE
 ) -> dict[Trial, KMeansFit]:
     """Fit every trial. A fit has fewer than k clusters only for want of distinct vectors."""
-    lotteries = {
-        t: Lottery(t.distance, t.seed, sample_size(t.k), blocks.sets[t.in_file].mean_square)
-        for t in trials
-    }
     starts = {
         t: (t.in_file, CentreModel(t.distance, blocks.sets[t.in_file].width, centres))
-        for t, centres in starting_centres(blocks, lotteries).items()
+        for t, centres in starting_centres(blocks, trials).items()
     }
     return improve_centres(blocks, starts, schedule)
 

@@ -37,12 +37,30 @@ class Partial:
 
     def pack(self) -> bytes:
         """The exact content as bytes. Counts and positions mostly need only one or two each."""
-        return pickle.dumps((self.stats, *map(_narrowed, self.rows.arrays)), protocol=5)
+        arrays = map(_narrowed, self.rows.arrays)
+        return pickle.dumps((self.stats, self.rows.keys, *arrays), protocol=5)
 
     @classmethod
     def unpack(cls, payload: bytes | pa.Buffer) -> Self:
-        stats, *arrays = pickle.loads(payload)
-        return cls(stats, SparseRows(*map(np.asarray, arrays, (np.int64, np.int32, np.float64))))
+        stats, keys, *arrays = pickle.loads(payload)
+        arrays = map(np.asarray, arrays, (np.int64, np.int32, np.float64))
+        return cls(stats, SparseRows(*arrays, keys))
+
+    def in_slices(self, count: int) -> list[Self]:
+        """Up to ``count`` partials with a run of the lines each."""
+        if count == 1:
+            return [self]
+        runs = np.array_split(np.arange(len(self.stats)), min(count, len(self.stats)))
+        rows = (self.rows.take(run) if len(self.rows) else NO_ROWS for run in runs)
+        return list(map(type(self), (self.stats[run] for run in runs), rows))
+
+    @classmethod
+    def from_slices(cls, slices: Sequence[Self]) -> Self:
+        """The partial that :meth:`in_slices` has cut."""
+        if len(slices) == 1:
+            return slices[0]
+        stats = np.concatenate([piece.stats for piece in slices])
+        return cls(stats, SparseRows.stack([piece.rows for piece in slices]))
 
 
 def _narrowed(numbers: np.ndarray) -> np.ndarray:

@@ -1,129 +1,93 @@
-"""Starting centres, found on a small weighted sample that one pass draws.
-
-A vector's ticket into the sample is a hash of its content. The sample therefore holds no vector
-twice and is the same for any order or partitioning of the data. Long vectors get a better chance
-and a smaller weight, as in lightweight coresets (Bachem, Lucic and Krause, 2018), so that the few
-extreme sequences which dominate a Euclidean cost are not overlooked.
-"""
+"""Starting centres, found on a weighted sample that stands for all the vectors."""
 
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
-from functools import partial
+from collections.abc import Iterable
+from dataclasses import replace
+from functools import cached_property
 
 import numpy as np
 
-from strandwise.execution import require_model_fits
-from strandwise.functions.settings import COSINE
-from strandwise.functions.sparse import SparseRows, scramble
+from strandwise.functions.settings import COSINE, EUCLIDEAN
+from strandwise.functions.sparse import NO_ROWS, SparseRows
 from strandwise.models import CentreModel, distances
 from strandwise.operators.blocks import Request, VectorBlocks
 from strandwise.operators.partials import Partial
+from strandwise.operators.sampling import TRIES, Lottery, WeightedSample, far_apart
 from strandwise.plans.grids import Trial
 
-TRIES = 4
 SPARE_DIRECTIONS = 16
 SAMPLE_ITERATIONS = 15
-_NOISY_BITS = 24
+# Beyond this, which takes k in the hundreds, a table of all pairs in the sample is not worth it.
+MAX_PAIRED_SAMPLE = 4096
+_SAME_PLACE = 1e-9
 _SHORTEST_DIRECTION = 1e-4
 _TINY = 1e-300
 
 
-@dataclass(frozen=True)
-class Lottery:
-    """How to draw a sample. Without a ``mean_square`` length, all vectors have the same chance."""
-
-    distance: str
-    seed: int
-    size: int
-    mean_square: float | None = None
-
-    @property
-    def entropy(self) -> int:
-        """The seed as an unsigned number."""
-        return self.seed % (1 << 64)
-
-
-def sample_size(k: int) -> int:
-    """How many vectors to find ``k`` starting centres on."""
-    size = 256 if k == 2 else max(512, 4 * k)
-    require_model_fits(8 * size * size)
-    return size
-
-
 def starting_centres(
-    blocks: VectorBlocks, lotteries: Mapping[Trial, Lottery]
+    blocks: VectorBlocks, trials: Iterable[Trial], among_vectors: bool = False
 ) -> dict[Trial, SparseRows]:
-    """The start of every trial, in one pass. Trials with the same lottery share their sample."""
-    ks_of, requests = defaultdict(list), {}
-    for trial, lottery in lotteries.items():
-        ks_of[trial.in_file, lottery].append(trial.k)
-    for (in_file, lottery), ks in ks_of.items():
-        summary = blocks.sets[in_file]
-        size = sum(map(summary.bytes_of_sums, ks))
-        requests[in_file, lottery] = Request(in_file, (lottery, sorted(set(ks))), size)
-
-    def draw(rows: SparseRows, wanted: tuple[Lottery, list[int]]) -> Partial:
-        return draw_sample(rows, wanted[0])
+    """The start of every trial. Trials share their passes, and those with one lottery its sample.
 
-    def seed(sample: Partial, wanted: tuple[Lottery, list[int]]) -> Partial:
-        lottery, ks = wanted
-        starts = list(map(Seeder(best_tickets([sample], lottery.size), lottery).centres, ks))
+    With ``among_vectors``, centres are some of the vectors, with their keys, instead of means.
+    """
+    source_of, ks_of = {}, defaultdict(set)
+    for trial in trials:
+        if not np.isfinite(blocks.sets[trial.in_file].mean_square):
+            raise FloatingPointError(f"the squared lengths in {trial.in_file} overflow")
+        distance = COSINE if trial.distance == COSINE else EUCLIDEAN
+        source_of[trial] = trial.in_file, Lottery.for_clusters(distance, trial.seed, trial.k)
+        ks_of[source_of[trial]].add(trial.k)
+
+    def draw(rows: SparseRows, state: tuple) -> Partial:
+        lottery, _, candidates = state
+        return lottery.draw(rows, candidates)
+
+    def conclude(drawn: Partial, state: tuple) -> Partial:
+        """The centres, each with its k as stats, or without stats the next pass's candidates."""
+        lottery, ks, candidates = state
+        sample = lottery.weigh(lottery.merge([drawn]), candidates)
+        if (more := lottery.more_candidates(sample)) is not None:
+            return Partial(np.empty(0), more)
+        seeder = Seeder(sample, lottery)
+        starts = list(map(seeder.members if among_vectors else seeder.centres, ks))
         return Partial(np.repeat(ks, list(map(len, starts))), SparseRows.stack(starts))
 
-    largest = max((lottery.size for lottery in lotteries.values()), default=0)
-    seeded = blocks.aggregate(draw, requests, partial(best_tickets, size=largest), seed)
-    stacks = {trial: seeded[trial.in_file, lottery] for trial, lottery in lotteries.items()}
+    pending, seeded = {}, {}
+    for (in_file, lottery), ks in ks_of.items():
+        size = sum(map(blocks.sets[in_file].bytes_of_sums, ks))
+        pending[in_file, lottery] = Request(in_file, (lottery, sorted(ks), NO_ROWS), size)
+    while pending:
+        largest = max((lottery for _, lottery in pending), key=lambda lottery: lottery.size)
+        for source, outcome in blocks.aggregate(draw, pending, largest.merge, conclude).items():
+            request = pending.pop(source)
+            if outcome.stats.size:
+                seeded[source] = outcome
+            else:
+                pending[source] = replace(request, model=(*request.model[:2], outcome.rows))
+    stacks = {trial: seeded[source] for trial, source in source_of.items()}
     return {t: stack.rows.take(np.flatnonzero(stack.stats == t.k)) for t, stack in stacks.items()}
 
 
-def draw_sample(rows: SparseRows, lottery: Lottery) -> Partial:
-    """The block's distinct vectors with the lowest tickets; stats are ticket and chance."""
-    chances = np.ones(len(rows))
-    if lottery.distance == COSINE:
-        # Unlike the length, the largest value divides all multiples of a vector to equal bits.
-        rows = rows.divided(rows.per_row(np.abs(rows.values), np.maximum))
-    elif lottery.mean_square:
-        chances += rows.squares / lottery.mean_square
-    # The last bits of computed values vary with the order of summation, so they are rounded off.
-    bits = (rows.values.view(np.uint64) + (1 << (_NOISY_BITS - 1))) >> _NOISY_BITS
-    cells = scramble(scramble(rows.indices.astype(np.uint64)) ^ bits)
-    salt = scramble(np.array([lottery.entropy], np.uint64))
-    uniform = ((scramble(rows.per_row(cells) ^ salt) >> 12) + 0.5) / (1 << 52)
-    stats = np.column_stack([-np.log(uniform) / chances, chances])
-    return best_tickets([Partial(stats, rows)], lottery.size)
-
-
-def best_tickets(samples: Sequence[Partial], size: int) -> Partial:
-    """Merge samples into the ``size`` distinct vectors with the lowest tickets."""
-    stats = np.concatenate([sample.stats for sample in samples])
-    winners = np.unique(stats[:, 0], return_index=True)[1][:size]
-    rows = SparseRows.stack([sample.rows for sample in samples])
-    return Partial(stats[winners], rows.take(winners))
-
-
 class Seeder:
-    """Finds starting centres for any k on one sample.
+    """Finds starting centres for any k on one sample; fewer only for want of distinct vectors."""
 
-    Single shingle vectors make poor centres, since they share little with most others. So the
-    sample is clustered along its leading singular directions (Kumar and Kannan, 2010), and the
-    means of those clusters are the start. That saves a third to a half of the passes over the data.
-    """
-
-    def __init__(self, sample: Partial, lottery: Lottery):
-        tickets, chances = sample.stats.T
+    def __init__(self, sample: WeightedSample, lottery: Lottery):
         self.lottery = lottery
         self.rows = sample.rows.unit if lottery.distance == COSINE else sample.rows
-        # A vector stands for as many as its probability of getting into the sample implies.
-        self.weights = -1 / np.expm1(-tickets.max() * chances)
-        roots = np.sqrt(self.weights)[:, None]
-        energies, axes = np.linalg.eigh(roots * self.rows.dots(self.rows) * roots.T)
-        self.coordinates = (axes * np.sqrt(energies.clip(0)) / roots)[:, ::-1]
+        self.weights = sample.weights.clip(1)
 
     def centres(self, k: int) -> SparseRows:
-        """``k`` centres that each attract a vector; fewer only for want of distinct vectors."""
-        random, distance = np.random.default_rng(self.lottery.entropy), self.lottery.distance
-        points, weights = self.coordinates[:, : k + SPARE_DIRECTIONS], self.weights
+        """``k`` centres that each attract a vector.
+
+        Single shingle vectors make poor centres, since they share little with most others. So the
+        sample is clustered along its leading singular directions (Kumar and Kannan, 2010), and the
+        means of those clusters are the start. That saves a third to a half of the iterations.
+        """
+        random, distance = self.lottery.random(), self.lottery.distance
+        if len(self.rows) > MAX_PAIRED_SAMPLE:
+            return self._far_apart(k)
+        points, weights = self._coordinates[:, : k + SPARE_DIRECTIONS], self.weights
         if distance == COSINE:
             points, weights = _unit(points), weights * np.linalg.norm(points, axis=1)
         tries = (_cluster(points, weights, k, distance, random) for _ in range(TRIES))
@@ -132,11 +96,33 @@ class Seeder:
         means = self.rows.sum_by(labels, k, masses[labels] / self.weights)
         if len(set(CentreModel(distance, means.extent, means).assign(self.rows))) == k:
             return means
+        return self._far_apart(k)
+
+    def members(self, k: int) -> SparseRows:
+        """``k`` of the vectors. Each lowers the cost most, and is chosen again given the rest."""
+        if len(self.rows) > MAX_PAIRED_SAMPLE:
+            return self._far_apart(k)
+        gaps, chosen = distances(self.rows, self.rows, self.lottery.distance), []
+        for _ in range(2 * k):
+            chosen = chosen[1 - k :]
+            nearest = gaps[:, chosen].min(axis=1, initial=np.inf)
+            if not (free := np.flatnonzero(nearest >= _SAME_PLACE)).size:
+                break
+            costs = self.weights @ np.minimum(gaps[:, free], nearest[:, None])
+            chosen.append(free[costs.argmin()])
+        return self.rows.take(chosen)
+
+    @cached_property
+    def _coordinates(self) -> np.ndarray:
+        roots = np.sqrt(self.weights)[:, None]
+        energies, axes = np.linalg.eigh(roots * self.rows.dots(self.rows) * roots.T)
+        return (axes * np.sqrt(energies.clip(0)) / roots)[:, ::-1]
 
+    def _far_apart(self, k: int) -> SparseRows:
         def gaps_to(chosen: np.ndarray) -> np.ndarray:
-            return distances(self.rows, self.rows.take(chosen), distance)
+            return distances(self.rows, self.rows.take(chosen), self.lottery.distance)
 
-        return self.rows.take(_far_apart(gaps_to, self.weights, k, random))
+        return self.rows.take(far_apart(gaps_to, self.weights, k, self.lottery.random())[0])
 
 
 def _cluster(
@@ -148,7 +134,7 @@ def _cluster(
     def gaps_to(centres: np.ndarray) -> np.ndarray:
         return (squares + (centres * centres).sum(axis=1) - 2 * points @ centres.T).clip(0)
 
-    centres = points[_far_apart(lambda chosen: gaps_to(points[chosen]), weights, k, random)]
+    centres = points[far_apart(lambda chosen: gaps_to(points[chosen]), weights, k, random)[0]]
     labels = None
     for _ in range(SAMPLE_ITERATIONS):
         gaps = gaps_to(_unit(centres) if distance == COSINE else centres)
@@ -161,25 +147,6 @@ def _cluster(
     return weights @ gaps.min(axis=1), labels
 
 
-def _far_apart(
-    gaps_to: Callable[[np.ndarray], np.ndarray],
-    weights: np.ndarray,
-    k: int,
-    random: np.random.Generator,
-) -> list[int]:
-    """Greedy k-means++: up to ``k`` distinct members, each the best of a few likely candidates."""
-    nearest, odds, chosen = np.full(len(weights), np.inf), weights, []
-    while len(chosen) < k and odds.any():
-        candidates = random.choice(len(odds), TRIES, p=odds / odds.sum())
-        gaps = np.minimum(gaps_to(candidates), nearest[:, None])
-        best = (weights @ gaps).argmin()
-        chosen.append(candidates[best])
-        nearest = gaps[:, best]
-        nearest[chosen] = 0
-        odds = weights * nearest
-    return chosen
-
-
 def _unit(points: np.ndarray) -> np.ndarray:
     """Directions of unit vectors' coordinates. Those that are mere noise stay at the origin."""
     return points / np.linalg.norm(points, axis=1, keepdims=True).clip(_SHORTEST_DIRECTION)

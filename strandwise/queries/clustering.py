@@ -58,7 +58,7 @@ def _as_datasets(spark: SparkSession, folder: str, grid: TrialGrid) -> str:
 def mixture_experiment_job(spark: SparkSession, folder: str) -> DataFrame:
     """Gaussian mixtures for k from 2 to 19 on every stored set that is narrow enough."""
     results = scratch_folder(spark, "results")
-    return run_mixture_experiment(stored_vectors(spark, folder), results).trials
+    return run_mixture_experiment(stored_vectors(spark, folder), results).trials.drop("reason")
 
 
 def mixture_on_wide_features(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strandwise import execution
-from strandwise.errors import SettingError, WidthError
+from strandwise.errors import SettingError
 from strandwise.operators.vocabulary import count_shingles
 from strandwise.queries import experiments, features, saved_models
 from strandwise.queries.inputs import saved_vectorizer
@@ -26,8 +26,9 @@ def test_scratch_space_and_checkpoints_lie_in_the_shared_folder(spark):
     assert shared in spark.sparkContext.getCheckpointDir()
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=None)
     with pytest.raises(SettingError, match="spark.checkpoint.dir"):
         execution.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
@@ -51,7 +52,7 @@ def test_a_cache_is_released_unless_it_was_there_before(spark):
     assert not rows.storageLevel.useMemory
 
 
-def test_waves_stay_within_the_budget_and_keep_units_whole(spark, configure, monkeypatch):
+def test_waves_stay_within_the_budget_and_keep_units_whole(spark, configure):
     configure(execution.BUDGET_SETTING, 100)
     rows = spark.range(24).withColumn("unit", F.col("id") % 8)
     waves = list(execution.collect_in_waves(rows, ["unit"], F.lit(10)))
@@ -59,9 +60,8 @@ def test_waves_stay_within_the_budget_and_keep_units_whole(spark, configure, mon
 
     assert max(map(len, waves)) <= 10 and sum(map(len, waves)) == 24
     assert sorted(units) == list(range(8))
-    monkeypatch.setattr(execution, "MAX_MODEL_BYTES", 20)
-    with pytest.raises(WidthError):
-        list(execution.collect_in_waves(rows, ["unit"], F.lit(10)))
+    oversized = execution.collect_in_waves(rows, ["unit"], F.lit(1 << 40))
+    assert [len(wave) for wave in oversized] == [3] * 8
 
 
 def test_batches_keep_their_order_and_an_oversized_item_comes_alone():

@@ -8,10 +8,10 @@ from pytest import approx
 
 from strandwise.errors import LayoutError, SettingError, TooFewVectorsError, WidthError
 from strandwise.execution import BUDGET_SETTING
-from strandwise.functions.sparse import SparseRows
+from strandwise.functions.sparse import NO_ROWS, SparseRows
 from strandwise.models import CentreModel
 from strandwise.operators import blocks as blocks_module
-from strandwise.operators import partials
+from strandwise.operators import look_ahead, partials
 from strandwise.operators.assign import (
     assign_clusters,
     assign_to_centres,
@@ -22,16 +22,20 @@ from strandwise.operators.assign import (
 from strandwise.operators.bisecting import bisecting_kmeans, peel_tiny_clusters
 from strandwise.operators.blocks import VectorBlocks
 from strandwise.operators.group_kmeans import kmeans_by_group
-from strandwise.operators.kmeans import Schedule, improve_centres, kmeans
+from strandwise.operators.kmeans import Schedule, fit_kmeans, improve_centres, kmeans
 from strandwise.operators.mixtures import gaussian_mixture
 from strandwise.operators.projection import principal_components, project
-from strandwise.operators.seeding import Lottery, Seeder, draw_sample
+from strandwise.operators.refit import FULL_REFIT, QUICK_REFIT
+from strandwise.operators.sampling import Lottery
+from strandwise.operators.seeding import Seeder
 from strandwise.operators.wide_mixtures import wide_mixture_trials
+from strandwise.plans.grids import Trial
 from strandwise.sources.saved_models import load_projections, models_table
 from tests import brute_force as brute
 from tests.building import blobs, column, rows_of, vectors_of
 
 DISTANCES = ["euclidean", "cosine"]
+LOPSIDED = [60_000, 30, 30, 30]
 CLOUD = np.random.default_rng(3).poisson(0.7, (240, 15)) + np.eye(15)[np.arange(240) % 15]
 
 
@@ -74,6 +78,78 @@ def test_rare_huge_vectors_get_clusters_of_their_own(spark):
     assert list(np.bincount(labels_of(kmeans(vectors, 3), vectors))) == [3000, 1, 1]
 
 
+@pytest.fixture(scope="module")
+def lopsided(spark, tmp_path_factory):
+    """Three groups of one vector in 2,000 each, no longer than the others."""
+    path = str(tmp_path_factory.mktemp("lopsided") / "vectors")
+    vectors_of(spark, blobs(LOPSIDED, spread=0.05)[0]).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def test_rare_groups_get_centres_under_every_seed(lopsided):
+    trials = [Trial("set", way, 4, seed=seed) for way in DISTANCES for seed in range(42, 47)]
+    with VectorBlocks.of(lopsided) as blocks:
+        for fit in fit_kmeans(blocks, trials).values():
+            assert sorted(fit.sizes, reverse=True) == LOPSIDED
+
+
+@pytest.mark.parametrize("distance", DISTANCES)
+def test_rare_groups_are_found_by_splits_and_inside_a_sharded_group(lopsided, distance):
+    sharded = kmeans_by_group(lopsided, "in_file", 4, distance, shard_size=50_000)
+    split = assign_clusters(bisecting_kmeans(lopsided, 2, distance), lopsided)
+    for found, sizes in ((sharded, LOPSIDED), (split, [60_000, 90])):
+        counts = found.groupBy("cluster").count().collect()
+        assert sorted((count for _, count in counts), reverse=True) == sizes
+
+
+def test_rare_groups_get_components_of_a_mixture(lopsided):
+    assert list(gaussian_mixture(lopsided, 4).sizes) == LOPSIDED
+
+
+def test_groups_hidden_behind_ever_farther_ones_are_sampled_with_their_true_weight():
+    sizes, reaches = [50_000, 700, 700, 700], np.array([1, 1e2, 1e4, 1e6])
+    points, truth = blobs(sizes, spread=0.01)
+    points[np.arange(len(truth)), truth] += reaches[truth]
+    rows, lottery = SparseRows.from_dense(points), Lottery.for_clusters("euclidean", 1, 4)
+    candidates = NO_ROWS
+    while candidates is not None:
+        sample = lottery.weigh(lottery.draw(rows, candidates), candidates)
+        candidates = lottery.more_candidates(sample)
+    assert len(sample.rows) < 1000
+    assert np.bincount(sample.rows.to_dense(12).argmax(axis=1), sample.weights) == approx(sizes)
+
+
+@pytest.mark.parametrize("border_vectors", [4096, 150])
+def test_looking_ahead_nears_the_full_refit_with_far_fewer_distances(
+    spark, monkeypatch, border_vectors
+):
+    random = np.random.default_rng(0)
+    topics = random.dirichlet([0.7] * 6, 4000) @ (random.random((6, 2000)) < 0.05)
+    points = random.poisson(topics + 0.005).astype(float)
+    start = CentreModel("cosine", 2000, SparseRows.from_dense(points[:8] + 0.2))
+    measured, nearest_in = spark.sparkContext.accumulator(0), CentreModel.nearest_in
+
+    def counting(model, table, vectors):
+        measured.add(table.size)
+        return nearest_in(model, table, vectors)
+
+    monkeypatch.setattr(CentreModel, "nearest_in", counting)
+    monkeypatch.setattr(look_ahead, "BORDER_VECTORS", border_vectors)
+    with VectorBlocks.of(vectors_of(spark, points)) as blocks:
+        full = improve_centres(blocks, {0: ("set", start)}, FULL_REFIT)[0]
+        full_work, measured.value = measured.value, 0
+        quick = look_ahead.improve_looking_ahead(blocks, {0: ("set", start)}, QUICK_REFIT)[0]
+    assert quick.sizes.sum() == 4000 and quick.costs.sum() <= 1.02 * full.costs.sum()
+    assert 0 < measured.value < 0.7 * full_work and 2 * quick.iterations <= full.iterations
+
+
+def test_partitions_follow_the_size_of_the_data(spark, monkeypatch):
+    monkeypatch.setattr(blocks_module, "MAX_TASK_CELLS", 1300)
+    for count, partitions in ((200, 2), (1000, 10)):
+        with VectorBlocks.of(vectors_of(spark, blobs([count])[0]), tasks=1) as blocks:
+            assert blocks.sets["set"].partitions == partitions
+
+
 def test_a_fit_is_the_same_for_any_order_and_partitioning(spark):
     vectors = vectors_of(spark, CLOUD)
     shuffled = vectors.orderBy(F.hash("entry")).repartition(7)
@@ -92,11 +168,14 @@ def test_vectors_unlike_all_others_get_the_same_start_despite_noise():
     points = np.eye(200)
     points[:160] += 3 * np.kron(np.eye(40, 50), np.ones((4, 4)))
     points[:160] *= np.random.default_rng(0).uniform(1, 2, (160, 200))
-    lottery = Lottery("cosine", 42, 256)
-    clean, noisy = (
-        Seeder(draw_sample(SparseRows.from_dense(rows), lottery), lottery).centres(3).to_dense(200)
-        for rows in (points, points * np.random.default_rng(1).normal(1, 1e-15, points.shape))
-    )
+    lottery = Lottery.for_clusters("cosine", 42, 3)
+
+    def start(rows: np.ndarray) -> np.ndarray:
+        sample = lottery.weigh(lottery.draw(SparseRows.from_dense(rows), NO_ROWS), NO_ROWS)
+        return Seeder(sample, lottery).centres(3).to_dense(200)
+
+    noise = np.random.default_rng(1).normal(1, 1e-15, points.shape)
+    clean, noisy = start(points), start(points * noise)
     assert clean == approx(noisy)
 
 
@@ -216,6 +295,18 @@ def test_wide_mixtures_find_the_planted_number_of_topics(spark):
     assert (best.k, best.min_cluster_size) == (3, 150) and best.silhouette_cost == approx(expected)
 
 
+def test_wide_mixtures_see_every_position(spark):
+    random, truth = np.random.default_rng(0), np.arange(300) % 2
+    points = (random.random((300, 20_000)) < 0.001).astype(float)
+    points[np.arange(300), 5 + 8192 * truth] = 4
+    (row,) = wide_mixture_trials(vectors_of(spark, points), ks=[2], components=3).collect()
+    centred = brute.unit(points) - brute.unit(points).mean(axis=0)
+    variances = np.linalg.eigvalsh(centred @ centred.T)
+    assert row.variance_kept == approx(variances[-3:].sum() / variances.sum(), rel=0.05)
+    expected = brute.silhouettes(brute.gaps(points, points, "euclidean"), truth).mean()
+    assert row.silhouette_cost == approx(expected)
+
+
 @pytest.mark.parametrize(
     ("fit", "assign"),
     [

@@ -6,7 +6,8 @@ from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.sql import functions as F
 from pytest import approx
 
-from strandwise.operators import assign, silhouette
+from strandwise.operators import assign, partials, silhouette
+from strandwise.operators import cluster_sums as sums_module
 from strandwise.operators.agreement import family_agreement, pairwise_agreement
 from strandwise.operators.cluster_sums import cluster_sums
 from strandwise.operators.families import suggest_families
@@ -107,3 +108,25 @@ def test_withheld_families_are_suggested_correctly(spark):
     labels = table(spark, "entry string, family_id bigint", known)
     suggested = suggest_families(vectors_of(spark, points), labels)
     assert list(column(suggested, "family_id")) == list(truth[::5])
+
+
+def test_no_task_merges_more_than_its_share_of_a_hot_cluster(spark, configure, monkeypatch):
+    points, labels = blobs([990, 10])
+    merge_by_key, add_partials, sent = partials.merge_by_key, partials.add_partials, []
+
+    def at_most_three(pieces):
+        if len(pieces) > 3:
+            raise AssertionError(f"one task merges {len(pieces)} partials")
+        return add_partials(pieces)
+
+    def watched(rows, _, *sizes):
+        sent.append(rows.groupBy("key").count().agg(F.max("count")).first()[0])
+        return merge_by_key(rows, at_most_three, *sizes)
+
+    monkeypatch.setattr(partials, "FAN_IN", 3)
+    monkeypatch.setattr(sums_module, "merge_by_key", watched)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    sums = cluster_sums(labelled(spark, points, labels).repartition(10), ["cluster"])
+    hot = sums.where("cluster = 0").first()
+    assert sent == [10] and hot.size == 990
+    assert hot.features["values"] == approx(points[:990].sum(axis=0))
