@@ -26,14 +26,6 @@ def lost_sequences(sequences: DataFrame, vectorizer: Vectorizer) -> DataFrame:
     return lost.select("entry", tokens.alias("tokens"), reason.alias("reason"))
 
 
-def with_sequence_counts(sequences: DataFrame, vectorizer: Vectorizer) -> DataFrame:
-    """The vectorizer's vocabulary, with the number of ``sequences`` that contain each term."""
-    vectors = vectorizer.transform(sequences)
-    positions = vectors.select(F.explode(vector_fields(vectors)["indices"]).alias("term_index"))
-    holders = positions.groupBy("term_index").agg(F.count("*").alias("sequences"))
-    return vectorizer.vocabulary.join(holders, "term_index", "left").fillna(0, ["sequences"])
-
-
 def cap_coverage(sequences: DataFrame, n: int, caps: Sequence[int]) -> DataFrame:
     """For each vocabulary size in ``caps``: what it covers, stores and drops.
 

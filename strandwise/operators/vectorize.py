@@ -1,22 +1,30 @@
 """Turn sequences into sparse MLlib vectors of shingle counts or shingle presence."""
 
 from collections.abc import Iterator
-from itertools import pairwise
+from functools import cached_property
+from itertools import count, pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import Binarizer, HashingTF
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from strandwise.errors import EmptyVocabularyError, LayoutError, WidthError
+from strandwise.errors import EmptyVocabularyError, LayoutError
 from strandwise.execution import Shared, broadcast_budget, materialize
-from strandwise.functions.sparse import SparseRows
+from strandwise.functions.sparse import SparseRows, scramble
 from strandwise.functions.text import shingles
-from strandwise.functions.vectors import is_zero, sparse_vector, vector_fields
+from strandwise.functions.vectors import (
+    SPARSE,
+    is_zero,
+    nonzero_positions,
+    sparse_vector,
+    vector_fields,
+)
 from strandwise.operators.vocabulary import fit_vocabulary
 from strandwise.plans.grids import VOCABULARY_SIZE
 
@@ -26,8 +34,8 @@ _BYTES_AT_ONCE = 1 << 20
 class Vectorizer:
     """Adds ``features`` to sequence tables under one fixed vocabulary of ``n``-shingles.
 
-    A vocabulary within the broadcast budget is sent to the tasks, so vectorizing needs no shuffle
-    and also works on streams. A larger one is joined to the shingles instead.
+    A vocabulary within the broadcast budget is sent to the tasks, so vectorizing needs no shuffle.
+    A larger one is joined to the shingles instead. Streams are vectorized batch by batch.
     """
 
     def __init__(self, vocabulary: DataFrame, n: int):
@@ -70,8 +78,6 @@ class Vectorizer:
         return sequences.withColumn("features", shingle_vectors.asNondeterministic()("sequence"))
 
     def _transform_by_join(self, sequences: DataFrame, binary: bool) -> DataFrame:
-        if sequences.isStreaming:
-            raise WidthError("a stream needs a vocabulary that fits the broadcast budget")
         rows = materialize(sequences.withColumn("_row", F.monotonically_increasing_id()))
         terms = rows.select("_row", F.explode(shingles("sequence", self.n)).alias("term"))
         value = F.lit(1.0) if binary else F.col("count").cast("double")
@@ -84,12 +90,25 @@ class Vectorizer:
         )
         found = F.sort_array(F.coalesce("_cells", F.array()))
         vector = sparse_vector(F.lit(self.width), found["term_index"], found["value"])
-        # SQL has no cast from a struct to an MLlib vector, but its JSON parser can build one.
-        parsed = F.from_json(
-            F.to_json(F.struct(vector.alias("vector"))), StructType().add("vector", VectorUDT())
-        )
         joined = rows.join(cells, "_row", "left")
-        return joined.withColumn("features", parsed["vector"]).drop("_row", "_cells")
+        return joined.withColumn("features", _as_mllib(vector)).drop("_row", "_cells")
+
+
+def _as_mllib(vector: Column) -> Column:
+    """SQL has no cast from a struct to an MLlib vector, but its JSON parser can build one."""
+    layout = StructType().add("vector", VectorUDT())
+    return F.from_json(F.to_json(F.struct(vector.alias("vector"))), layout)["vector"]
+
+
+def as_presence(counts: DataFrame) -> DataFrame:
+    """Set every count in the sparse ``features`` to 1, in the JVM."""
+    marked = Binarizer(inputCol="features", outputCol="_present").transform(counts)
+    # MLlib makes a vector dense where that is smaller, which only a tiny vocabulary allows.
+    vector = vector_fields(marked, "_present")
+    values = vector["values"]
+    sparse = sparse_vector(F.size(values), nonzero_positions(vector), F.array_remove(values, 0.0))
+    present = F.when(vector["type"] == SPARSE, F.col("_present")).otherwise(_as_mllib(sparse))
+    return marked.withColumn("features", present).drop("_present")
 
 
 class TermLookup:
@@ -101,6 +120,17 @@ class TermLookup:
         self.terms = _code_points(vocabulary["term"]).reshape(-1, n)
         self.positions = vocabulary["term_index"].to_numpy()
 
+    @cached_property
+    def _table(self) -> tuple[np.ndarray, pd.Index, np.ndarray]:
+        """Factors under which no two terms hash alike, the table of hashes, and each one's term."""
+        for attempt in count():
+            factors = scramble(np.arange(self.n, dtype=np.uint64) + attempt * self.n)
+            places, hashes = pd.factorize(_hashes(self.terms, factors))
+            owners = np.empty(len(hashes), np.intp)
+            owners[places] = np.arange(len(places))
+            if np.array_equal(self.terms[owners[places]], self.terms):
+                return factors, pd.Index(hashes), owners
+
     def count(self, texts: pa.Array | pa.ChunkedArray, binary: bool = False) -> SparseRows:
         texts = texts.fill_null("")
         pieces = np.cumsum(pc.binary_length(texts).to_numpy()) // _BYTES_AT_ONCE
@@ -111,11 +141,15 @@ class TermLookup:
         row = np.repeat(np.arange(len(texts)), pc.utf8_length(texts).to_numpy())
         hits = np.empty(0, np.int64)
         if len(row) >= self.n:
-            windows = np.lib.stride_tricks.sliding_window_view(_code_points(texts), self.n)
-            term = pc.index_in(_as_keys(windows), _as_keys(self.terms)).fill_null(-1).to_numpy()
-            within_one_text = row[: len(windows)] == row[self.n - 1 :]
-            known = np.flatnonzero(within_one_text & (term >= 0))
-            hits = (row[known] << 32) | self.positions[term[known]]
+            factors, table, owners = self._table
+            points = _code_points(texts)
+            windows = np.lib.stride_tricks.sliding_window_view(points, self.n)
+            places = table.get_indexer(_hashes(windows, factors))
+            known = np.flatnonzero((places >= 0) & (row[: len(windows)] == row[self.n - 1 :]))
+            term = owners[places[known]]
+            found = self.terms.take(term, axis=0)
+            same = np.logical_and.reduce([points[known + i] == found[:, i] for i in range(self.n)])
+            hits = ((row[known] << 32) | self.positions[term])[same]
         cells, counts = np.unique(hits, return_counts=True)
         offsets = np.searchsorted(cells, np.arange(len(texts) + 1) << 32)
         values = np.ones(len(cells)) if binary else counts.astype(float)
@@ -127,10 +161,9 @@ def _code_points(texts: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(b"".join(raw).decode().encode("utf-32-le"), np.uint32)
 
 
-def _as_keys(windows: np.ndarray) -> pa.Array:
-    """Each row of code points as one fixed-width value, which Arrow can hash."""
-    buffer = pa.py_buffer(np.ascontiguousarray(windows).ravel())
-    return pa.Array.from_buffers(pa.binary(4 * windows.shape[1]), len(windows), [None, buffer])
+def _hashes(windows: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """One number for each row of code points."""
+    return sum(points * factor for points, factor in zip(windows.T, factors, strict=True))
 
 
 def hash_shingles(sequences: DataFrame, n: int, width: int = VOCABULARY_SIZE) -> DataFrame:

@@ -36,7 +36,7 @@ def rank_terms(counts: DataFrame, max_size: int = VOCABULARY_SIZE) -> DataFrame:
         raise SettingError(f"a vocabulary holds at least one term, not {max_size}")
     order = [F.desc("term_count"), F.asc("term")]
     index = (number_within([], *order) - 1).alias("term_index")
-    return top_rows(counts, order, max_size).select("term", index, "term_count")
+    return top_rows(counts, order, max_size).select("term", index, *counts.drop("term").columns)
 
 
 def fit_vocabulary(sequences: DataFrame, n: int, max_size: int = VOCABULARY_SIZE) -> DataFrame:

@@ -20,8 +20,8 @@ from strandwise.jobs.featurize import (
     with_stored_totals,
 )
 from strandwise.operators import vocabulary
-from strandwise.operators.coverage import cap_coverage, lost_sequences, with_sequence_counts
-from strandwise.operators.sequences import alphabet, select_sequences
+from strandwise.operators.coverage import cap_coverage, lost_sequences
+from strandwise.operators.sequences import alphabet, count_terms, select_sequences
 from strandwise.operators.vectorize import Vectorizer, featurize, hash_shingles
 from strandwise.plans.grids import DEFAULT_FEATURES, SHINGLE_SIZES, VOCABULARY_SIZE, FeatureSetting
 from strandwise.queries.inputs import for_each_shingle_size, proteins, saved_vectorizer
@@ -61,7 +61,7 @@ def fit_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     """Fit and save the vocabulary of each shingle length, with the proteins that have each term."""
     sequences, path = proteins(spark, folder), scratch_folder(spark, "vocabularies")
     terms = for_each_shingle_size(
-        spark, lambda n: with_sequence_counts(sequences, Vectorizer.fit(sequences, n))
+        spark, lambda n: vocabulary.rank_terms(count_terms(sequences, shingles("sequence", n)))
     )
     terms.withColumnRenamed("sequences", "proteins").write.parquet(path)
     return spark.read.parquet(path)

@@ -12,7 +12,7 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.linalg import DenseVector, SparseVector
 from pyspark.sql import functions as F
 
-from strandwise.errors import EmptyVocabularyError, LayoutError, WidthError
+from strandwise.errors import EmptyVocabularyError, LayoutError, SettingError, WidthError
 from strandwise.functions.text import shingles
 from strandwise.jobs import featurize as job
 from strandwise.jobs.end_to_end import cosine_trial
@@ -147,6 +147,35 @@ def test_resuming_keeps_finished_sets_but_not_those_of_older_runs(spark, tmp_pat
     assert features_of(resumed) == features_of(featurize(sequences, 3))
 
 
+def test_resuming_with_another_size_or_input_is_refused(spark, tmp_path):
+    folder, grid, sequences = str(tmp_path), feature_grid([3]), sequences_of(spark, TINY)
+    job.featurize_sequences(sequences, folder, grid[:1], max_size=4)
+    with pytest.raises(SettingError, match="max_size 4, not 9"):
+        job.featurize_sequences(sequences, folder, grid, max_size=9, resume=True)
+    with pytest.raises(SettingError, match="input"):
+        other = sequences_of(spark, TINY[::-1])
+        job.featurize_sequences(other, folder, grid, max_size=4, resume=True)
+
+
+def test_six_sets_take_three_passes_over_the_text(spark, tmp_path, monkeypatch):
+    seen, count = spark.sparkContext.accumulator(0), TermLookup.count
+
+    def counting(lookup, texts, *options):
+        seen.add(len(texts))
+        return count(lookup, texts, *options)
+
+    monkeypatch.setattr(TermLookup, "count", counting)
+    job.featurize_sequences(sequences_of(spark, TINY), str(tmp_path))
+    assert seen.value == 3 * len(TINY)
+
+
+@pytest.mark.parametrize("max_size", [2, 100])
+def test_presence_derived_from_counts_stays_sparse(spark, max_size):
+    counts, expected = (featurize(sequences_of(spark, TINY), 2, b, max_size) for b in (False, True))
+    derived = features_of(vectorize.as_presence(counts))
+    assert derived == features_of(expected) and set(map(type, derived.values())) == {SparseVector}
+
+
 def test_a_set_with_a_torn_mark_is_not_taken_as_finished(spark, tmp_path):
     sequences, setting = sequences_of(spark, TINY), FeatureSetting(3)
     job.featurize_sequences(sequences, str(tmp_path), [setting])
