@@ -72,16 +72,24 @@ class ShingleCounts:
     """The occurrences of all ``n``-shingles of a changing collection that began as ``start``.
 
     All shingles are kept, since one beyond a vocabulary's cap may climb into it. The sequences of
-    changed entries are kept too, to take their shingles off again when they are superseded.
+    changed entries are kept too, to take their shingles off again when they are superseded. With
+    ``expire``, old versions are deleted as in :class:`KeyedTable`, the first one included.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, n: int, start: DataFrame | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        n: int,
+        start: DataFrame | None = None,
+        expire: bool = False,
+    ):
         if start is None:
             start = small_frame(spark, [], "entry string, sequence string")
         self.n = n
         self.start = _before_any_change(start.select("entry", "sequence"))
-        self.counts = KeyedTable(spark, f"{folder}/counts", ["term"])
-        self.changed = KeyedTable(spark, f"{folder}/changed", ENTRY)
+        self.counts = KeyedTable(spark, f"{folder}/counts", ["term"], expire=expire)
+        self.changed = KeyedTable(spark, f"{folder}/changed", ENTRY, expire=expire)
         if not self.changed.version():
             self.counts.upsert(count_shingles(self.start, n), version=1)
             self.changed.create(self.start.limit(0))

@@ -61,8 +61,6 @@ def apply_models(vectors: DataFrame, waves: Iterable[ModelsBySet], kind: type[Mo
     opening = list(islice(waves, 2))
     if len(opening) < 2:
         return _describe(vectors, opening[0] if opening else {}, kind, F.col("in_file"))
-    if vectors.isStreaming:
-        raise WidthError("a stream needs models that fit the broadcast budget together")
     parts = (_describe(vectors, wave, kind, F.col("in_file")) for wave in chain(opening, waves))
     return reduce(DataFrame.union, map(materialize, parts))
 

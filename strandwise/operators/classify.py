@@ -13,7 +13,7 @@ from strandwise.operators.vectorize import Vectorizer
 def classify_sequences(
     sequences: DataFrame, vectorizer: Vectorizer, centres: DataFrame
 ) -> DataFrame:
-    """One row per sequence and model of ``centres``, for a table or a stream.
+    """One row per sequence and model of ``centres``.
 
     ``cluster`` and ``centre_distance`` are null for a sequence without a known shingle.
     """

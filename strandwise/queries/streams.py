@@ -46,7 +46,7 @@ def stream_featurize_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The vector of every arriving sequence under the saved vocabulary."""
     vectorizer = saved_vectorizer(spark, folder)
     output = _replay_changes(spark, folder, changes.featurize_changes, vectorizer)
-    stored = spark.read.parquet(output)
+    stored = spark.read.parquet(output).drop("batch")
     return stored.withColumn("features", format_counts(vector_fields(stored)))
 
 

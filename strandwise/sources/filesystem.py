@@ -25,6 +25,12 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot move {source} to {target}")
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a dataset that the caller itself has written."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)
+
+
 def write_note(spark: SparkSession, path: str, facts: dict) -> None:
     """Store a few facts as one small JSON file."""
     system, location = _locate(spark, path)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from strandwise.errors import LayoutError
 from strandwise.execution import cached
 from strandwise.operators.changes import latest_per_key
-from strandwise.sources.filesystem import finished_datasets, mark_finished
+from strandwise.sources.filesystem import finished_datasets, mark_finished, remove
 
 DELETED = "deleted"
 
@@ -19,14 +19,24 @@ class KeyedTable:
 
     A load writes only the rows that it changes, and counts once it is marked as finished. Reading
     lays the loads over the last snapshot. After ``max_loads`` loads, a new snapshot takes their
-    place; the datasets before it are no longer read and may be expired.
+    place, and the datasets before it are :meth:`superseded`. With ``expire``, this object deletes
+    those that it wrote itself, one load later; what earlier runs wrote is never deleted.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, key: Sequence[str], max_loads: int = 16):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        key: Sequence[str],
+        max_loads: int = 16,
+        expire: bool = False,
+    ):
         self.spark = spark
         self.folder = folder
         self.key = list(key)
         self.max_loads = max_loads
+        self.expire = expire
+        self._written: set[str] = set()
 
     def version(self) -> int:
         """The number of the last finished load, or 0 for a table that was never written."""
@@ -72,6 +82,10 @@ class KeyedTable:
         Loading a ``version`` again replaces that load, which makes a replayed batch harmless.
         """
         version = self.version() + 1 if version is None else version
+        if self.expire:
+            for path in self._written.intersection(self.superseded(version - 1)):
+                remove(self.spark, path)
+                self._written.remove(path)
         earlier = self._live_datasets(version - 1)
         if len(earlier) > self.max_loads:
             self._write(self.read_with_deleted(version - 1), version - 1, "snapshot")
@@ -82,10 +96,17 @@ class KeyedTable:
         else:
             self._write(rows, version, "snapshot")
 
+    def superseded(self, version: int | None = None) -> list[str]:
+        """The paths of the datasets that neither this ``version`` nor any later one needs."""
+        oldest = min(self._live_datasets(version), default="")
+        names = finished_datasets(self.spark, self.folder)
+        return [f"{self.folder}/{name}" for name in names if name < oldest]
+
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         path = f"{self.folder}/{version:012d}-{kind}"
         rows.write.mode("overwrite").parquet(path)
         mark_finished(self.spark, path)
+        self._written.add(path)
 
     def _live_datasets(self, version: int | None) -> list[str]:
         """The last snapshot up to ``version``, followed by the loads since."""

@@ -1,4 +1,7 @@
-"""Streams over the feed of added, revised and withdrawn sequences."""
+"""Streams over the feed of added, revised and withdrawn sequences.
+
+Each batch is vectorized and classified as a table, so vocabularies and models may have any size.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,12 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 from strandwise.functions.text import shingle_count
 from strandwise.functions.vectors import value_sum, vector_fields
 from strandwise.jobs.updates import ShingleCounts
-from strandwise.operators.changes import CHANGE_ORDER, latest_per_key
+from strandwise.operators.changes import CHANGE_ORDER, latest_per_key, newer_rows
 from strandwise.operators.classify import classify_sequences
 from strandwise.operators.vectorize import Vectorizer, drop_zero_vectors
 from strandwise.sources.feature_sets import FEATURE_COLUMNS
-from strandwise.sources.keyed_table import DELETED, KeyedTable
-from strandwise.streaming.sinks import start, start_upserting
+from strandwise.sources.keyed_table import DELETED
+from strandwise.streaming.sinks import computed, start, start_adding_up, start_upserting
 
 ASSIGNMENT_KEY = ["model_id", "entry"]
 DAY_KEY = ["day"]
@@ -28,10 +31,18 @@ def arriving_sequences(changes: DataFrame) -> DataFrame:
 def featurize_changes(
     changes: DataFrame, vectorizer: Vectorizer, output_folder: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append the non-zero vector of each arriving sequence to a Parquet table."""
-    vectors = drop_zero_vectors(vectorizer.transform(arriving_sequences(changes)))
-    writer = vectors.select("change_id", *FEATURE_COLUMNS).writeStream.format("parquet")
-    return start(writer.option("path", output_folder), output_folder, every)
+    """Append the non-zero vector of each arriving sequence to a Parquet table.
+
+    Each batch is a partition of the table, which a replay of the batch replaces.
+    """
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        with computed(batch):
+            vectors = drop_zero_vectors(vectorizer.transform(batch))
+            writer = vectors.select("change_id", *FEATURE_COLUMNS).write.mode("overwrite")
+            writer.parquet(f"{output_folder}/batch={batch_id}")
+
+    return start(arriving_sequences(changes), store, output_folder, every)
 
 
 def track_clusters(
@@ -43,47 +54,51 @@ def track_clusters(
 ) -> StreamingQuery:
     """Keep each changed entry's current cluster in a table keyed by ``ASSIGNMENT_KEY``.
 
-    Changes are classified first, so the state holds a cluster per entry instead of a sequence.
-    An entry whose latest change withdraws it or has no known shingle is deleted.
+    Only a batch's latest change of an entry is classified, and the table is all the state there
+    is. An entry whose latest change withdraws it or has no known shingle is deleted.
     """
-    gone = (F.col("withdrawn") | F.isnull("cluster")).alias(DELETED)
-    classified = classify_sequences(changes, vectorizer, centres).select(
-        *ASSIGNMENT_KEY, *CHANGE_ORDER, "cluster", "centre_distance", gone
-    )
-    table = KeyedTable(changes.sparkSession, output_folder, ASSIGNMENT_KEY)
-    return start_upserting(latest_per_key(classified, ASSIGNMENT_KEY, CHANGE_ORDER), table, every)
+
+    def news(batch: DataFrame, stored: DataFrame | None) -> DataFrame:
+        latest = latest_per_key(batch, ["entry"], CHANGE_ORDER)
+        gone = (F.col("withdrawn") | F.isnull("cluster")).alias(DELETED)
+        if stored is not None:
+            known = latest_per_key(stored.select("entry", *CHANGE_ORDER), ["entry"], CHANGE_ORDER)
+            latest = newer_rows(batch, known, ["entry"], CHANGE_ORDER)
+        return classify_sequences(latest, vectorizer, centres).select(
+            *ASSIGNMENT_KEY, *CHANGE_ORDER, "cluster", "centre_distance", gone
+        )
+
+    return start_upserting(changes, output_folder, ASSIGNMENT_KEY, every, news)
 
 
 def track_shingle_counts(
     changes: DataFrame, n: int, output_folder: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep :class:`ShingleCounts` current for the collection that the changes build up."""
-
-    def update(batch: DataFrame, _: int) -> None:
-        ShingleCounts(batch.sparkSession, output_folder, n).update(batch)
-
-    return start(changes.writeStream.foreachBatch(update), output_folder, every)
+    counts = ShingleCounts(changes.sparkSession, output_folder, n, expire=True)
+    return start(changes, lambda batch, _: counts.update(batch), output_folder, every)
 
 
 def track_daily_drops(
     changes: DataFrame, vectorizer: Vectorizer, output_folder: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep, per day of ``changed_at``, how much of what arrived the vocabulary fails to cover."""
-    vectors = vectorizer.transform(arriving_sequences(changes))
-    measured = vectors.select(
-        F.col("changed_at").cast("date").alias("day"),
-        (F.col("received_at") > F.col("changed_at") + F.expr(LATE_AFTER)).alias("late"),
-        shingle_count("sequence", vectorizer.n).alias("all"),
-        value_sum(vector_fields(vectors)).cast("int").alias("known"),
-    )
-    days = measured.groupBy(DAY_KEY).agg(
-        F.count("*").alias("total_rows"),
-        F.count_if(F.col("known") == 0).alias("dropped_rows"),
-        F.count_if("late").alias("late_rows"),
-        F.sum("all").alias("shingles"),
-        F.sum(F.col("all") - F.col("known")).alias("unknown_shingles"),
-    )
-    return start_upserting(days, KeyedTable(changes.sparkSession, output_folder, DAY_KEY), every)
+
+    def measure(batch: DataFrame) -> DataFrame:
+        vectors = vectorizer.transform(batch)
+        known = value_sum(vector_fields(vectors)).cast("int")
+        late = F.col("received_at") > F.col("changed_at") + F.expr(LATE_AFTER)
+        shingles = shingle_count("sequence", vectorizer.n)
+        return vectors.withColumn("known", known).select(
+            F.col("changed_at").cast("date").alias("day"),
+            F.lit(1).alias("total_rows"),
+            (F.col("known") == 0).cast("int").alias("dropped_rows"),
+            F.when(late, 1).otherwise(0).alias("late_rows"),
+            shingles.alias("shingles"),
+            (shingles - F.col("known")).alias("unknown_shingles"),
+        )
+
+    return start_adding_up(arriving_sequences(changes), measure, output_folder, DAY_KEY, every)
 
 
 def track_weekly_costs(
@@ -94,11 +109,11 @@ def track_weekly_costs(
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep the size and cost of every cluster per week of ``changed_at``, starting on Monday."""
-    classified = classify_sequences(arriving_sequences(changes), vectorizer, centres)
-    weeks = (
-        classified.where(F.isnotnull("cluster"))
-        .withColumn("week", F.trunc(F.col("changed_at").cast("date"), "week"))
-        .groupBy(WEEK_KEY)
-        .agg(F.count("*").alias("size"), F.sum("centre_distance").alias("cluster_cost"))
-    )
-    return start_upserting(weeks, KeyedTable(changes.sparkSession, output_folder, WEEK_KEY), every)
+
+    def measure(batch: DataFrame) -> DataFrame:
+        classified = classify_sequences(batch, vectorizer, centres).where(F.isnotnull("cluster"))
+        week = F.trunc(F.col("changed_at").cast("date"), "week")
+        figures = F.lit(1).alias("size"), F.col("centre_distance").alias("cluster_cost")
+        return classified.withColumn("week", week).select(*WEEK_KEY, *figures)
+
+    return start_adding_up(arriving_sequences(changes), measure, output_folder, WEEK_KEY, every)

@@ -15,17 +15,23 @@ from strandwise.sources.exports import (
     with_read_order,
 )
 from strandwise.sources.filesystem import exists
+from strandwise.streaming.replay import BATCH_BYTES, bounded_reader
 from strandwise.streaming.sinks import start
 
 SEQUENCES, QUARANTINE, FILES = "sequences", "quarantine", "files"
 
 
 def ingest_exports(
-    spark: SparkSession, inbox: str, output_folder: str, every: str | None = None
+    spark: SparkSession,
+    inbox: str,
+    output_folder: str,
+    every: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> StreamingQuery:
     """Append the records, rejected lines and names of new files to three tables.
 
     Each batch has a partition of its own in every table, which a replay of the batch replaces.
+    A batch takes files of at most ``batch_bytes`` together, or one larger file.
     """
 
     def load(batch: DataFrame, batch_id: int) -> None:
@@ -40,8 +46,8 @@ def ingest_exports(
             for name, rows in tables.items():
                 rows.write.mode("overwrite").parquet(f"{output_folder}/{name}/batch={batch_id}")
 
-    text = export_text(spark.readStream, inbox)
-    return start(text.writeStream.foreachBatch(load), output_folder, every)
+    text = export_text(bounded_reader(spark, batch_bytes), inbox)
+    return start(text, load, output_folder, every)
 
 
 def ingest_report(spark: SparkSession, output_folder: str) -> DataFrame:

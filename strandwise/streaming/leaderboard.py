@@ -6,7 +6,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from strandwise.functions.numbers import finite_or_null
 from strandwise.operators.trial_analysis import best_first
-from strandwise.sources.keyed_table import KeyedTable
 from strandwise.sources.results import SETTING_COLUMNS
 from strandwise.streaming.sinks import start_upserting
 
@@ -26,5 +25,4 @@ def track_best_trials(
         F.max("finished_at").alias("last_finished_at"),
         F.min_by(shown, best_first()).alias("best"),
     )
-    table = KeyedTable(results.sparkSession, output_folder, RUN_KEY)
-    return start_upserting(runs.select("*", "best.*").drop("best"), table, every)
+    return start_upserting(runs.select("*", "best.*").drop("best"), output_folder, RUN_KEY, every)

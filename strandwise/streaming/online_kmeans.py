@@ -14,7 +14,7 @@ from strandwise.operators.cluster_sums import cluster_sums
 from strandwise.operators.vectorize import Vectorizer, drop_zero_vectors
 from strandwise.sources.keyed_table import KeyedTable
 from strandwise.streaming.changes import arriving_sequences
-from strandwise.streaming.sinks import start
+from strandwise.streaming.sinks import computed, start
 
 
 def follow_centres(
@@ -33,7 +33,7 @@ def follow_centres(
     is multiplied by ``decay``: 1 remembers everything, and less lets the centres drift faster.
     Every version of the table is a valid table of saved centres.
     """
-    table = KeyedTable(changes.sparkSession, output_folder, CLUSTER)
+    table = KeyedTable(changes.sparkSession, output_folder, CLUSTER, expire=True)
     if not table.version():
         beginning = {
             "centre": vector_fields(centres, "centre"),
@@ -44,13 +44,11 @@ def follow_centres(
         table.create(centres.withColumns(beginning))
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        stored = KeyedTable(batch.sparkSession, output_folder, CLUSTER)
-        with cached(batch):
-            batch.count()
-            stored.upsert(absorb(stored.read(batch_id + 1), batch, decay), batch_id + 2)
+        with computed(batch), cached(vectorizer.transform(batch).select("features")) as vectors:
+            moved = absorb(table.read(batch_id + 1), drop_zero_vectors(vectors), decay)
+            table.upsert(moved, batch_id + 2)
 
-    vectors = drop_zero_vectors(vectorizer.transform(arriving_sequences(changes)))
-    return start(vectors.select("features").writeStream.foreachBatch(update), output_folder, every)
+    return start(arriving_sequences(changes), update, output_folder, every)
 
 
 def absorb(centres: DataFrame, vectors: DataFrame, decay: float = 1.0) -> DataFrame:

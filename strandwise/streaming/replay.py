@@ -2,12 +2,19 @@
 
 from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from strandwise.execution import scratch_folder
 
+BATCH_BYTES = 16 << 30
+
+
+def bounded_reader(spark: SparkSession, batch_bytes: int = BATCH_BYTES) -> DataStreamReader:
+    """A reader of file streams that works off a backlog in batches of about ``batch_bytes``."""
+    return spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+
 
 def time_slices(table: DataFrame, time: str, count: int) -> Iterator[DataFrame]:
     """All rows of ``table``, cut into ``count`` equally long periods of the column ``time``."""
@@ -18,10 +25,15 @@ def time_slices(table: DataFrame, time: str, count: int) -> Iterator[DataFrame]:
 
 
 def replay(
-    table: DataFrame, time: str, job: Callable[[DataFrame], StreamingQuery], deliveries: int = 2
+    table: DataFrame,
+    time: str,
+    job: Callable[[DataFrame], StreamingQuery],
+    deliveries: int = 2,
+    batch_bytes: int = BATCH_BYTES,
 ) -> None:
     """Deliver ``table`` as files in order of ``time``, restarting ``job`` for each delivery."""
     inbox = scratch_folder(table.sparkSession, "inbox")
     for delivery in time_slices(table, time, deliveries):
         delivery.write.mode("append").parquet(inbox)
-        job(table.sparkSession.readStream.schema(table.schema).parquet(inbox)).awaitTermination()
+        reader = bounded_reader(table.sparkSession, batch_bytes).schema(table.schema)
+        job(reader.parquet(inbox)).awaitTermination()

@@ -1,26 +1,90 @@
 """Start streams so that a restart loses and doubles nothing."""
 
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from strandwise.execution import cached, default_settings
 from strandwise.sources.keyed_table import KeyedTable
 
+# Keys are remembered for ever, so their state belongs on disk rather than in the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
-def start(writer: DataStreamWriter, folder: str, every: str | None = None) -> StreamingQuery:
-    """Start a stream whose progress lies in ``folder``.
+def start(
+    stream: DataFrame,
+    store: Callable[[DataFrame, int], None],
+    folder: str,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Call ``store`` with the new or changed rows of each batch, and its number.
 
-    It handles what has arrived and stops, or keeps running at an interval like ``"1 minute"``.
+    Progress lies in ``folder``. The stream handles what has arrived and stops, or keeps running at
+    an interval like ``"1 minute"``. State goes to RocksDB unless the session names another store.
     """
+    writer = stream.writeStream.outputMode("update").foreachBatch(store)
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{folder}/_progress").trigger(**trigger).start()
+    with default_settings(stream.sparkSession, STATE_SETTINGS):
+        return writer.option("checkpointLocation", f"{folder}/_progress").trigger(**trigger).start()
+
+
+@contextmanager
+def computed(batch: DataFrame) -> Iterator[None]:
+    """Compute a batch once and in full, as its stream's state needs, however it is then read."""
+    with cached(batch):
+        batch.count()
+        yield
 
 
 def start_upserting(
-    updates: DataFrame, table: KeyedTable, every: str | None = None
+    stream: DataFrame,
+    folder: str,
+    key: Sequence[str],
+    every: str | None = None,
+    changes: Callable[[DataFrame, DataFrame | None], DataFrame] | None = None,
 ) -> StreamingQuery:
-    """Upsert the rows that each batch of an aggregation changes. A batch is one table version."""
+    """Keep a table of which each batch is one version.
+
+    ``changes`` gets a batch and what was stored before it, if anything, and gives rows to upsert.
+    Without it, those are the batch's own.
+    """
+    table = KeyedTable(stream.sparkSession, folder, key, expire=True)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch, version=batch_id + 1)
+        if changes is None:
+            table.upsert(batch, version=batch_id + 1)
+            return
+        stored = table.read_with_deleted(batch_id) if batch_id else None
+        with computed(batch):
+            table.upsert(changes(batch, stored), version=batch_id + 1)
+
+    return start(stream, store, folder, every)
+
+
+def start_adding_up(
+    stream: DataFrame,
+    measure: Callable[[DataFrame], DataFrame],
+    folder: str,
+    key: Sequence[str],
+    every: str | None = None,
+) -> StreamingQuery:
+    """Keep the totals by ``key`` of all other columns that ``measure`` gives for each batch."""
+
+    def totals(batch: DataFrame, stored: DataFrame | None) -> DataFrame:
+        rows = measure(batch)
+        sums = [F.sum(name).alias(name) for name in rows.columns if name not in key]
+        fresh = rows.withColumn("_fresh", F.lit(True))
+        if stored is not None:
+            fresh = fresh.unionByName(stored.select(rows.columns), allowMissingColumns=True)
+        added = fresh.groupBy(*key).agg(*sums, F.max("_fresh").alias("_fresh"))
+        return added.where("_fresh").drop("_fresh")
 
-    return start(updates.writeStream.outputMode("update").foreachBatch(store), table.folder, every)
+    return start_upserting(stream, folder, key, every, totals)

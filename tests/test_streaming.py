@@ -16,6 +16,8 @@ from strandwise.sources.tables import read_table
 from strandwise.streaming import changes
 from strandwise.streaming.leaderboard import RUN_KEY, track_best_trials
 from strandwise.streaming.online_kmeans import follow_centres
+from strandwise.streaming.replay import replay
+from strandwise.streaming.sinks import start_adding_up
 from tests import brute_force as brute
 from tests.awkward_tables import COUNTS, TERMS, WIDTH
 from tests.comparing import assert_same_rows, run_sql
@@ -53,8 +55,10 @@ def feed(spark, awkward_tables, tmp_path) -> RoughFeed:
     return RoughFeed(spark, awkward_tables, tmp_path)
 
 
-@pytest.fixture
-def vectorizer(spark, awkward_tables):
+@pytest.fixture(params=["broadcast", "no_room_to_broadcast"])
+def vectorizer(spark, awkward_tables, request):
+    if request.param != "broadcast":
+        request.getfixturevalue(request.param)
     return saved_vectorizer(spark, awkward_tables)
 
 
@@ -98,9 +102,12 @@ def test_leaderboard(feed):
 
 def test_online_centres_are_decayed_running_means(feed, vectorizer, centres):
     deliveries = feed.run(follow_centres, vectorizer, centres, prior_weight=4, decay=0.5)
-    (saved,), (followed,) = load_centres(centres), load_centres(feed.table(CLUSTER))
+    saved, followed = (
+        {number: model for wave in load_centres(rows) for number, model in wave[COUNTS].items()}
+        for rows in (centres, feed.table(CLUSTER))
+    )
 
-    for model_id, model in saved[COUNTS].items():
+    for model_id, model in saved.items():
         expected, weights, seen = model.centres.to_dense(WIDTH), np.full(model.k, 4.0), set()
         for delivery in deliveries:
             texts = {row["change_id"]: row["sequence"] for row in delivery if not row["withdrawn"]}
@@ -112,4 +119,30 @@ def test_online_centres_are_decayed_running_means(feed, vectorizer, centres):
             sums = members.T @ (brute.unit(points) if model.distance == "cosine" else points)
             past, weights = weights / 2, weights / 2 + members.sum(axis=0)
             expected = (expected * past[:, None] + sums) / weights[:, None]
-        assert followed[COUNTS][model_id].centres.to_dense(WIDTH) == pytest.approx(expected)
+        assert followed[model_id].centres.to_dense(WIDTH) == pytest.approx(expected)
+
+
+def test_a_long_stream_keeps_its_state_on_disk_and_few_datasets(spark, tmp_path, configure):
+    configure("spark.sql.shuffle.partitions", 1)
+    rows = spark.range(0, 240, 1, 24).selectExpr("id", "id % 7 AS day", "int(id >= 210) AS time")
+    streams, folder = [], str(tmp_path)
+
+    def job(stream):
+        once = stream.dropDuplicates(["id"])
+        streams.append(start_adding_up(once, lambda batch: batch["day", "id"], folder, ["day"]))
+        return streams[-1]
+
+    replay(rows, "time", job, batch_bytes=1)
+    table = KeyedTable(spark, folder, ["day"])
+    assert len(streams) == 2 and table.version() >= 24
+    assert sorted(table.read().collect()) == sorted(rows.groupBy("day").sum("id").collect())
+    assert not table.superseded() and len(list(tmp_path.glob("0*"))) < 10
+    assert "rocksdb" in str(streams[-1].lastProgress["stateOperators"][0]["customMetrics"])
+
+
+def test_a_table_deletes_only_what_it_wrote_itself(spark, tmp_path):
+    earlier, later = (KeyedTable(spark, str(tmp_path), ["id"], 1, expire=True) for _ in range(2))
+    for number, table in enumerate([earlier, *[later] * 4]):
+        table.upsert(spark.range(number, number + 1))
+    assert later.read().count() == 5
+    assert [path.name[-10:] for path in tmp_path.glob("*0[12]-*")] == ["1-snapshot"]
