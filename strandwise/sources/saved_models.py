@@ -80,7 +80,7 @@ def load_projections(saved: DataFrame) -> Iterator[ModelsBySet[Projection]]:
 
 
 def models_table(spark: SparkSession, models: ModelsBySet) -> DataFrame:
-    """Models of one kind as the table that their loader reads."""
+    """Models of one kind as the table that their loader reads. Loaded, they assign as before."""
     tables = []
     for in_file, by_id in models.items():
         for model_id, model in by_id.items():
@@ -96,14 +96,14 @@ def _columns_of(model: CentreModel | SplitTree | Mixture | Projection) -> dict:
             return {
                 "distance": [model.distance] * model.k,
                 "cluster": np.arange(model.k, dtype=np.int32),
-                "centre": model.final_centres.to_arrow(model.width),
+                "centre": model.centres.to_arrow(model.width),
             }
         case SplitTree():
             return {
                 "distance": [model.distance] * len(model.paths),
                 "node": pa.array([int("1" + path, 2) for path in model.paths], pa.int64()),
                 "cluster": pa.array(map(model.clusters.get, model.paths), pa.int32()),
-                "centre": model.final_centres.to_arrow(model.width),
+                "centre": model.centres.to_arrow(model.width),
             }
         case Mixture():
             return {
