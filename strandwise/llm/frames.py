@@ -8,7 +8,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strandwise.errors import SettingError
-from strandwise.execution import broadcast_budget, scratch_folder, shuffle_partitions
+from strandwise.execution import (
+    broadcast_budget,
+    default_settings,
+    scratch_folder,
+    shuffle_partitions,
+)
 from strandwise.llm.arrays import CHUNK_BYTES, chunks, run_offsets, slices, weight_offsets
 
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -30,15 +35,11 @@ def stored(frame: DataFrame) -> DataFrame:
     """Write ``frame`` to the shared folder and read it back, so that it outlives any executor.
 
     Unlike a checkpoint, the table is compressed and can be read by column. The shuffle files that
-    led to it are released as soon as it is written.
+    led to it are released as soon as it is written, unless the session says otherwise.
     """
-    spark = frame.sparkSession
-    path, before = scratch_folder(spark, "corpus"), spark.conf.get(RELEASE_SHUFFLES)
-    spark.conf.set(RELEASE_SHUFFLES, "true")
-    try:
+    spark, path = frame.sparkSession, scratch_folder(frame.sparkSession, "corpus")
+    with default_settings(spark, {RELEASE_SHUFFLES: "true"}):
         frame.write.parquet(path)
-    finally:
-        spark.conf.set(RELEASE_SHUFFLES, before)
     return spark.read.schema(frame.schema).parquet(path)
 
 
