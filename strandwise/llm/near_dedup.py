@@ -89,7 +89,7 @@ def near_duplicates(documents: DataFrame, rule: NearRule = NearRule()) -> DataFr
     texts = identified_texts(documents)
     sketches = stored(map_chunks(texts, lambda batch: _sketch(batch, rule), SKETCHES))
     sets = sketches.where("n_shingles > 0").groupBy("set_key", "n_shingles", "bands")
-    sets = stored(sets.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("count")))
+    sets = stored(sets.agg(F.min("doc_id").alias("doc_id")))
     members = _neighbourhoods(sets, rule)
     texts = stored(texts.join(members, "doc_id", "semi"))
 
@@ -182,7 +182,11 @@ def _links(seats: DataFrame, texts: DataFrame, rule: NearRule) -> DataFrame:
 
 
 def _spanning_links(
-    known: np.ndarray, registers: np.ndarray, shingles: np.ndarray, offsets: np.ndarray, rule
+    known: np.ndarray,
+    registers: np.ndarray,
+    shingles: np.ndarray,
+    offsets: np.ndarray,
+    rule: NearRule,
 ) -> set[tuple[int, int]]:
     """For the ``known`` components of a tile's members, the smallest each is now connected to."""
     share = Fraction(str(rule.threshold)).limit_denominator(1 << 20)
