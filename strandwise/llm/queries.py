@@ -111,9 +111,10 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def with_quality_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add ``score``, learned from the text and length of the documents that are not held out."""
-    model = llm.fit_quality_model(documents, labels.where(~_held_out()), metadata_cols=["n_chars"])
-    return llm.score_quality(documents, model)
+    """Add ``n_bytes``, and a ``score`` learned from that and the text, without held-out labels."""
+    measured = documents.withColumn("n_bytes", F.zeroifnull(F.octet_length("text")))
+    model = llm.fit_quality_model(measured, labels.where(~_held_out()), metadata_cols=["n_bytes"])
+    return llm.score_quality(measured, model)
 
 
 def training_sequences(documents: DataFrame) -> DataFrame:
