@@ -1,7 +1,7 @@
 """Find and remove passages that repeat an earlier document, word for word or nearly."""
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 
 from strandwise.errors import SettingError
 from strandwise.llm.arrays import (
+    Words,
     binary_rows,
+    flat_lists,
     list_rows,
     offsets_of,
+    owners,
     ranges,
     run_hashes,
     run_offsets,
@@ -69,8 +72,10 @@ def find_passages(documents: DataFrame, rule: PassageRule = PassageRule()) -> Da
 
     Every seed is joined to its first occurrence in the corpus, so a passage in a million documents
     makes a million matches rather than all their pairs. The matches of two documents are chained,
-    and each chain, even of one seed, is aligned. A passage is thus found if any of its seeds first
-    occurs in an earlier copy of it. Words end at ASCII white space and are compared by a hash.
+    and each chain, even of one seed, is aligned. A passage made of common phrases can escape that,
+    since each of its seeds leads elsewhere. So a second search takes as seeds all remaining runs of
+    ``min_words`` words whose short seeds are all shared. In the end, no such run lies outside the
+    passages in two documents. Words end at ASCII white space and are compared by a hash.
 
     Returns ``doc_id``, the byte range ``start`` to ``end``, ``n_words``, ``edits``, ``source_id``
     and ``source_word``, the number of words before the passage there. Passages may overlap.
@@ -98,15 +103,33 @@ def remove_passages(documents: DataFrame, rule: PassageRule = PassageRule()) ->
 
 
 def _passages(texts: DataFrame, rule: PassageRule) -> DataFrame:
-    seeds = stored(map_chunks(texts, lambda batch: _seeds(batch, rule), SEEDS))
+    matches = _matches(map_chunks(texts, lambda batch: _short_seeds(batch, rule), SEEDS))
+    passages = _aligned(matches, texts, rule)
+
+    shared = matches.groupBy("doc_id").agg(F.collect_list("position").alias("shared"))
+    cut = F.flatten(F.collect_list(F.array("start", "end"))).alias("cut")
+    rest = texts.join(shared, "doc_id").join(passages.groupBy("doc_id").agg(cut), "doc_id", "left")
+    matches = _matches(map_chunks(rest, lambda batch: _remaining_runs(batch, rule), SEEDS))
+    verbatim = replace(rule, seed_words=rule.min_words, window=1)
+    return passages.union(_aligned(matches, texts, verbatim))
+
+
+def _matches(seeds: DataFrame) -> DataFrame:
+    """The positions of the seeds that several documents have, each with its first occurrence."""
+    seeds = stored(seeds)
     firsts = seeds.groupBy("seed").agg(
         F.min("doc_id").alias("source_id"),
         F.min_by("position", F.when(F.col("opens"), F.col("doc_id"))).alias("source"),
-        F.count_if("opens").alias("count"),
+        F.count_if("opens").alias("documents"),
+        F.count("*").alias("count"),
     )
-    firsts = stored(firsts.where("count > 1"))
+    firsts = stored(firsts.where("documents > 1").drop("documents"))
     matches = salted_join(seeds.drop("opens"), firsts.drop("count"), "seed", demand=firsts)
-    matches = matches.where("doc_id > source_id").drop("seed")
+    return stored(matches.drop("seed"))
+
+
+def _aligned(matches: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
+    matches = matches.where("doc_id > source_id")
     order = ["doc_id", "source_id", "position"]
     chains = stored(map_groups(matches, order, lambda batch: _chains(batch, rule), CHAINS))
 
@@ -117,16 +140,49 @@ def _passages(texts: DataFrame, rule: PassageRule) -> DataFrame:
     return stored(map_chunks(wanted, lambda batch: _align(batch, rule), schema))
 
 
-def _seeds(batch: pa.RecordBatch, rule: PassageRule) -> Iterator[pa.RecordBatch]:
-    """The seeds of each text. ``opens`` marks a seed's first occurrence in its text."""
-    words = split_words(batch["text"])
+def _window_seeds(words: Words, rule: PassageRule) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes of all runs of ``seed_words``, each window's first word, and that of its seed."""
     hashes = run_hashes(words.hashes, rule.seed_words)
-    windows = np.maximum(np.diff(words.offsets) - rule.seed_words - rule.window + 2, 0)
-    chosen = window_minima(hashes, rule.window)[ranges(words.offsets[:-1], windows)]
-    chosen = chosen[run_starts(chosen)]
+    counts = np.maximum(np.diff(words.offsets) - rule.seed_words - rule.window + 2, 0)
+    windows = ranges(words.offsets[:-1], counts)
+    return hashes, windows, window_minima(hashes, rule.window)[windows]
+
+
+def _short_seeds(batch: pa.RecordBatch, rule: PassageRule) -> Iterator[pa.RecordBatch]:
+    words = split_words(batch["text"])
+    hashes, _, chosen = _window_seeds(words, rule)
+    yield _seed_rows(batch, words, hashes, chosen[run_starts(chosen)])
+
+
+def _remaining_runs(batch: pa.RecordBatch, rule: PassageRule) -> Iterator[pa.RecordBatch]:
+    """As seeds, the runs of ``min_words`` with only ``shared`` seeds and no word in a ``cut``."""
+    words = split_words(batch["text"])
+    _, windows, chosen = _window_seeds(words, rule)
+    positions, offsets = flat_lists(batch["shared"])
+    promising = np.zeros(len(words.hashes), bool)
+    promising[windows] = np.isin(chosen, positions + words.offsets[owners(offsets)], kind="table")
+
+    bounds, offsets = flat_lists(batch["cut"])
+    bounds = np.searchsorted(words.starts, bounds + words.text_starts[owners(offsets)])
+    opened, closed = (np.bincount(bounds[n::2], minlength=len(promising) + 1) for n in (0, 1))
+    kept = np.cumsum(opened - closed)[:-1] == 0
+
+    def throughout(marks: np.ndarray, length: int) -> np.ndarray:
+        sums = offsets_of(marks)
+        return np.flatnonzero(sums[length:] - sums[:-length] == length)
+
+    likely = throughout(promising, rule.min_words - rule.seed_words - rule.window + 2)
+    starts = np.intersect1d(likely, throughout(kept, rule.min_words), assume_unique=True)
+    yield _seed_rows(batch, words, run_hashes(words.hashes, rule.min_words), starts)
+
+
+def _seed_rows(
+    batch: pa.RecordBatch, words: Words, hashes: np.ndarray, chosen: np.ndarray
+) -> pa.RecordBatch:
+    """The seeds at the words ``chosen``. ``opens`` marks a seed's first occurrence in its text."""
     chosen = chosen[np.argsort(hashes[chosen], kind="stable")]
     rows = np.searchsorted(words.offsets, chosen, "right") - 1
-    yield pa.record_batch(
+    return pa.record_batch(
         {
             "doc_id": batch["doc_id"].take(rows),
             "position": (chosen - words.offsets[rows]).astype(np.int32),

@@ -55,6 +55,15 @@ def test_swapped_passages_make_two_chains_and_the_text_between_stays(spark):
     assert found[1].text.strip() == found[2].text.strip() == own
 
 
+def test_a_passage_whose_seeds_all_lead_elsewhere_is_found(spark):
+    passage = words(80, 0)
+    fragments = [" ".join(passage[at : at + 40]) for at in range(0, 50, 10)] + ["ha " * 30]
+    whole = [f"{end} {body} {end}" for body in (" ".join(passage), "ha " * 60) for end in "ab"]
+    found = by_id(remove_passages(documents(spark, fragments + whole)))
+    assert [found[n].text.split() for n in (7, 9)] == [["b", "b"]] * 2
+    assert not any(found[n].n_removed for n in (*range(7), 8))
+
+
 def test_a_passage_in_most_texts_among_odd_rows(spark, no_room_to_broadcast):
     long, shared = prose(150_000, 1), prose(60, 2)
     texts = [*ODD_TEXTS, long, f"é {long}", *(f"{n} {shared} {n}" for n in range(400))]
