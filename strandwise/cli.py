@@ -18,6 +18,7 @@ from strandwise.operators.scaling import MAX_DENSE_WIDTH
 from strandwise.plans import grids
 from strandwise.session import build_session
 from strandwise.streaming.ingest import ingest_exports, ingest_report
+from strandwise.streaming.replay import BATCH_BYTES
 
 SHOWN_ROWS = 100
 
@@ -77,7 +78,8 @@ def _choose_k(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Load each export that appears in a folder exactly once."""
-    ingest_exports(spark, options.inbox, options.output, options.every).awaitTermination()
+    folders = options.inbox, options.output
+    ingest_exports(spark, *folders, options.every, options.batch_bytes).awaitTermination()
     return ingest_report(spark, options.output)
 
 
@@ -123,4 +125,5 @@ def _parser() -> argparse.ArgumentParser:
     cluster.add_argument("--results", help="folder for the results; by default the data folder")
     cluster.add_argument("--progress", help="folder for finished trials, to restart from")
     ingest.add_argument("--every", help='keep watching at this interval, such as "1 minute"')
+    ingest.add_argument("--batch-bytes", type=int, default=BATCH_BYTES)
     return parser
