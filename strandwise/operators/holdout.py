@@ -1,4 +1,4 @@
-"""Judge a number of clusters by its prediction strength (Tibshirani and Walther, 2005)."""
+"""Rate a number of clusters by its prediction strength (Tibshirani and Walther, 2005)."""
 
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence

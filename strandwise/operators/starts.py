@@ -62,7 +62,7 @@ def start_report(vectors: DataFrame, starts: DataFrame) -> DataFrame:
 
 
 class _Rounded(CentreModel):
-    """Single vectors are often equally far from another, so ties are judged after rounding."""
+    """Two vectors are often equally far from a third, so distances are compared after rounding."""
 
     def nearest_in(self, table: np.ndarray, vectors: SparseRows) -> tuple[np.ndarray, np.ndarray]:
         labels = table.round(DISTANCE_DECIMALS).argmin(axis=1)

@@ -63,7 +63,8 @@ def fit_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     terms = for_each_shingle_size(
         spark, lambda n: vocabulary.rank_terms(count_terms(sequences, shingles("sequence", n)))
     )
-    terms.withColumnRenamed("sequences", "proteins").write.parquet(path)
+    holders = F.col("sequences").alias("proteins")
+    terms.select("n_shingles", "term_index", "term", "term_count", holders).write.parquet(path)
     return spark.read.parquet(path)
 
 
