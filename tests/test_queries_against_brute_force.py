@@ -166,7 +166,9 @@ def test_saved_mixtures_weigh_vectors_exactly(spark, folder):
         densities = np.logaddexp.reduce(brute.log_terms(points, *mixture), axis=1)
         shares = brute.memberships(points, *mixture)
         rows, total = members[members.model_id == model_id], totals[totals.model_id == model_id]
-        assert list(rows.entry) == entries and list(rows.cluster) == list(shares.argmax(axis=1))
+        # One hand-built vector is an exact tie, which noise in the last bits must not decide.
+        likeliest = shares.round(13).argmax(axis=1)
+        assert list(rows.entry) == entries and list(rows.cluster) == list(likeliest)
         assert rows.probability.to_numpy() == approx(shares.max(axis=1), rel=1e-9)
         assert rows.log_density.to_numpy() == approx(densities, rel=1e-9)
         mean = densities.mean() if entries else np.nan
