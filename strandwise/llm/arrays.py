@@ -65,7 +65,9 @@ def weight_offsets(texts: pa.Array) -> np.ndarray:
 
 def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
     """Runs of rows small enough that arrays with an element per byte stay small."""
-    return slices(weight_offsets(texts), limit)
+    yield from slices(weight_offsets(texts), limit)
+    # Workers live on from job to job, and Arrow would keep the most that any of them needed.
+    pa.default_memory_pool().release_unused()
 
 
 def flat_bytes(texts: pa.Array, end: bytes = b"") -> tuple[np.ndarray, np.ndarray]:

@@ -17,6 +17,8 @@ RANK_SHIFT = SYMBOL_BITS + POSITION_BITS
 NO_MERGE = 1 << 62
 SYMBOLS_AT_ONCE = 1 << 16
 LONG_WORD = 256
+# More bytes of text at once make more words repeats that cost nothing, but take more memory.
+ENCODED_AT_ONCE = 4 << 20
 
 
 class MergeTable:

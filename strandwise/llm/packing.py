@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandwise.llm.arrays import (
-    CHUNK_BYTES,
     binary_rows,
     chunks,
     flat_bytes,
@@ -21,6 +20,7 @@ from strandwise.llm.arrays import (
     run_offsets,
 )
 from strandwise.llm.frames import identified_texts, require_positive, stored
+from strandwise.llm.merging import ENCODED_AT_ONCE
 from strandwise.llm.word_tokens import WordTokenizer
 
 # BM25's usual saturation of term counts and weight of a document's length.
@@ -142,7 +142,7 @@ def _tokenise(
     shuffled = np.argsort(mix(np.arange(1, size + 1, dtype=np.uint64))).astype(kind)
     shuffled[end_id] = size - 1
     for batch in batches:
-        for rows in chunks(batch["text"], 16 * CHUNK_BYTES):
+        for rows in chunks(batch["text"], ENCODED_AT_ONCE):
             ids, offsets = flat_lists(tokenizer.encode(batch["text"][rows]))
             ids = np.insert(ids.astype(kind), offsets[1:], end_id)
             offsets += np.arange(len(offsets))
