@@ -12,7 +12,7 @@ from strandwise.llm.packing import pack_documents
 from strandwise.llm.passage_dedup import PassageRule, find_passages, remove_passages
 from strandwise.llm.quality import QualityModel, fit_quality_model, score_quality
 from strandwise.llm.secret_scan import Rule, find_secrets, redact_secrets
-from strandwise.llm.sentence_pieces import decode_pieces, encode_pieces
+from strandwise.llm.sentence_pieces import decode_pieces, encode_pieces, round_trip_pieces
 from strandwise.llm.suffix_dedup import remove_repeated_strings
 
 __all__ = [
@@ -34,6 +34,7 @@ __all__ = [
     "remove_passages",
     "remove_repeated_lines",
     "remove_repeated_strings",
+    "round_trip_pieces",
     "score_quality",
     "with_fingerprints",
 ]

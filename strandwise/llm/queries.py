@@ -4,16 +4,12 @@ Long outputs are reported as digests, so that two runs are easy to compare. Toke
 looked up in the folder that the environment variable ``TOKENIZER_DIR`` names.
 """
 
-import hashlib
 import os
-from itertools import pairwise
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strandwise import llm
-from strandwise.llm.arrays import flat_lists
 from strandwise.llm.secret_scan import BASE_RULES
 from strandwise.sources.tables import read_table
 
@@ -52,19 +48,12 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
 
 def sentence_piece_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's SentencePiece ids and of the text decoded from them."""
-
-    def sha256(rows: pa.Array) -> pa.Array:
-        ids, offsets = flat_lists(rows)
-        ids = ids.astype("<i4", copy=False)
-        return pa.array([hashlib.sha256(ids[a:b]).hexdigest() for a, b in pairwise(offsets)])
-
     model = _tokenizer_file("piece_bpe_32k.model")
-    encoded = llm.encode_pieces(_documents(spark, folder), model).select("doc_id", "ids")
-    return llm.decode_pieces(encoded, model).select(
+    return llm.round_trip_pieces(_documents(spark, folder), model).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(sha256, "string")("ids").alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
+        F.floor(F.length("ids") / 4).alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -22,7 +22,7 @@ from strandwise.llm.arrays import (
     slices,
 )
 from strandwise.llm.frames import text_function, text_or_empty
-from strandwise.llm.merging import MergeTable, merge_words
+from strandwise.llm.merging import ENCODED_AT_ONCE, MergeTable, merge_words
 
 SPACE_MARK = "▁"
 PROBE = "  Ｗide ﬁne  unbelievable\ttokenisation of 1234 études\n\U00010330   "
@@ -47,7 +47,7 @@ def encode_pieces(
     """
     model = PieceModel(model_path)
     encode = text_function(
-        lambda texts: model.encode(texts, add_bos, add_eos), "array<int>", 4 * CHUNK_BYTES
+        lambda texts: model.encode(texts, add_bos, add_eos), "array<int>", ENCODED_AT_ONCE
     )
     return documents.withColumn(output_col, encode(text_or_empty(text_col)))
 
@@ -70,6 +70,25 @@ def decode_pieces(
     return encoded.withColumn(output_col, F.arrow_udf(decode, "string")(ids_col))
 
 
+def round_trip_pieces(documents: DataFrame, model_path: str, text_col: str = "text") -> DataFrame:
+    """Encode and decode in one step, to store ids and see at once what they lose.
+
+    Adds ``ids``, with the begin and end ids, as the little-endian 32-bit integers of a training
+    file, and the ``decoded`` text. Odd rows fare as in :func:`encode_pieces`.
+    """
+    model = PieceModel(model_path)
+
+    def both_ways(texts: pa.Array) -> pa.Array:
+        rows = model.encode(texts, add_bos=True, add_eos=True)
+        ids, offsets = flat_lists(rows)
+        fields = [binary_rows(ids.astype("<u4"), offsets), model.decode(rows)]
+        return pa.StructArray.from_arrays(fields, ["ids", "decoded"])
+
+    trip = text_function(both_ways, "ids binary, decoded string", ENCODED_AT_ONCE)
+    done = documents.withColumn("ids", trip(text_or_empty(text_col)))
+    return done.withColumns({"ids": done.ids.ids, "decoded": done.ids.decoded})
+
+
 class PieceModel:
     """The tables of a SentencePiece model. The library only reads the file and answers one probe.
 

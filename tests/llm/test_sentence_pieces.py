@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
-from strandwise.llm import decode_pieces, encode_pieces, queries
+from strandwise.llm import decode_pieces, encode_pieces, queries, round_trip_pieces
 from strandwise.llm.sentence_pieces import PieceModel
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
 
@@ -54,6 +54,8 @@ def test_odd_rows_and_very_long_words_make_the_round_trip(spark, path, library):
     for row in rows:
         assert row.ids == library.encode(row.text or "", add_bos=True, add_eos=True)
         assert row.decoded == library.decode(row.ids) == (row.text or "").replace("▁", " ")
+    for row, both in zip(rows, round_trip_pieces(frame, path).collect(), strict=True):
+        assert (np.frombuffer(both.ids, "<u4").tolist(), both.decoded) == (row.ids, row.decoded)
     assert decode_pieces(encode_pieces(documents(spark, []), path), path).collect() == []
 
 
