@@ -132,6 +132,13 @@ def _extend(ours: list[int], theirs: list[int], penalty: float) -> tuple[int, in
             best, top = (front[diagonal], front[diagonal] + diagonal, edits), score
         if edits - best[2] >= PATIENCE or front[diagonal] == len(ours):
             return best
+        # Edits this costly pay off only through two equal words in a row, and mostly none is near.
+        if not edits and penalty >= 2 and _pairs(ours, best[0]).isdisjoint(_pairs(theirs, best[1])):
+            return best
+
+
+def _pairs(words: list[int], start: int) -> set[tuple[int, int]]:
+    return set(pairwise(words[start : start + 2 * PATIENCE + 2]))
 
 
 def align_chain(
