@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strandwise.execution import cores
 from strandwise.llm.arrays import (
     binary_rows,
     chunks,
@@ -26,6 +27,7 @@ from strandwise.llm.word_tokens import WordTokenizer
 # BM25's usual saturation of term counts and weight of a document's length.
 K1 = 1.2
 B = 0.75
+SHARDS_PER_TASK = 4
 TOKENISED = "doc_id long, doc_tokens long, topic long, ids binary"
 PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
@@ -77,7 +79,9 @@ def pack_documents(
     layout = topics.select(["topic", "mass"]).append_column("before", pa.array(before[:-1]))
     placed = tokenised.join(F.broadcast(documents.sparkSession.createDataFrame(layout)), "topic")
     place = F.col("before") + F.pmod(F.xxhash64("doc_id"), "mass")
-    sharded = placed.select("doc_id", "ids", F.floor(place / shard_tokens).alias("shard"))
+    sharded = placed.select("doc_id", "ids", (place / shard_tokens).cast("int").alias("shard"))
+    tasks = int(before[-1] // (shard_tokens * SHARDS_PER_TASK)) + 1
+    sharded = sharded.repartitionById(max(tasks, cores(documents.sparkSession)), "shard")
     return sharded.groupBy("shard").applyInArrow(
         lambda shard: _pack_shard(shard, weights, window, query_terms), PIECES
     )
