@@ -100,7 +100,7 @@ def test_an_empty_table_has_no_pieces(spark, path):
     assert pack_documents(documents(spark, []), path, 2).collect() == []
 
 
-def test_query_has_the_checksums_of_the_library(spark, tiny_tables, generated_texts, ids_of):
+def test_query_holds_the_ids_of_the_library(spark, tiny_tables, generated_texts, ids_of):
     pieces = queries.packed_pieces(spark, tiny_tables).collect()
     ids = {n: np.array([*ids_of(text), 2], "<u4") for n, text in generated_texts.items()}
     for piece in pieces:
