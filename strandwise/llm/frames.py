@@ -48,6 +48,15 @@ def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
+def computed_once(value: Column | str, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, for a costly ``value`` that is read for every element of an array.
+
+    A column of its own is not enough: to push down a caller's filter, the optimizer replaces the
+    column by its definition, which is then computed anew for each element.
+    """
+    return F.transform(F.array(value), use)[0]
+
+
 def one_per_id(documents: DataFrame) -> DataFrame:
     """One row for each ``doc_id``, for operators whose results point at documents.
 
@@ -174,16 +183,19 @@ def cut_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
         F.coalesce("removed", F.array()).alias("removed"),
     )
     size = F.length("content").cast("long")
-    between = F.zip_with(
-        F.array_prepend("removed.end", F.lit(0).cast("long")),
-        F.array_append("removed.start", size),
-        lambda start, end: F.substr("content", start + 1, end - start).cast("string"),
-    )
+
+    def between(content: Column) -> Column:
+        return F.zip_with(
+            F.array_prepend("removed.end", F.lit(0).cast("long")),
+            F.array_append("removed.start", size),
+            lambda start, end: F.substr(content, start + 1, end - start).cast("string"),
+        )
+
     lost = F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span.end - span.start)
     return joined.select(
         "doc_id",
         size.alias("n_bytes"),
         lost.alias("n_removed"),
         "removed",
-        F.array_join(between, "").cast("binary").alias("kept"),
+        F.array_join(computed_once("content", between), "").cast("binary").alias("kept"),
     )

@@ -3,7 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strandwise.llm.frames import one_per_id, require_positive, salted_join, stored, text_or_empty
+from strandwise.llm.frames import (
+    computed_once,
+    one_per_id,
+    require_positive,
+    salted_join,
+    stored,
+    text_or_empty,
+)
 
 
 def remove_repeated_lines(documents: DataFrame, min_lines: int = 3) -> DataFrame:
@@ -97,7 +104,8 @@ def _delete(documents: DataFrame, repeats: DataFrame) -> DataFrame:
         F.coalesce(F.array_distinct("repeated"), F.array()).alias("repeated"),
     )
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "repeated")
-    shortened = F.array_join(F.transform(staying, lambda number: F.get("lines", number)), "\n")
+    kept = computed_once("lines", lambda lines: F.transform(staying, lambda at: F.get(lines, at)))
+    shortened = F.array_join(kept, "\n")
     row = (
         F.col("row")
         .withField("text", F.when(F.size("repeated") > 0, shortened).otherwise(text))

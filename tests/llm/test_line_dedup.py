@@ -41,6 +41,14 @@ def test_a_very_long_text_and_a_run_in_most_texts(spark, no_room_to_broadcast):
     assert_like_brute_force(spark, [long, *crowd], 3)
 
 
+def test_a_filter_on_the_result_does_not_split_the_text_once_per_line(spark):
+    found = remove_repeated_lines(documents(spark, ["a\nb\nc", "a\nb\nc", "a\nb\nc\nd"]))
+    filled = found.where("text != ''")
+    plan = filled._jdf.queryExecution().optimizedPlan().toString()
+    assert "lambdafunction(lambda " in plan and "lambdafunction(CASE" not in plan
+    assert {n: row.text for n, row in by_id(filled).items()} == {0: "a\nb\nc", 2: "d"}
+
+
 def test_other_columns_stay_and_each_id_counts_once(spark):
     frame = documents(spark, ["a\nb\nc"] * 4, [2, 1, 1, None]).withColumn("n_lines", F.lit("x"))
     found = remove_repeated_lines(frame)
