@@ -40,6 +40,7 @@ from strandwise.llm.set_sketch import JointEstimate, band_keys, sketch_sets
 TILE_SHINGLES = 1 << 19
 SLOT_SHINGLES = 1 << 14
 SKETCHES = "doc_id long, n_shingles long, set_key binary, bands array<long>"
+TALLY = ("shingles", "components", "holders")
 
 
 @dataclass(frozen=True)
@@ -219,8 +220,9 @@ def _links_across_tiles(
     """The links, if any, that tiling hid in the neighbourhoods ``crowds``.
 
     Members of a neighbourhood's main component need not meet one another, which settles a large
-    group of near copies. Members with too many shingles of their own can link with nobody, which
-    settles a crowd that shares a passage. The rest meet all others, one pair of tiles at a time.
+    group of near copies. Members with too many shingles that only their component has can link with
+    no other, which settles a crowd that shares a passage, even if each text comes in several
+    versions. The rest meet all others, one pair of tiles at a time.
     """
     if crowds.count() == 0:
         return None
@@ -249,35 +251,48 @@ def _links_across_tiles(
 
 
 def _loners(crowds: DataFrame, texts: DataFrame, rule: NearRule) -> DataFrame:
-    """The members of ``crowds`` that share too few shingles with all the others put together."""
-    members = crowds.select("doc_id", "n_shingles").distinct()
+    """The members of ``crowds`` that share too few shingles with all other components together.
+
+    A shingle is private to a component if all its members in ``crowds`` have it, and nobody else.
+    Its holders are counted rather than listed, so it travels once per batch however many they are.
+    """
+    members = crowds.select("doc_id", "n_shingles", "component_id").distinct()
     slots = members.agg(F.sum("n_shingles")).first()[0] // SLOT_SHINGLES + 1
 
     def deal(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        """Lists of shingles by slot. Two occurrences say as much as any number."""
         shingles, offsets = shingle_sets(batch["text"], rule.shingle_words)
-        order = np.lexsort((shingles, shingles % slots))
-        fresh = run_starts(shingles[order])
-        order = order[fresh | np.roll(fresh, 1)]
-        slot = (shingles[order] % slots).view(np.int64)
-        runs = run_offsets(slot)
-        yield pa.record_batch(
-            {
-                "slot": slot[runs[:-1]],
-                "shingles": list_rows(shingles[order].view(np.int64), runs),
-                "doc_ids": list_rows(batch["doc_id"].take(owners(offsets)[order]), runs),
-            }
-        )
+        components = batch["component_id"].to_numpy()[owners(offsets)]
+        tally = _tally(shingles.view(np.int64), components, np.ones_like(components))
+        slot = tally[0] % slots
+        order = np.argsort(slot)
+        runs = run_offsets(slot[order])
+        lists = [list_rows(column[order], runs) for column in tally]
+        yield pa.record_batch([slot[order[runs[:-1]]], *lists], ["slot", *TALLY])
 
     def count_private(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        shingles, doc_ids = (flat_lists(batch[name])[0] for name in ("shingles", "doc_ids"))
-        _, first, counts = np.unique(shingles, return_index=True, return_counts=True)
-        doc_ids, counts = np.unique(doc_ids[first[counts == 1]], return_counts=True)
-        yield pa.record_batch({"doc_id": doc_ids, "private": counts})
-
-    lists = "slot long, shingles array<long>, doc_ids array<long>"
-    dealt = map_chunks(texts.join(members, "doc_id", "semi"), deal, lists)
-    private = map_groups(dealt, ["slot"], count_private, "doc_id long, private long")
-    private = private.groupBy("doc_id").agg(F.sum("private").alias("private"))
+        _, components, holders = _tally(*(flat_lists(batch[name])[0] for name in TALLY))
+        held = pa.table({"component_id": components, "holders": holders})
+        counts = held.group_by(held.column_names, use_threads=False).aggregate([([], "count_all")])
+        yield from counts.rename_columns({"count_all": "private"}).to_batches()
+
+    lists = ", ".join(["slot long", *(f"{name} array<long>" for name in TALLY)])
+    dealt = map_chunks(texts.join(members.drop("n_shingles"), "doc_id"), deal, lists)
+    counted = "component_id long, holders long, private long"
+    private = map_groups(dealt, ["slot"], count_private, counted)
+    private = private.groupBy("component_id", "holders").agg(F.sum("private").alias("private"))
+    sizes = members.groupBy("component_id").agg(F.count("*").alias("holders"))
+    private = stored(private.join(sizes, sizes.columns, "semi").drop("holders"))
     shared = 1 - F.col("private") / F.col("n_shingles")
-    return members.join(private, "doc_id").where(shared < rule.threshold - 1e-9).select("doc_id")
+    members = narrow_join(members, private, "component_id")
+    return members.where(shared < rule.threshold - 1e-9).select("doc_id")
+
+
+def _tally(
+    shingles: np.ndarray, components: np.ndarray, holders: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each shingle once, a component with it, and its holders there: 0 if another has it too."""
+    order = np.argsort(shingles)
+    shingles, components = shingles[order], components[order]
+    starts = run_offsets(shingles)[:-1]
+    alone = np.minimum.reduceat(components, starts) == np.maximum.reduceat(components, starts)
+    return shingles[starts], components[starts], np.add.reduceat(holders[order], starts) * alone

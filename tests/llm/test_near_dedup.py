@@ -71,6 +71,35 @@ def test_crowds_are_tiled_without_losing_a_link(spark, no_room_to_broadcast, mon
     assert found_across[0] is not None
 
 
+def test_pages_of_one_template_in_several_versions_do_not_all_meet(spark, monkeypatch):
+    pages = [words(60, 1) + words(20, 10 + n) for n in range(60)]
+    texts = [" ".join([*page, day]) for day in ("monday", "friday") for page in pages]
+    links, seats = near_dedup._links, []
+
+    def recording(seated, *arguments):
+        seats.append(seated.collect())
+        return links(seated, *arguments)
+
+    monkeypatch.setattr(near_dedup, "_links", recording)
+    found = by_id(near_dedup.near_duplicates(documents(spark, texts), NearRule(tile_size=8)))
+    assert found == by_brute_force(texts, 80)
+    # Only where a page is the pivot of a crowd can tiling have kept its two versions apart.
+    pivots = {seat.pivot for seat in seats[0] if seat.tiles > 1}
+    assert {seat.doc_id % len(pages) for seat in seats[1]} <= pivots
+    assert len(seats[1]) < len(pages)
+
+
+def test_tallies_of_parts_find_the_shingles_that_just_one_whole_component_has():
+    chance, components = np.random.default_rng(0), np.array([0, 0, 1, 1, 1, 2])
+    held = chance.random((2000, len(components))) < 0.4
+    shingles, members = np.nonzero(held)
+    entries = np.stack([shingles, components[members], np.ones_like(members)])
+    parts = [near_dedup._tally(*entries[:, members % 2 == part]) for part in (0, 1)]
+    shingles, owners, holders = near_dedup._tally(*np.hstack(parts))
+    private = [n for n, row in enumerate(held) for c in range(3) if all(row == (components == c))]
+    assert shingles[holders == np.bincount(components)[owners]].tolist() == private
+
+
 def test_repeated_rows_null_ids_and_an_empty_table(spark):
     found = near_duplicates(documents(spark, [prose(9, 1)] * 4, [3, 3, None, -8]))
     assert sorted(found.collect()) == [(-8, 5, -8, True), (3, 5, -8, False)]
