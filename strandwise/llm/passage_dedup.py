@@ -1,18 +1,19 @@
 """Find and remove passages that repeat an earlier document, word for word or nearly."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strandwise.errors import SettingError
 from strandwise.llm.arrays import (
     Words,
     binary_rows,
+    flat_bytes,
     flat_lists,
     list_rows,
     offsets_of,
@@ -21,10 +22,19 @@ from strandwise.llm.arrays import (
     run_hashes,
     run_offsets,
     run_starts,
+    slices,
     split_words,
     window_minima,
 )
 from strandwise.llm.chaining import Match, align_chain, collinear_chains
+from strandwise.llm.flanks import (
+    NO_WORD,
+    allowed_edits,
+    best_passages,
+    crowded,
+    furthest_matches,
+    padded,
+)
 from strandwise.llm.frames import (
     cut_spans,
     identified_texts,
@@ -40,15 +50,25 @@ CODE = np.dtype("<u4")
 SEEDS = "doc_id long, position int, seed long, opens boolean"
 CHAINS = "doc_id long, source_id long, low long, high long, matches array<long>"
 PASSAGE_COLUMNS = ("doc_id", "start", "end", "n_words", "edits", "source_id", "source_word")
+PASSAGES = ", ".join(f"`{name}` long" for name in PASSAGE_COLUMNS)
+ANCHORS = "doc_id long, position long, seed long, before long, asks boolean, leads boolean"
+FLANKED = (
+    "doc_id long, position long, seed long, asks boolean, leads boolean, across long, down long, "
+    "flanks binary"
+)
+HIT_COLUMNS = ("doc_id", "position", "source_id", "source_word", "word", "n_words", "edits")
+TILE_SIDE = 2048
+PAIRS_AT_ONCE = 4096
 
 
 @dataclass(frozen=True)
 class PassageRule:
     """What counts as a repeated passage, and how it is looked for.
 
-    A passage has ``min_words`` words or more, and edits for at most ``1 - identity`` of them. Seeds
-    are runs of ``seed_words`` words: the one with the least hash of every ``window`` in a row. So
-    texts that agree in ``seed_words + window - 1`` words in a row are sure to share a seed.
+    A passage has ``min_words`` words or more, and edits for at most ``1 - identity`` of them. Its
+    first and last words are unchanged. A quick search takes the close copies out of the way: its
+    seeds are runs of ``seed_words`` words, the one with the least hash of every ``window`` in a
+    row. The full search then takes every run of ``sure_words`` as a seed.
     """
 
     min_words: int = 50
@@ -66,6 +86,23 @@ class PassageRule:
         """How far an alignment may run beyond the outermost seeds, in words."""
         return self.min_words + self.window
 
+    @property
+    def span(self) -> int:
+        """The words that the full search aligns each way: two runs too short alone, and a gap."""
+        return round(2 * self.min_words / self.identity)
+
+    @property
+    def sure_words(self) -> int:
+        """The unchanged words in a row that every passage has, wherever its edits lie."""
+        words = np.arange(self.min_words, self.span + 1)
+        return int((words // (allowed_edits(words, self.identity) + 1)).min())
+
+    @property
+    def sure_seeds(self) -> int:
+        """The unchanged runs of ``sure_words`` that every passage has."""
+        words = np.arange(self.min_words, self.span + 1)
+        return int((words + 1 - self.sure_words * (allowed_edits(words, self.identity) + 1)).min())
+
 
 def find_passages(documents: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
     """List the passages that a document shares with one of a smaller ``doc_id``.
@@ -75,7 +112,8 @@ def find_passages(documents: DataFrame, rule: PassageRule = PassageRule()) -> Da
     and each chain, even of one seed, is aligned. A passage made of common phrases can escape that,
     since each of its seeds leads elsewhere. So a second search takes as seeds all remaining runs of
     ``min_words`` words whose short seeds are all shared. In the end, no such run lies outside the
-    passages in two documents. Words end at ASCII white space and are compared by a hash.
+    passages in two documents. Last, the full search aligns around the uncut runs of ``sure_words``
+    that occur earlier. Words end at ASCII white space and are compared by a hash.
 
     Returns ``doc_id``, the byte range ``start`` to ``end``, ``n_words``, ``edits``, ``source_id``
     and ``source_word``, the number of words before the passage there. Passages may overlap.
@@ -111,7 +149,8 @@ def _passages(texts: DataFrame, rule: PassageRule) -> DataFrame:
     rest = texts.join(shared, "doc_id").join(passages.groupBy("doc_id").agg(cut), "doc_id", "left")
     matches = _matches(map_chunks(rest, lambda batch: _remaining_runs(batch, rule), SEEDS))
     verbatim = replace(rule, seed_words=rule.min_words, window=1)
-    return passages.union(_aligned(matches, texts, verbatim))
+    passages = passages.union(_aligned(matches, texts, verbatim))
+    return passages.union(_full_search(texts, passages, rule))
 
 
 def _matches(seeds: DataFrame) -> DataFrame:
@@ -136,8 +175,7 @@ def _aligned(matches: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFra
     chain = F.struct("source_id", "low", "matches", "codes")
     wanted = _with_source_words(chains, texts).groupBy("doc_id")
     wanted = texts.join(wanted.agg(F.collect_list(chain).alias("chains")), "doc_id")
-    schema = ", ".join(f"`{name}` long" for name in PASSAGE_COLUMNS)
-    return stored(map_chunks(wanted, lambda batch: _align(batch, rule), schema))
+    return stored(map_chunks(wanted, lambda batch: _align(batch, rule), PASSAGES))
 
 
 def _window_seeds(words: Words, rule: PassageRule) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -258,3 +296,155 @@ def _align(batch: pa.RecordBatch, rule: PassageRule) -> Iterator[pa.RecordBatch]
                     )
     columns = np.array(sorted(found), np.int64).reshape(-1, len(PASSAGE_COLUMNS)).T.copy()
     yield pa.record_batch(list(columns), list(PASSAGE_COLUMNS))
+
+
+def _full_search(texts: DataFrame, known: DataFrame, rule: PassageRule) -> DataFrame:
+    """The passages around the runs of ``sure_words`` that the ``known`` passages leave uncut."""
+    anchors = _anchors(texts, known, rule)
+    anchor = F.struct("position", "seed", "asks", "leads", "across", "down")
+    wanted = anchors.groupBy("doc_id").agg(F.collect_list(anchor).alias("anchors"))
+    flanked = map_chunks(texts.join(wanted, "doc_id"), lambda batch: _flank(batch, rule), FLANKED)
+
+    schema = ", ".join(f"{name} long" for name in HIT_COLUMNS)
+    order = ["tile", "doc_id", "offers", "position"]
+    hits = map_groups(_tiled(flanked), order, lambda batch: _compare(batch, rule), schema, "flanks")
+    hits = hits.groupBy("doc_id", "position").agg(F.min(F.struct(*HIT_COLUMNS[2:])).alias("hit"))
+    hits = hits.groupBy("doc_id").agg(F.collect_set("hit").alias("hits"))
+    return stored(map_chunks(texts.join(hits, "doc_id"), _in_bytes, PASSAGES))
+
+
+def _anchors(texts: DataFrame, known: DataFrame, rule: PassageRule) -> DataFrame:
+    """The occurrences of seeds that need comparing, and how many tiles each seed's take."""
+    every = replace(rule, seed_words=rule.sure_words, window=1)
+    matches = _matches(map_chunks(texts, lambda batch: _short_seeds(batch, every), SEEDS))
+    later = F.when(F.col("doc_id") > F.col("source_id"), F.col("position"))
+    shared = matches.groupBy("doc_id").agg(
+        F.collect_list("position").alias("shared"), F.collect_list(later).alias("later")
+    )
+    cut = F.flatten(F.collect_list(F.array("start", "end"))).alias("cut")
+    rest = texts.join(shared, "doc_id").join(known.groupBy("doc_id").agg(cut), "doc_id", "left")
+    anchors = stored(map_chunks(rest, lambda batch: _crowded_seeds(batch, rule), ANCHORS))
+
+    seeds = anchors.groupBy("seed").agg(
+        F.count("*").alias("count"),
+        F.ceil(F.count("*") / TILE_SIDE).alias("across"),
+        F.ceil(F.count_if("asks") / TILE_SIDE).alias("down"),
+        (F.bool_or("leads") | (F.min("before") != F.max("before"))).alias("begins"),
+    )
+    seeds = stored(seeds.where("down > 0 AND begins").drop("begins"))
+    return salted_join(anchors.drop("before"), seeds.drop("count"), "seed", demand=seeds)
+
+
+def _word_codes(words: Words) -> np.ndarray:
+    return np.maximum(words.hashes.astype(CODE), NO_WORD + 1)
+
+
+def _crowded_seeds(batch: pa.RecordBatch, rule: PassageRule) -> Iterator[pa.RecordBatch]:
+    """The ``shared`` seeds that may lie in a passage or in its source.
+
+    A seed ``asks`` for a source if it occurs earlier and has an uncut word. Two occurrences with
+    the same word ``before`` them are compared through the previous seed, unless the asking one
+    ``leads``: it opens a row of asking seeds, or another ``min_words`` of that row.
+    """
+    words, length, least = split_words(batch["text"]), rule.sure_words, rule.sure_seeds
+    positions, offsets = flat_lists(batch["shared"])
+    own = [
+        crowded(np.sort(positions[first:stop]), length, least, rule.identity)
+        for first, stop in pairwise(offsets)
+    ]
+    rows, own = owners(offsets_of(list(map(len, own)))), np.concatenate(own).astype(np.int64)
+    chosen = own + words.offsets[rows]
+
+    bounds, offsets = flat_lists(batch["cut"])
+    bounds = np.searchsorted(words.starts, bounds + words.text_starts[owners(offsets)])
+    opened, closed = (np.bincount(bounds[n::2], minlength=len(words.hashes) + 1) for n in (0, 1))
+    kept = offsets_of(np.cumsum(opened - closed)[:-1] == 0)
+    positions, offsets = flat_lists(batch["later"])
+    asks = np.isin(chosen, positions + words.offsets[owners(offsets)])
+    asks &= kept[chosen + length] > kept[chosen]
+    in_row = ranges(0, np.diff(run_offsets(rows, chosen - np.arange(len(chosen)), asks)))
+    yield pa.record_batch(
+        {
+            "doc_id": batch["doc_id"].take(rows),
+            "position": own,
+            "seed": run_hashes(words.hashes, length)[chosen].view(np.int64),
+            "before": np.where(own > 0, _word_codes(words)[chosen - 1], NO_WORD).astype(np.int64),
+            "asks": asks,
+            "leads": asks & (in_row % rule.min_words == 0),
+        }
+    )
+
+
+def _flank(batch: pa.RecordBatch, rule: PassageRule) -> Iterator[pa.RecordBatch]:
+    """A row per anchor, with the codes of ``span`` words before its position and from there on."""
+    words, anchors = split_words(batch["text"]), batch["anchors"].flatten()
+    codes = _word_codes(words)
+    all_rows = owners(offsets_of(batch["anchors"].value_lengths().to_numpy()))
+    for first in range(0, len(anchors), TILE_SIDE):
+        part, rows = anchors[first : first + TILE_SIDE], all_rows[first : first + TILE_SIDE]
+        low, high = words.offsets[rows, None], words.offsets[rows + 1, None]
+        at = low + part.field("position").to_numpy()[:, None] + np.arange(-rule.span, rule.span)
+        flanks = np.where((low <= at) & (at < high), codes.take(at, mode="clip"), NO_WORD)
+        flanks = binary_rows(flanks.ravel(), np.arange(len(rows) + 1) * 2 * rule.span)
+        part = pa.RecordBatch.from_struct_array(part).append_column("flanks", flanks)
+        yield part.add_column(0, "doc_id", batch["doc_id"].take(rows))
+
+
+def _tiled(flanked: DataFrame) -> DataFrame:
+    """Deal a seed's anchors to bounded tiles, so that each that asks meets every other once."""
+    lot = F.xxhash64("doc_id", "position")
+
+    def tiles(count: str, place: Callable[[Column], tuple], offers: bool) -> Column:
+        return F.transform(
+            F.sequence(F.lit(0), F.col(count) - 1),
+            lambda n: F.struct(
+                F.xxhash64("seed", *place(n)).alias("tile"), F.lit(offers).alias("offers")
+            ),
+        )
+
+    offering = tiles("down", lambda n: (n, F.pmod(lot, "across")), True)
+    asking = tiles("across", lambda n: (F.pmod(lot, "down"), n), False)
+    roles = F.when(F.col("asks"), F.concat(offering, asking)).otherwise(offering)
+    return flanked.select("doc_id", "position", "leads", "flanks", F.inline(roles))
+
+
+def _compare(batch: pa.RecordBatch, rule: PassageRule) -> Iterator[pa.RecordBatch]:
+    """For each asking anchor, its passages with the first document of its tile that gives any."""
+    tiles, doc_ids, positions, offers, leads = (
+        batch[name].to_numpy(zero_copy_only=False)
+        for name in ("tile", "doc_id", "position", "offers", "leads")
+    )
+    flanks = flat_bytes(batch["flanks"])[0].view(CODE).reshape(len(batch), -1).T
+    limit = int(allowed_edits(rule.span, rule.identity))
+    sides = [padded(side, limit) for side in (flanks[: rule.span][::-1], flanks[rule.span :])]
+    before = flanks[rule.span - 1].copy()
+
+    asking, offering, passed = np.flatnonzero(~offers), np.flatnonzero(offers), offsets_of(offers)
+    firsts = passed[np.searchsorted(tiles, tiles[asking])]
+    counts = np.minimum(passed[asking] - firsts, 1)
+    for part in slices(offsets_of(counts), PAIRS_AT_ONCE):
+        ours = np.repeat(asking[part], counts[part])
+        theirs = offering[ranges(firsts[part], counts[part])]
+        begins = leads[ours] | (before[ours] != before[theirs])
+        ours, theirs = ours[begins], theirs[begins]
+        if not len(ours):
+            continue
+        back, on = (furthest_matches(side, ours, theirs, limit) for side in sides)
+        pairs, lead, n_words, edits = best_passages(back, on, rule.min_words, rule.identity)
+        ours, theirs = ours[pairs], theirs[pairs]
+        at, sources, runs = positions[ours], doc_ids[theirs], run_offsets(ours)
+        earliest = sources == sources[runs[owners(runs)]]
+        columns = doc_ids[ours], at, sources, positions[theirs] - lead, at - lead, n_words, edits
+        yield pa.record_batch([c[earliest].astype(np.int64) for c in columns], list(HIT_COLUMNS))
+
+
+def _in_bytes(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The ``hits`` of each text as passages."""
+    words = split_words(batch["text"])
+    hits = pa.RecordBatch.from_struct_array(batch["hits"].flatten())
+    rows = owners(offsets_of(batch["hits"].value_lengths().to_numpy()))
+    first, origin = words.offsets[rows] + hits["word"].to_numpy(), words.text_starts[rows]
+    last = first + hits["n_words"].to_numpy() - 1
+    span = words.starts[first] - origin, words.ends[last] - origin
+    columns = [batch["doc_id"].take(rows), *span, *(hits[name] for name in PASSAGE_COLUMNS[3:])]
+    yield pa.record_batch(columns, list(PASSAGE_COLUMNS))

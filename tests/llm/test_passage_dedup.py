@@ -1,3 +1,5 @@
+import random
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -48,6 +50,34 @@ def test_exact_and_fuzzy_passages_go_and_the_first_stays(spark):
     assert 140 <= len(found[2].text.split()) < 150
 
 
+def planted(passage, places, kinds, seed):
+    """``passage`` with a word replaced (s), inserted (i) or deleted (d) at each of the places."""
+    chance, result = random.Random(seed), list(passage)
+    for at in sorted(places, reverse=True):
+        kind = chance.choice(kinds)
+        result[at : at + (kind != "i")] = [f"new{seed}x{at}"] * (kind != "d")
+    return result
+
+
+def test_planted_passages_are_found_down_to_the_least_identity(spark):
+    # The edited texts are made up for the test.
+    chance = random.Random(0)
+    plans = [(400, range(7, 399, 8), "s"), (60, range(5, 60, 10), "s"), (54, range(4, 50, 5), "s")]
+    for size, edits, kinds in [(50, 5, "s"), (50, 10, "s"), (100, 20, "s"), (60, 10, "sid")] * 25:
+        plans.append((size, chance.sample(range(1, size - 1), edits), kinds))
+    texts = []
+    for n, (size, places, kinds) in enumerate(plans):
+        passage = words(size, n)
+        texts += [passage, [f"a{n}", *planted(passage, places, kinds, n), f"z{n}"]]
+    texts += [words(50, 999), planted(words(50, 999), range(4, 48, 4), "s", 999)]
+    found = by_id(remove_passages(documents(spark, map(" ".join, texts))))
+    for n in range(len(plans)):
+        assert (found[2 * n].source_ids, found[2 * n + 1].source_ids) == ([], [2 * n])
+        assert len(found[2 * n + 1].text.split()) <= len(texts[2 * n + 1]) - 50
+    assert all(found[2 * n + 1].text.split() == [f"a{n}", f"z{n}"] for n in range(3))
+    assert found[len(texts) - 1].n_removed == 0
+
+
 def test_swapped_passages_make_two_chains_and_the_text_between_stays(spark):
     a, b, own = prose(80, 1), prose(80, 2), prose(40, 3)
     texts = [f"{a} {b}", f"{b} {own} {a}", f"{a} {own} {b}"]
