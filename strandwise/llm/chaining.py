@@ -119,6 +119,18 @@ def edit_distance(ours: list[int], theirs: list[int], limit: int) -> int:
             return edits
 
 
+def words_aligned(ours: list[int], theirs: list[int]) -> int:
+    """How many of ``theirs`` the cheapest alignment of ``ours`` takes that ends in a match."""
+    if not ours:
+        return 0
+    last = len(ours) - 1
+    diagonals = [at - last for at, word in enumerate(theirs) if word == ours[last]]
+    for front in _fronts(ours[:last], theirs):
+        diagonal = max(diagonals, key=lambda diagonal: front.get(diagonal, -1))
+        if front.get(diagonal) == last:
+            return len(ours) + diagonal
+
+
 def _extend(ours: list[int], theirs: list[int], penalty: float) -> tuple[int, int, int]:
     """The words of each, and the edits, of the best alignment of two beginnings.
 

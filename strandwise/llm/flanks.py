@@ -39,7 +39,8 @@ def furthest_matches(
     """By edits up to ``limit`` and by pair: the most of our words that align and end in a match.
 
     ``flanks`` has a :func:`padded` column of word codes per place. ``ours`` and ``theirs`` name the
-    columns of each pair. The table of edit distances is filled on the diagonals within ``limit``.
+    columns of each pair. The table of edit distances is filled on the diagonals within ``limit``,
+    and each number of words counts under its fewest edits.
     """
     kind = np.min_scalar_type(len(flanks) + limit + 1).type
     furthest = np.full((limit + 1, len(ours)), UNREACHED, np.int32)

@@ -26,7 +26,7 @@ from strandwise.llm.arrays import (
     split_words,
     window_minima,
 )
-from strandwise.llm.chaining import Match, align_chain, collinear_chains
+from strandwise.llm.chaining import Match, align_chain, collinear_chains, words_aligned
 from strandwise.llm.flanks import (
     NO_WORD,
     allowed_edits,
@@ -107,13 +107,16 @@ class PassageRule:
 def find_passages(documents: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
     """List the passages that a document shares with one of a smaller ``doc_id``.
 
-    Every seed is joined to its first occurrence in the corpus, so a passage in a million documents
+    The quick search joins every seed to its first occurrence, so a passage in a million documents
     makes a million matches rather than all their pairs. The matches of two documents are chained,
     and each chain, even of one seed, is aligned. A passage made of common phrases can escape that,
     since each of its seeds leads elsewhere. So a second search takes as seeds all remaining runs of
-    ``min_words`` words whose short seeds are all shared. In the end, no such run lies outside the
-    passages in two documents. Last, the full search aligns around the uncut runs of ``sure_words``
-    that occur earlier. Words end at ASCII white space and are compared by a hash.
+    ``min_words`` words whose short seeds are all shared.
+
+    Last, the full search aligns each uncut run of ``sure_words`` with every occurrence of it in an
+    earlier document, cut or not, over ``span`` words each way. It skips only seeds that lie too
+    thinly for a passage, so its work grows with the square of the copies of a phrase that stays.
+    Words end at ASCII white space and are compared by a hash.
 
     Returns ``doc_id``, the byte range ``start`` to ``end``, ``n_words``, ``edits``, ``source_id``
     and ``source_word``, the number of words before the passage there. Passages may overlap.
@@ -416,12 +419,12 @@ def _compare(batch: pa.RecordBatch, rule: PassageRule) -> Iterator[pa.RecordBatc
     )
     flanks = flat_bytes(batch["flanks"])[0].view(CODE).reshape(len(batch), -1).T
     limit = int(allowed_edits(rule.span, rule.identity))
-    sides = [padded(side, limit) for side in (flanks[: rule.span][::-1], flanks[rule.span :])]
-    before = flanks[rule.span - 1].copy()
+    behind = flanks[: rule.span][::-1]
+    sides, before = [padded(behind, limit), padded(flanks[rule.span :], limit)], behind[0].copy()
 
     asking, offering, passed = np.flatnonzero(~offers), np.flatnonzero(offers), offsets_of(offers)
     firsts = passed[np.searchsorted(tiles, tiles[asking])]
-    counts = np.minimum(passed[asking] - firsts, 1)
+    counts = passed[asking] - firsts
     for part in slices(offsets_of(counts), PAIRS_AT_ONCE):
         ours = np.repeat(asking[part], counts[part])
         theirs = offering[ranges(firsts[part], counts[part])]
@@ -430,12 +433,18 @@ def _compare(batch: pa.RecordBatch, rule: PassageRule) -> Iterator[pa.RecordBatc
         if not len(ours):
             continue
         back, on = (furthest_matches(side, ours, theirs, limit) for side in sides)
-        pairs, lead, n_words, edits = best_passages(back, on, rule.min_words, rule.identity)
-        ours, theirs = ours[pairs], theirs[pairs]
-        at, sources, runs = positions[ours], doc_ids[theirs], run_offsets(ours)
+        found = best_passages(back, on, rule.min_words, rule.identity)
+        sources, runs = doc_ids[theirs[found[0]]], run_offsets(ours[found[0]])
         earliest = sources == sources[runs[owners(runs)]]
-        columns = doc_ids[ours], at, sources, positions[theirs] - lead, at - lead, n_words, edits
-        yield pa.record_batch([c[earliest].astype(np.int64) for c in columns], list(HIT_COLUMNS))
+        pairs, lead, n_words, edits = (column[earliest] for column in found)
+        ours, theirs = ours[pairs], theirs[pairs]
+        source_lead = [
+            words_aligned(behind[:count, own].tolist(), behind[:, other].tolist())
+            for count, own, other in zip(lead, ours, theirs, strict=True)
+        ]
+        at, source = positions[ours], positions[theirs] - source_lead
+        columns = doc_ids[ours], at, doc_ids[theirs], source, at - lead, n_words, edits
+        yield pa.record_batch([column.astype(np.int64) for column in columns], list(HIT_COLUMNS))
 
 
 def _in_bytes(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

@@ -1,11 +1,20 @@
 import random
 
+import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from strandwise.llm import find_passages, queries, remove_passages
-from strandwise.llm.chaining import GAP_COST, Match, chain_scores, collinear_chains, edit_distance
+from strandwise.llm import find_passages, passage_dedup, queries, remove_passages
+from strandwise.llm.chaining import (
+    GAP_COST,
+    Match,
+    chain_scores,
+    collinear_chains,
+    edit_distance,
+    words_aligned,
+)
+from strandwise.llm.flanks import UNREACHED, furthest_matches, padded
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, prose, words
 
 MATCHES = st.lists(st.builds(Match, st.integers(0, 300), st.integers(0, 300), st.integers(1, 30)))
@@ -94,6 +103,32 @@ def test_a_passage_whose_seeds_all_lead_elsewhere_is_found(spark):
     assert not any(found[n].n_removed for n in (*range(7), 8))
 
 
+@pytest.mark.parametrize("tile_side", [3, passage_dedup.TILE_SIDE])
+def test_an_edited_copy_finds_its_source_behind_earlier_fragments(spark, monkeypatch, tile_side):
+    monkeypatch.setattr(passage_dedup, "TILE_SIDE", tile_side)
+    # The quotes and the edited copy are made up for the test.
+    passage = words(120, 0)
+    quotes = [passage[at : at + 36] for at in range(0, 96, 12)] * 3
+    copy = ["a", *planted(passage, range(20, 120, 40), "s", 1), "z"]
+    found = by_id(remove_passages(documents(spark, map(" ".join, [*quotes, passage, copy]))))
+    assert (found[25].source_ids, found[25].text.split()) == ([24], ["a", "z"])
+    assert not any(found[n].n_removed for n in range(25))
+
+
+@given(*[st.lists(st.integers(1, 3), min_size=12, max_size=12)] * 2, st.integers(0, 5))
+def test_furthest_matches_equal_the_full_table(ours, theirs, limit):
+    expected = [0] + [UNREACHED] * limit
+    for at, word in enumerate(ours):
+        row = levenshtein_row(ours[:at], theirs)
+        edits = min((row[n] for n, other in enumerate(theirs) if other == word), default=limit + 1)
+        if edits <= limit:
+            expected[edits] = at + 1
+            taken = words_aligned(ours[: at + 1], theirs)
+            assert (theirs[taken - 1], row[taken - 1]) == (word, edits)
+    flanks = padded(np.array([ours, theirs], np.uint32).T, limit)
+    assert furthest_matches(flanks, np.array([0]), np.array([1]), limit)[:, 0].tolist() == expected
+
+
 def test_a_passage_in_most_texts_among_odd_rows(spark, no_room_to_broadcast):
     long, shared = prose(150_000, 1), prose(60, 2)
     texts = [*ODD_TEXTS, long, f"é {long}", *(f"{n} {shared} {n}" for n in range(400))]
