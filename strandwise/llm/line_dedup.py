@@ -12,10 +12,17 @@ from strandwise.llm.frames import (
     text_or_empty,
 )
 
+WORD = r"[^\x20\x09-\x0D]+"
 
-def remove_repeated_lines(documents: DataFrame, min_lines: int = 3) -> DataFrame:
+
+def remove_repeated_lines(
+    documents: DataFrame, min_lines: int = 3, min_words: int = 50
+) -> DataFrame:
     """Delete every run of ``min_lines`` lines or more that has occurred before.
 
+    A shorter run that has occurred before goes too if it holds ``min_words`` words or more, or all
+    the lines of its text. Words end at ASCII white space.
+
     Before means under a smaller ``doc_id``, or further up in the same text. Lines end at line feeds
     and are compared by a 64-bit hash, without blanks, tabs and carriage returns at their ends.
     Blank lines neither count nor break a run, and go only from inside a deleted one.
@@ -23,19 +30,24 @@ def remove_repeated_lines(documents: DataFrame, min_lines: int = 3) -> DataFrame
     Winnowing takes the least line hash of every ``min_lines`` in a row as a fingerprint, so two
     equal runs are sure to share one. The positions of shared fingerprints are joined and extended
     to both sides. Each extension is matched with its earliest equal rather than with every other,
-    so a line in most documents costs no more than its rows.
+    so a line in most documents costs no more than its rows. Shorter runs need not hold a
+    fingerprint, so all of them are matched.
 
     Returns the input's columns with the shortened ``text``, and ``n_lines`` and ``n_removed``,
     which replace any columns of those names. A null text stays null and, like an empty one, has no
     lines. A text that loses all its lines stays as an empty one. Rows without an id are left out,
     rows that share one become the row with their greatest text, and an empty table stays empty.
     """
-    require_positive(min_lines=min_lines)
+    require_positive(min_lines=min_lines, min_words=min_words)
     documents = one_per_id(documents)
-    prints = stored(_winnow(documents, min_lines))
+    lines = stored(_filled_lines(documents))
+    prints = stored(_winnow(lines, min_lines))
     shared = stored(prints.groupBy("fingerprint").count().where("count > 1"))
     matched = salted_join(prints, shared.select("fingerprint"), "fingerprint", demand=shared)
-    return _delete(documents, _later_runs(stored(_extend(matched, min_lines))))
+    runs = _extend(matched, min_lines)
+    for length in range(1, min_lines):
+        runs = runs.union(_short_runs(lines, length, min_words))
+    return _delete(documents, _later_runs(stored(runs)))
 
 
 def _window_starts(lines: str, length: int) -> Column:
@@ -44,15 +56,22 @@ def _window_starts(lines: str, length: int) -> Column:
     return F.when(last > 0, F.sequence(F.lit(1), last))
 
 
-def _winnow(documents: DataFrame, window: int) -> DataFrame:
-    """A row per selected line, with the hashes and numbers of the lines within a window of it."""
+def _filled_lines(documents: DataFrame) -> DataFrame:
+    """Each document's ``lines`` that are not blank: their hash, number and count of words."""
     hashed = F.transform(
         F.split(text_or_empty(), "\n"),
         lambda line, number: F.struct(
-            F.xxhash64(F.btrim(line, F.lit(" \t\r"))).alias("hash"), number.alias("number")
+            F.xxhash64(F.btrim(line, F.lit(" \t\r"))).alias("hash"),
+            number.alias("number"),
+            F.regexp_count(line, F.lit(WORD)).alias("words"),
         ),
     )
     filled = F.filter(hashed, lambda line: line.hash != F.xxhash64(F.lit("")))
+    return documents.select("doc_id", filled.alias("lines"))
+
+
+def _winnow(lines: DataFrame, window: int) -> DataFrame:
+    """A row per selected line, with the hashes and numbers of the lines within a window of it."""
     minima = F.transform(
         _window_starts("lines", window),
         lambda start: start - 1 + _place_of_least(F.slice("lines", start, window).hash),
@@ -65,7 +84,6 @@ def _winnow(documents: DataFrame, window: int) -> DataFrame:
             F.slice("lines", first, place + window - first).alias("around"),
         )
 
-    lines = documents.select("doc_id", filled.alias("lines"))
     return lines.select("doc_id", F.inline(F.transform(F.array_distinct(minima), with_flanks)))
 
 
@@ -77,20 +95,39 @@ def _extend(matched: DataFrame, length: int) -> DataFrame:
     """Grow each fingerprint into the runs that select it, from all leftward to all rightward."""
     grown = F.transform(_window_starts("around", length), lambda at: F.slice("around", at, length))
     runs = matched.select("doc_id", "fingerprint", F.explode(grown).alias("lines"))
-    return runs.where(F.array_min("lines.hash") == F.col("fingerprint")).select(
+    return _placed(runs.where(F.array_min("lines.hash") == F.col("fingerprint")), F.lit(True))
+
+
+def _short_runs(lines: DataFrame, length: int, min_words: int) -> DataFrame:
+    """All runs of ``length`` lines, since even one that stays may be a later text's whole."""
+    grown = F.transform(_window_starts("lines", length), lambda at: F.slice("lines", at, length))
+    whole = (F.size("lines") == length).alias("whole")
+    runs = lines.select("doc_id", whole, F.explode(grown).alias("lines"))
+    words = F.aggregate("lines.words", F.lit(0), lambda total, count: total + count)
+    return _placed(runs, F.col("whole") | (words >= min_words))
+
+
+def _placed(runs: DataFrame, deletable: Column) -> DataFrame:
+    """Each run's hashes and place, and whether it goes if it has occurred before."""
+    return runs.select(
         F.col("lines.hash").alias("run"),
         "doc_id",
         F.array_min("lines.number").alias("first"),
         F.array_max("lines.number").alias("last"),
+        deletable.alias("deletable"),
     )
 
 
 def _later_runs(runs: DataFrame) -> DataFrame:
-    """For each document, the numbers of the lines in runs that occur earlier too."""
+    """For each document, the numbers of the lines in deletable runs that occur earlier too."""
     place = F.struct("doc_id", "first")
-    earliest = runs.groupBy("run").agg(F.min(place).alias("earliest"), F.count("*").alias("count"))
-    earliest = stored(earliest.where("count > 1"))
-    later = salted_join(runs, earliest.drop("count"), "run", demand=earliest)
+    earliest = runs.groupBy("run").agg(
+        F.min(place).alias("earliest"),
+        F.count("*").alias("copies"),
+        F.count_if("deletable").alias("count"),
+    )
+    earliest = stored(earliest.where("copies > 1 AND count > 0").drop("copies"))
+    later = salted_join(runs.where("deletable"), earliest.drop("count"), "run", demand=earliest)
     later = later.where(place > F.col("earliest")).groupBy("doc_id")
     return later.agg(F.flatten(F.collect_list(F.sequence("first", "last"))).alias("repeated"))
 

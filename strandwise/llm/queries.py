@@ -58,7 +58,7 @@ def sentence_piece_digests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the runs of three lines or more that have occurred before."""
+    """Every document without repeated runs of lines: three lines, 50 words or a whole text."""
     return llm.remove_repeated_lines(_documents(spark, folder).select("doc_id", "text"))
 
 

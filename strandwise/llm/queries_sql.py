@@ -10,20 +10,26 @@ FROM documents
 WINDOW copies AS (PARTITION BY coalesce(text, ''))
 """
 
-REPEATED_LINES = """
+REPEATED_LINES = r"""
 WITH lines AS (
     SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS number
     FROM (SELECT doc_id, string_split(text, chr(10)) AS parts FROM documents WHERE text <> '')
 ), filled AS (
     SELECT doc_id, number, trim(line, ' ' || chr(9) || chr(13)) AS content
     FROM lines WHERE content <> ''
-), runs AS (
-    SELECT doc_id, number AS low, max(number) OVER ahead AS high, list(content) OVER ahead AS run
+), ahead AS (
+    SELECT doc_id, number AS low, list(number) OVER three AS numbers,
+           list(content) OVER three AS contents, count(*) OVER (PARTITION BY doc_id) AS n_filled
     FROM filled
-    WINDOW ahead AS (PARTITION BY doc_id ORDER BY number ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)
+    WINDOW three AS (PARTITION BY doc_id ORDER BY number ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)
+), runs AS (
+    SELECT doc_id, low, numbers[n] AS high, contents[1:n] AS run, n_filled
+    FROM ahead, range(1, 4) AS lengths(n) WHERE n <= len(contents)
 ), later AS (
-    SELECT * FROM runs WHERE len(run) = 3
-    QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, low) > 1
+    SELECT * FROM runs
+    QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, low) > 1 AND (
+        len(run) IN (3, n_filled)
+        OR len(regexp_extract_all(array_to_string(run, ' '), '[^\x20\x09-\x0D]+')) >= 50)
 ), marked AS (
     SELECT *, EXISTS (
         SELECT 1 FROM later WHERE later.doc_id = lines.doc_id AND number BETWEEN low AND high

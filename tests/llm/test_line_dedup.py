@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from strandwise.llm import line_dedup, queries, queries_sql, remove_repeated_lines
 from tests.comparing import assert_same_rows, run_sql
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, runs_python
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, runs_python
 
 
 def by_brute_force(texts, length):
@@ -13,11 +13,13 @@ def by_brute_force(texts, length):
     for text in texts:
         lines, gone = text.split("\n") if text else [], set()
         filled = [(n, bare) for n, line in enumerate(lines) if (bare := line.strip(" \t\r"))]
-        for at in range(len(filled) - length + 1):
-            numbers, run = zip(*filled[at : at + length], strict=True)
-            if run in seen:
-                gone.update(range(numbers[0], numbers[-1] + 1))
-            seen.add(run)
+        for size in range(1, length + 1):
+            for at in range(len(filled) - size + 1):
+                numbers, run = zip(*filled[at : at + size], strict=True)
+                long = len(" ".join(run).encode().split()) >= 50
+                if run in seen and (long or size in (length, len(filled))):
+                    gone.update(range(numbers[0], numbers[-1] + 1))
+                seen.add(run)
         kept = "\n".join(line for n, line in enumerate(lines) if n not in gone)
         yield text and kept, len(lines), len(gone)
 
@@ -35,6 +37,16 @@ def test_random_lines_equal_brute_force(spark, length):
     assert_like_brute_force(spark, [*texts, *ODD_TEXTS], length)
 
 
+def test_short_runs_go_if_they_are_long_or_the_whole_text(spark):
+    long, short, pair = prose(50, 1), prose(49, 2), f"{prose(25, 3)}\n\n{prose(25, 4)}"
+    first = f"{long}\nx\n{short}\ny\n{pair}\nhead\nfoot"
+    inside = [f"a{n}\n{run}\nz{n}" for n, run in enumerate([long, pair, short, "head\nfoot"])]
+    texts = [first, *inside, long, "foot", "head\nfoot", "foot\nhead"]
+    found = by_id(remove_repeated_lines(documents(spark, texts)))
+    kept = [first, "a0\nz0", "a1\nz1", *inside[2:], "", "", "", "foot\nhead"]
+    assert [found[n].text for n in range(len(texts))] == kept
+
+
 def test_a_very_long_text_and_a_run_in_most_texts(spark, no_room_to_broadcast):
     long = "\n".join(f"line {n % 70_000}" for n in range(100_000))
     crowd = [f"own {n}\nhead\nbody\nfoot\nend {n}" for n in range(600)]
