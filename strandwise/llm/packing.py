@@ -28,6 +28,8 @@ from strandwise.llm.word_tokens import WordTokenizer
 K1 = 1.2
 B = 0.75
 SHARDS_PER_TASK = 4
+# A term in more than this share of a shard's documents is quicker to add up as a full row.
+COMMON_SHARE = 1 / 16
 TOKENISED = "doc_id long, doc_tokens long, topic long, ids binary"
 PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
@@ -41,14 +43,13 @@ def pack_documents(
     end_id: int,
     window: int = 4096,
     shard_tokens: int = 1 << 21,
-    query_terms: int = 32,
 ) -> DataFrame:
     """Pack the ids of all texts, each followed by ``end_id``, into sequences of ``window`` ids.
 
     Documents go to shards of about ``shard_tokens`` by a min-hash of their ids, which tends to keep
     like ones together. Each shard has an inverted index whose terms are the ids, weighted by BM25
-    with the statistics of the whole corpus. A sequence opens with a seed, whose ``query_terms``
-    most telling terms rank the shard's unused documents; those follow in that order. The one that
+    with the statistics of the whole corpus. A sequence opens with a seed, all of whose distinct
+    terms rank the shard's unused documents; those follow in that order. The one that
     overflows is cut and its rest seeds the next sequence, so only a shard's last one is not full.
 
     Returns a row per piece: ``doc_id``, ``start`` (in the document), ``length``, ``doc_tokens``,
@@ -60,7 +61,7 @@ def pack_documents(
     one are one document with their greatest text. Other columns are ignored, and an empty table
     gives an empty result.
     """
-    require_positive(window=window, shard_tokens=shard_tokens, query_terms=query_terms)
+    require_positive(window=window, shard_tokens=shard_tokens)
     tokenizer = WordTokenizer(tokenizer_path)
     size = max(tokenizer.size, end_id + 1)
     texts = identified_texts(documents)
@@ -83,7 +84,7 @@ def pack_documents(
     tasks = int(before[-1] // (shard_tokens * SHARDS_PER_TASK)) + 1
     sharded = sharded.repartitionById(max(tasks, cores(documents.sparkSession)), "shard")
     return sharded.groupBy("shard").applyInArrow(
-        lambda shard: _pack_shard(shard, weights, window, query_terms), PIECES
+        lambda shard: _pack_shard(shard, weights, window), PIECES
     )
 
 
@@ -103,22 +104,23 @@ class InvertedIndex:
         terms, self.documents, counts = _postings(ids, offsets, len(self.rarity))
         self.starts = np.searchsorted(terms, np.arange(len(self.rarity) + 1, dtype=terms.dtype))
         damping = K1 * (1 - B + B * np.diff(offsets) / weights.mean_length)
-        self.impacts = counts * (K1 + 1) / (counts + damping[self.documents])
+        self.gains = self.rarity[terms] * counts * (K1 + 1) / (counts + damping[self.documents])
 
-    def telling_terms(self, ids: np.ndarray, limit: int) -> np.ndarray:
-        """The ``limit`` ids with the greatest product of count and rarity."""
-        ids = np.sort(ids.astype(np.int32))
-        runs = run_offsets(ids)
-        terms = ids[runs[:-1]]
-        weights = (runs[1:] - runs[:-1]) * self.rarity[terms]
-        return terms[np.argsort(-weights, kind="stable")[:limit]]
+        common = np.diff(self.starts) > COMMON_SHARE * self.count
+        self.rows, held = np.where(common, np.cumsum(common) - 1, -1), common[terms]
+        table = np.zeros((common.sum(), self.count))
+        table[self.rows[terms[held]], self.documents[held]] = self.gains[held]
+        self.table = list(table)
 
     def scores(self, terms: np.ndarray) -> np.ndarray:
         """Every document's BM25 score for a query of distinct terms."""
-        counts = self.starts[terms + 1] - self.starts[terms]
-        at = ranges(self.starts[terms], counts)
-        gains = self.impacts[at] * np.repeat(self.rarity[terms], counts)
-        return np.bincount(self.documents[at], gains, self.count)
+        rows = self.rows[terms]
+        rare = terms[rows < 0]
+        at = ranges(self.starts[rare], self.starts[rare + 1] - self.starts[rare])
+        scores = np.bincount(self.documents[at], self.gains[at], self.count).astype(float)
+        for row in rows[rows >= 0].tolist():
+            scores += self.table[row]
+        return scores
 
 
 def _stored_ids(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -177,7 +179,7 @@ def _document_frequencies(tokenised: DataFrame, size: int) -> np.ndarray:
 
 
 def _fill_windows(
-    ids: np.ndarray, offsets: np.ndarray, index: InvertedIndex, window: int, query_terms: int
+    ids: np.ndarray, offsets: np.ndarray, index: InvertedIndex, window: int
 ) -> np.ndarray:
     """The documents in the order in which they are laid end to end."""
     lengths = np.diff(offsets)
@@ -185,7 +187,7 @@ def _fill_windows(
     while (waiting := np.flatnonzero(unused)).size:
         if filled % window:
             seed = ids[offsets[order[-1]] : offsets[order[-1] + 1]]
-            scores = index.scores(index.telling_terms(seed, query_terms))
+            scores = index.scores(np.unique(seed).astype(np.int64))
             ranked = waiting[np.argsort(-scores[waiting], kind="stable")]
             taken = ranked[: np.cumsum(lengths[ranked]).searchsorted(-filled % window) + 1]
         else:
@@ -196,10 +198,10 @@ def _fill_windows(
     return np.array(order)
 
 
-def _pack_shard(shard: pa.Table, weights: TermWeights, window: int, query_terms: int) -> pa.Table:
+def _pack_shard(shard: pa.Table, weights: TermWeights, window: int) -> pa.Table:
     shard = shard.sort_by("doc_id")
     ids, offsets = _stored_ids(shard["ids"].combine_chunks(), len(weights.rarity))
-    order = _fill_windows(ids, offsets, InvertedIndex(ids, offsets, weights), window, query_terms)
+    order = _fill_windows(ids, offsets, InvertedIndex(ids, offsets, weights), window)
 
     shard = shard.take(order)
     ids, offsets = _stored_ids(shard["ids"].combine_chunks(), len(weights.rarity))

@@ -79,6 +79,14 @@ def test_sequences_hold_documents_of_one_subject(spark, path):
     assert len(held) == 12 and all(len(own) == 1 for own in held.values())
 
 
+def test_all_terms_of_a_seed_rank_its_neighbours(spark, path, ids_of):
+    own, shared = " ".join([prose(100, 0)] * 3), " rain snow wind"
+    texts = [own + shared, " red green blue", shared]
+    assert len(set(ids_of(own))) > 32 and not set(ids_of(own)) & set(ids_of(texts[1] + shared))
+    pieces = pack_documents(documents(spark, texts), path, 2).orderBy("offset").collect()
+    assert [piece.doc_id for piece in pieces] == [0, 2, 1]
+
+
 def test_every_id_is_packed_once_whatever_the_partitioning(spark, path, ids_of):
     texts = [*ODD_TEXTS, prose(30_000, 0), *["a copy"] * 2000, *(prose(n, n) for n in range(60))]
     frame = documents(spark, [*texts, "one", "lost"], [*range(len(texts)), 4, None])
