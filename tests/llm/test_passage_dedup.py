@@ -14,7 +14,7 @@ from strandwise.llm.chaining import (
     edit_distance,
     words_aligned,
 )
-from strandwise.llm.flanks import UNREACHED, furthest_matches, padded
+from strandwise.llm.flanks import UNREACHED, CoupleIndex, best_passages, furthest_matches, padded
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, prose, words
 
 MATCHES = st.lists(st.builds(Match, st.integers(0, 300), st.integers(0, 300), st.integers(1, 30)))
@@ -158,3 +158,38 @@ def test_generated_passages_are_real_and_exact_repeats_are_found(
     cut = by_id(queries.repeated_passages(spark, tiny_tables))
     assert cut.keys() == generated_texts.keys()
     assert repeating and all(cut[doc_id].n_spans for doc_id in repeating)
+
+
+def test_a_stock_phrase_is_not_aligned_pair_by_pair(spark, monkeypatch):
+    aligned = spark.sparkContext.accumulator(0)
+
+    def counting(flanks, ours, *rest):
+        aligned.add(len(ours))
+        return furthest_matches(flanks, ours, *rest)
+
+    monkeypatch.setattr(passage_dedup, "furthest_matches", counting)
+    # The phrase, its surroundings and the edited copy are made up for the test.
+    texts = [words(20, n) + words(14, 0) + words(20, 1000 + n) for n in range(1, 301)]
+    texts.append(planted(texts[150], [*range(3, 20, 4), *range(34, 51, 4)], "s", 1))
+    found = by_id(remove_passages(documents(spark, map(" ".join, texts))))
+    assert {n: row.source_ids for n, row in found.items() if row.n_removed} == {300: [150]}
+    assert 0 < aligned.value < 10 * len(texts)
+
+
+@pytest.mark.parametrize("kinds", ["s", "i", "d", "sid"])
+def test_counting_couples_rules_out_no_pair_with_a_passage(kinds):
+    chance, count, sides = random.Random(0), 60, []
+    sources = [[[*range(1, 7), *chance.choices(range(9, 999), k=119)] for _ in "ab"] for _ in "xyz"]
+    for n in range(2 * count):
+        for side in sources[n % 3]:
+            kept = chance.randrange(12, 45)
+            copy = planted(side[:kept], chance.sample(range(6, kept), kept // 9), kinds, n)
+            copy = [word if isinstance(word, int) else 1000 + n for word in copy]
+            sides.append(copy + [0 if n % 2 else 2000 + n] * (125 - len(copy)))
+    sides = np.array(sides, np.uint32).reshape(-1, 2, 125)
+    ours, theirs = np.divmod(np.arange(count * count), count)
+    both = (furthest_matches(padded(sides[:, n].T, 25), ours + count, theirs, 25) for n in (0, 1))
+    found = best_passages(*both, 50, 0.8)[0]
+    index = CoupleIndex(sides, np.zeros(2 * count, int), np.arange(2 * count) < count, 50, 0.8)
+    possible = index.possible(ours, theirs)
+    assert len(found) > 10 and possible[found].all() and possible.mean() <= 1 / 3
