@@ -24,7 +24,7 @@ SCANNER = Scanner(DEFAULT_RULES)
 
 def by_regex(text, rules=DEFAULT_RULES):
     found = [
-        (match.start("secret"), number, rule.kind, match.end())
+        (match.start(0 if rule.kind == "assign" else "secret"), number, rule.kind, match.end())
         for number, rule in enumerate(rules)
         for match in re.finditer(f"{rule.lead}(?P<secret>{rule.pattern})", text or "", re.ASCII)
         if len(match["secret"]) >= rule.min_length
@@ -81,6 +81,11 @@ def test_every_rule_finds_its_kind_among_odd_rows(spark):
     assert find_secrets(documents(spark, [])).collect() == []
 
 
+def test_an_assignment_spans_its_name_and_its_value():
+    found = SCANNER.spans(pa.array([f'é Token = "{"0a" * 12}" passwd=short'])).to_pylist()
+    assert [tuple(span.values()) for span in found[0]] == [("assign", 2, 35), ("hex", 11, 35)]
+
+
 def test_redaction_masks_overlapping_spans_once(spark):
     texts = [None, "", "clean", f'é token = "{"0a" * 20}" and passwd:madeup!', "f" * 24]
     found = [row.text for row in redact_secrets(documents(spark, texts), mask="#").collect()]
