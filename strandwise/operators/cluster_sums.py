@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandwise.execution import cores, materialize
-from strandwise.functions.sparse import SparseRows
+from strandwise.functions.sparse import SparseRows, vector_runs
 from strandwise.functions.vectors import VECTOR_STRUCT, vector_fields, vector_width
 from strandwise.operators.partials import (
     PARTIAL_SCHEMA,
@@ -21,6 +21,7 @@ from strandwise.operators.partials import (
 )
 
 _BATCHES_AT_ONCE = 16
+_CELLS_PER_CLUSTER = 4096
 _PARTS_PER_TASK = 16
 _SUMS_SCHEMA = f"key string, size bigint, squares double, sum {VECTOR_STRUCT}"
 
@@ -38,7 +39,12 @@ def cluster_sums(vectors: DataFrame, by: Sequence[str], unit: bool = False) -> D
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = defaultdict(list)
-        for batch in batches:
+        runs = (
+            batch[run]
+            for batch in batches
+            for run in vector_runs(batch["features"], _CELLS_PER_CLUSTER * len(held))
+        )
+        for batch in runs:
             groups = batch["key"].dictionary_encode()
             keys, labels = groups.dictionary.to_pylist(), groups.indices.to_numpy().astype(np.intp)
             rows = SparseRows.from_arrow(batch["features"])
