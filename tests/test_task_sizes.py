@@ -7,6 +7,7 @@ from strandwise.functions.sparse import SparseRows
 from strandwise.functions.vectors import sparse_vector
 from strandwise.models import CentreModel
 from strandwise.operators.assign import assign_clusters
+from strandwise.operators.blocks import VectorBlocks
 from strandwise.operators.silhouette import silhouettes
 
 WIDTH, COUNT, MOST_CELLS = 1000, 900, 300_000
@@ -34,3 +35,9 @@ def test_long_vectors_are_assigned_summed_and_scored_in_short_runs(spark, monkey
     scored = silhouettes(assign_clusters(model, long_vectors(spark)))
     found = sorted(scored.select("id", "cluster", "rival_cluster", "silhouette").collect())
     assert found == [(n, n % 2, 1 - n % 2, 1.0) for n in range(COUNT)]
+
+
+def test_blocks_do_not_grow_with_the_batches_that_arrive(spark):
+    with VectorBlocks.of(long_vectors(spark), tasks=1) as blocks:
+        cells = [row.cells for row in blocks._cache.select("cells").collect()]
+    assert sum(cells) == COUNT * WIDTH and max(cells) <= MOST_CELLS
