@@ -152,6 +152,21 @@ def test_every_pending_trial_is_reported(spark, folder):
         assert (row["status"] == "fitted") == (row["distance_cost"] is not None)
 
 
+def test_completing_runs_starts_with_the_widest_set(spark, tmp_path, monkeypatch):
+    order, path, wide = [], f"{tmp_path}/results", FeatureSetting(4).path("/data")
+
+    def recording(vectors, trials, *options):
+        order.extend(trial.in_file for trial in trials)
+        return run_trials(vectors, trials, *options)
+
+    monkeypatch.setattr("strandwise.jobs.pending.run_trials", recording)
+    table(spark, TRIAL_SCHEMA, [result(9, 0, 2, 0.5).values()]).write.parquet(path)
+    plan = 1, "/data", [3, 4], [2], [False], [False], ["cosine"], ["KMeans"]
+    vectors = vectors_of(spark, np.eye(3), COUNTS).union(vectors_of(spark, np.eye(5), wide))
+    report = complete_runs(table(spark, PLAN_SCHEMA, [plan]), path, vectors)
+    assert order == [wide, COUNTS] and rows_of(report.select("status")) == [("fitted",)] * 2
+
+
 def test_completing_runs_adds_each_trial_once(spark, tmp_path):
     path, vectors = f"{tmp_path}/results", vectors_of(spark, blobs([20, 10])[0], COUNTS)
     earlier = [result(1, 0, 2, 0.5), result(2, 0, 2, None, max_cluster_size=None)]
