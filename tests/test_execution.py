@@ -1,6 +1,7 @@
 """Plans and safeguards that matter on a large cluster."""
 
 import re
+from contextlib import ExitStack
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -109,3 +110,13 @@ def test_result_filters_reach_the_scan(spark, tiny_tables, configure):
     configure("spark.sql.maxMetadataStringLength", 1000)
     plan = plan_of(experiments.elbow_curves(spark, tiny_tables))
     assert "EqualTo(model,KMeans)" in plan and "EqualTo(distance,cosine)" in plan
+
+
+def test_a_default_setting_lasts_until_the_last_of_overlapping_blocks_ends(spark):
+    key = execution.RELEASE_SHUFFLES
+    with ExitStack() as first, ExitStack() as second:
+        for block in (first, second):
+            block.enter_context(execution.default_settings(spark, {key: "true"}))
+        first.close()
+        assert spark.conf.get(key, None) == "true"
+    assert spark.conf.get(key, None) is None

@@ -1,5 +1,7 @@
 """K-means, bisecting k-means, mixtures and projections, on data whose answer is known."""
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 from pyspark.mllib.clustering import KMeans, KMeansModel
@@ -333,3 +335,16 @@ def test_a_saved_projection_places_later_vectors(spark):
     later = project(wave["set"][0], vectors_of(spark, CLOUD[:4] + 1)).orderBy("entry").collect()
     expected = (CLOUD[:4] + 1 - CLOUD.mean(axis=0)) @ fitted.directions
     assert np.array([row.features for row in later]) == approx(expected)
+
+
+def test_the_passes_of_a_fit_leave_no_shuffle_files(spark, monkeypatch, no_room_to_broadcast):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().getLocalDiskDirs()
+
+    def shuffle_files():
+        return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+    monkeypatch.setattr(blocks_module, "MAX_TASK_CELLS", 1300)
+    with VectorBlocks.of(vectors_of(spark, blobs([100, 100])[0])) as blocks:
+        before, trial = shuffle_files(), Trial("set", "euclidean", 2)
+        assert fit_kmeans(blocks, [trial])[trial].sizes.tolist() == [100, 100]
+        assert before and not shuffle_files() - before
