@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 from functools import cached_property
-from itertools import count, pairwise
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from strandwise.errors import EmptyVocabularyError, LayoutError
 from strandwise.execution import Shared, broadcast_budget, materialize
-from strandwise.functions.sparse import SparseRows, scramble
+from strandwise.functions.sparse import SparseRows, bounded_runs, scramble
 from strandwise.functions.text import shingles
 from strandwise.functions.vectors import (
     SPARSE,
@@ -28,7 +28,7 @@ from strandwise.functions.vectors import (
 from strandwise.operators.vocabulary import fit_vocabulary
 from strandwise.plans.grids import VOCABULARY_SIZE
 
-_BYTES_AT_ONCE = 1 << 20
+_BYTES_AT_ONCE = 1 << 18
 
 
 class Vectorizer:
@@ -72,7 +72,8 @@ class Vectorizer:
         def shingle_vectors(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             lookup = shared.load()
             for texts in batches:
-                yield lookup.count(texts, binary).to_arrow(width)
+                for run in text_runs(texts):
+                    yield lookup.count(texts[run], binary).to_arrow(width)
 
         # Marked so that a filter on the vectors is not pushed down into a second evaluation.
         return sequences.withColumn("features", shingle_vectors.asNondeterministic()("sequence"))
@@ -111,6 +112,11 @@ def as_presence(counts: DataFrame) -> DataFrame:
     return marked.withColumn("features", present).drop("_present")
 
 
+def text_runs(texts: pa.Array) -> Iterator[slice]:
+    """Runs of texts to vectorize and hand on one by one, as vectors are many times their size."""
+    return bounded_runs(pc.binary_length(texts).fill_null(0).to_numpy(), _BYTES_AT_ONCE)
+
+
 class TermLookup:
     """Counts the terms of one vocabulary in a batch of texts, inside a task."""
 
@@ -132,12 +138,8 @@ class TermLookup:
                 return factors, pd.Index(hashes), owners
 
     def count(self, texts: pa.Array | pa.ChunkedArray, binary: bool = False) -> SparseRows:
+        """The vectors of one of the :func:`text_runs`."""
         texts = texts.fill_null("")
-        pieces = np.cumsum(pc.binary_length(texts).to_numpy()) // _BYTES_AT_ONCE
-        cuts = [0, *(np.flatnonzero(np.diff(pieces)) + 1), len(texts)]
-        return SparseRows.stack([self._count(texts[a:b], binary) for a, b in pairwise(cuts)])
-
-    def _count(self, texts: pa.Array | pa.ChunkedArray, binary: bool) -> SparseRows:
         row = np.repeat(np.arange(len(texts)), pc.utf8_length(texts).to_numpy())
         hits = np.empty(0, np.int64)
         if len(row) >= self.n:

@@ -237,3 +237,17 @@ def test_both_scalers_agree_with_the_definition(spark):
     assert np.array(scaled) == pytest.approx(from_cells)
     with pytest.raises(WidthError):
         minmax_scale(vectors, max_width=4)
+
+
+def test_long_texts_are_vectorized_in_short_runs(spark, monkeypatch):
+    count = TermLookup.count
+
+    def checked(lookup, texts, *options):
+        if len(texts) > 3:
+            raise MemoryError("too many long texts at once")
+        return count(lookup, texts, *options)
+
+    monkeypatch.setattr(TermLookup, "count", checked)
+    vectorizer = Vectorizer.fit(sequences_of(spark, ["ACA"]), 2)
+    vectors = vectorizer.transform(sequences_of(spark, ["AC" * 50_000] * 12).coalesce(1))
+    assert [list(row.features) for row in vectors.collect()] == [[50_000, 49_999]] * 12
