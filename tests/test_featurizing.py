@@ -251,3 +251,12 @@ def test_long_texts_are_vectorized_in_short_runs(spark, monkeypatch):
     vectorizer = Vectorizer.fit(sequences_of(spark, ["ACA"]), 2)
     vectors = vectorizer.transform(sequences_of(spark, ["AC" * 50_000] * 12).coalesce(1))
     assert [list(row.features) for row in vectors.collect()] == [[50_000, 49_999]] * 12
+
+
+def test_one_large_partition_is_featurized_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(job, "TASK_TEXT_BYTES", 100)
+    sequences, setting = sequences_of(spark, ["ACDEFGHIKL"] * 80).coalesce(1), FeatureSetting(3)
+    job.featurize_sequences(sequences, str(tmp_path), [setting])
+    stored = spark.read.parquet(setting.path(str(tmp_path))).select("_metadata.file_name")
+    counts = [count for _, count in stored.groupBy("file_name").count().collect()]
+    assert (len(counts), sum(counts)) == (8, 80) and max(counts) < 15
