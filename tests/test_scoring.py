@@ -6,7 +6,7 @@ from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.sql import functions as F
 from pytest import approx
 
-from strandwise.operators import assign, partials, silhouette
+from strandwise.operators import assign, lane_search, partials, silhouette
 from strandwise.operators import cluster_sums as sums_module
 from strandwise.operators.agreement import family_agreement, pairwise_agreement
 from strandwise.operators.cluster_sums import cluster_sums
@@ -130,3 +130,25 @@ def test_no_task_merges_more_than_its_share_of_a_hot_cluster(spark, configure, m
     hot = sums.where("cluster = 0").first()
     assert sent == [10] and hot.size == 990
     assert hot.features["values"] == approx(points[:990].sum(axis=0))
+
+
+@pytest.mark.parametrize("measure", silhouette.MEASURES)
+def test_large_sums_give_the_same_silhouettes_without_being_fetched(
+    spark, configure, monkeypatch, measure
+):
+    assigned = labelled(spark, *blobs([20, 15, 1, 10, 4], spread=4))
+    assigned = densify(assigned) if measure == "cosine" else assigned
+    assigned = assigned.withColumn("k", F.explode(F.lit([1, 2, 5])))
+    assigned = assigned.withColumn("cluster", F.col("cluster") % F.col("k"))
+    expected = silhouettes(assigned, ["k"], measure).orderBy("k", "entry").collect()
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 4)
+    monkeypatch.setattr(lane_search, "LANE_VECTORS", 8)
+    monkeypatch.setattr(silhouette, "FETCHED_BYTES_FOR_MEANS", 100)
+    monkeypatch.delattr(silhouette, "collect_in_waves")
+
+    found = silhouettes(assigned, ["k"], measure, 100).collect()
+    found.sort(key=lambda row: (row.k, row.entry))
+    assert [row[:-1] for row in found] == [row[:-1] for row in expected]
+    assert [row.silhouette for row in found] == approx([row.silhouette for row in expected])
+    mean = mean_silhouette(assigned.where("k = 5"), measure=measure).first().silhouette
+    assert mean == approx(np.mean([row.silhouette for row in expected if row.k == 5]))
