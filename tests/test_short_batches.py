@@ -3,10 +3,11 @@
 import pytest
 
 from strandwise import execution
-from strandwise.operators import blocks, partials
+from strandwise.operators import assign, blocks, partials
+from strandwise.operators.bisecting import peel_tiny_clusters
 from strandwise.operators.trials import run_trials
 from strandwise.plans.grids import Trial
-from tests.building import blobs, vectors_of
+from tests.building import blobs, column, vectors_of
 
 LIMIT = 4096
 
@@ -35,3 +36,10 @@ def test_trials_read_their_blocks_a_few_at_a_time(spark, watch):
     row = run_trials(vectors_of(spark, blobs([1200, 800])[0]), [Trial("set", "cosine", 2)]).first()
     assert (row.min_cluster_size, row.max_cluster_size) == (800, 1200)
     assert spark.conf.get(execution.BATCH_SETTING, None) is None
+
+
+def test_peeling_splits_and_assigns_in_short_batches(spark, watch):
+    watch(partials, "payload_rows")
+    watch(assign, "vector_runs")
+    points, truth = blobs([1200, 800])
+    assert list(column(peel_tiny_clusters(vectors_of(spark, points)), "cluster")) == list(truth)
