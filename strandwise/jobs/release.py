@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strandwise.errors import LayoutError
-from strandwise.execution import materialize, spread
+from strandwise.execution import materialize, short_batches, spread
 from strandwise.functions.vectors import explode_cells, sparse_vector
 from strandwise.jobs.updates import ENTRY, STATE_COLUMNS
 from strandwise.operators.assign import assign_to_centres
@@ -36,7 +36,8 @@ class Release:
 
     def store(self, name: str, table: DataFrame) -> DataFrame:
         """Write one of the release's tables, and read it back."""
-        table.write.mode("overwrite").parquet(table_path(self.folder, name))
+        with short_batches(self.spark):
+            table.write.mode("overwrite").parquet(table_path(self.folder, name))
         return self.read(name)
 
 

@@ -1,17 +1,27 @@
 """Python workers get their rows in short batches, however large a partition is."""
 
+import numpy as np
 import pytest
 
 from strandwise import execution
+from strandwise.functions.sparse import SparseRows
+from strandwise.jobs.release import Release
+from strandwise.models import CentreModel
 from strandwise.operators import assign, blocks, partials
 from strandwise.operators.bisecting import peel_tiny_clusters
 from strandwise.operators.trials import run_trials
 from strandwise.plans.grids import Trial
+from strandwise.sources.saved_models import models_table
 from tests.building import blobs, column, vectors_of
 
 LIMIT = 4096
 
 
+def saved_centres(spark):
+    model = CentreModel("euclidean", 12, SparseRows.from_dense(10 * np.eye(2, 12)))
+    return models_table(spark, {"set": {0: model}})
+
+
 @pytest.fixture
 def watch(monkeypatch):
     """Lower the limit, and make a function fail in tasks if its first argument far exceeds it."""
@@ -43,3 +53,11 @@ def test_peeling_splits_and_assigns_in_short_batches(spark, watch):
     watch(assign, "vector_runs")
     points, truth = blobs([1200, 800])
     assert list(column(peel_tiny_clusters(vectors_of(spark, points)), "cluster")) == list(truth)
+
+
+def test_a_release_computes_its_tables_in_short_batches(spark, watch, tmp_path):
+    watch(assign, "vector_runs")
+    points, truth = blobs([1200, 800])
+    assigned = assign.assign_to_centres(vectors_of(spark, points), saved_centres(spark))
+    stored = Release(spark, str(tmp_path)).store("assignments", assigned)
+    assert list(column(stored, "cluster")) == list(truth)
