@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from strandwise.execution import cached
+from strandwise.execution import cached, short_batches
 from strandwise.functions.settings import COSINE
 from strandwise.functions.vectors import scaled, squared_norm, vector_fields
 from strandwise.operators.assign import assign_to_centres
@@ -44,7 +44,13 @@ def follow_centres(
         table.create(centres.withColumns(beginning))
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        with computed(batch), cached(vectorizer.transform(batch).select("features")) as vectors:
+        # A batch belongs to a session of its own, and the table to that of the stream.
+        with (
+            short_batches(batch.sparkSession),
+            short_batches(changes.sparkSession),
+            computed(batch),
+            cached(vectorizer.transform(batch).select("features")) as vectors,
+        ):
             moved = absorb(table.read(batch_id + 1), drop_zero_vectors(vectors), decay)
             table.upsert(moved, batch_id + 2)
 

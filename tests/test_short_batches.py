@@ -10,9 +10,12 @@ from strandwise.models import CentreModel
 from strandwise.operators import assign, blocks, partials
 from strandwise.operators.bisecting import peel_tiny_clusters
 from strandwise.operators.trials import run_trials
+from strandwise.operators.vectorize import Vectorizer
 from strandwise.plans.grids import Trial
+from strandwise.sources.keyed_table import KeyedTable
 from strandwise.sources.saved_models import models_table
-from tests.building import blobs, column, vectors_of
+from strandwise.streaming.online_kmeans import follow_centres
+from tests.building import CHANGE_SCHEMA, blobs, change, column, table, vectors_of
 
 LIMIT = 4096
 
@@ -61,3 +64,15 @@ def test_a_release_computes_its_tables_in_short_batches(spark, watch, tmp_path):
     assigned = assign.assign_to_centres(vectors_of(spark, points), saved_centres(spark))
     stored = Release(spark, str(tmp_path)).store("assignments", assigned)
     assert list(column(stored, "cluster")) == list(truth)
+
+
+def test_centres_follow_a_stream_in_short_batches(spark, watch, tmp_path):
+    watch(assign, "vector_runs")
+    inbox, output, letters = str(tmp_path / "inbox"), str(tmp_path / "centres"), "ABCDEFGHIJKL"
+    rows = [change(n, f"e{n}", letters + "AB"[n % 2], 0) for n in range(1000)]
+    execution.small_frame(spark, rows, CHANGE_SCHEMA).write.parquet(inbox)
+    terms = table(spark, "term_index int, term string", enumerate(letters))
+    changes = spark.readStream.schema(CHANGE_SCHEMA).parquet(inbox)
+    follow_centres(changes, Vectorizer(terms, 1), saved_centres(spark), output).awaitTermination()
+    followed = KeyedTable(spark, output, ["model_id", "cluster"]).read()
+    assert list(column(followed, "arrivals", "cluster")) == [500, 500]
