@@ -9,6 +9,7 @@ from strandwise.jobs.release import Release
 from strandwise.models import CentreModel
 from strandwise.operators import assign, blocks, partials
 from strandwise.operators.bisecting import peel_tiny_clusters
+from strandwise.operators.cluster_reports import score_centres
 from strandwise.operators.trials import run_trials
 from strandwise.operators.vectorize import Vectorizer
 from strandwise.plans.grids import Trial
@@ -76,3 +77,9 @@ def test_centres_follow_a_stream_in_short_batches(spark, watch, tmp_path):
     follow_centres(changes, Vectorizer(terms, 1), saved_centres(spark), output).awaitTermination()
     followed = KeyedTable(spark, output, ["model_id", "cluster"]).read()
     assert list(column(followed, "arrivals", "cluster")) == [500, 500]
+
+
+def test_saved_models_are_scored_in_short_batches(spark, watch):
+    watch(assign, "vector_runs")
+    row = score_centres(vectors_of(spark, blobs([1200, 800])[0]), saved_centres(spark)).first()
+    assert (row.min_cluster_size, row.max_cluster_size) == (800, 1200) and row.silhouette_cost > 0.9
