@@ -92,3 +92,14 @@ def test_query_equals_brute_force(spark, tiny_tables, generated_texts):
     expected = by_brute_force(generated_texts.values(), 400)
     for doc_id, (size, gone, spans, kept) in zip(generated_texts, expected, strict=True):
         assert found[doc_id][1:] == (size, gone, len(spans), hashlib.sha256(kept).hexdigest())
+
+
+def test_copies_in_a_crowded_bucket_are_cut_again_only_once(spark):
+    line, passage = prose(9, 1), prose(30, 2)
+    texts = [f"{prose(9, n)} {line} {prose(9, -n)} {passage} {n}" for n in range(3, 60)]
+    copied = [*texts, *texts[:3] * 40]
+    assert_like_brute_force(spark, copied, 100, bucket_pieces=8)
+    corpus, is_copy = documents(spark, copied)["doc_id", "text"], F.col("doc_id") >= len(texts)
+    uncut = suffix_dedup._shared_pieces(corpus, 100, 100 // 8).where(is_copy).count()
+    levels = suffix_dedup._bounded_buckets(corpus, 100, 8)
+    assert sum(pieces.where(is_copy).count() for pieces in levels) == uncut
