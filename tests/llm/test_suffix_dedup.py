@@ -103,3 +103,11 @@ def test_copies_in_a_crowded_bucket_are_cut_again_only_once(spark):
     uncut = suffix_dedup._shared_pieces(corpus, 100, 100 // 8).where(is_copy).count()
     levels = suffix_dedup._bounded_buckets(corpus, 100, 8)
     assert sum(pieces.where(is_copy).count() for pieces in levels) == uncut
+
+
+def test_periodic_text_in_a_crowded_bucket_is_not_cut_once_per_period(spark):
+    # The stuttering texts are made up for the test.
+    texts = [f"{prose(3, n)} {'So it is. ' * (45 + n)}{prose(3, 100 + n)}" for n in range(40)]
+    assert_like_brute_force(spark, texts, 400, bucket_pieces=30)
+    levels = suffix_dedup._bounded_buckets(documents(spark, texts)["doc_id", "text"], 400, 30)
+    assert sum(pieces.count() for pieces in levels) < sum(text.count(".") for text in texts) / 2
