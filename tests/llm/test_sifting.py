@@ -101,3 +101,23 @@ def test_sifting_periodic_text_in_small_lots_loses_no_passage(spark, monkeypatch
     for module in (sifting, passage_dedup):
         monkeypatch.setattr(module, "may_align", lambda _, ours, *rest: np.ones(len(ours), bool))
     assert any(row.edits for row in found) and found == sorted(find_passages(frame).collect())
+
+
+def test_a_tile_reports_a_run_of_seeds_only_once(spark, monkeypatch):
+    taken, given = (spark.sparkContext.accumulator(0) for _ in "ab")
+    sift, run_bytes = sifting._sift, sifting.RUN.itemsize
+
+    def counting(batch, rule):
+        marks = list(sift(batch, rule))
+        taken.add(sum(map(len, batch["runs"].to_pylist())) // run_bytes)
+        given.add(sum(map(len, marks)))
+        return marks
+
+    monkeypatch.setattr(sifting, "_sift", counting)
+    monkeypatch.setattr(sifting, "LOT_QUOTES", 64)
+    # The edited copies are made up for the test.
+    chance, passage = random.Random(0), words(60, 0)
+    copies = [planted(passage, chance.sample(range(1, 59), 6), "s", n) for n in range(150)]
+    found = by_id(remove_passages(documents(spark, map(" ".join, [passage, *copies]))))
+    assert [found[n].source_ids[:1] for n in range(151)] == [[]] + [[0]] * 150
+    assert 0 < given.value <= taken.value
